@@ -1,0 +1,162 @@
+"""Reference SQL for DuckDB, stating independently what some jobs return.
+
+Each statement reads the input tables as views named after them and is
+compared with the Spark job of the same name in the tests. The statements
+spell out the rules directly (a lag and a running sum in place of the
+bucketed path segmentation), so they check the Spark plans rather than
+repeat them.
+"""
+
+# Valid lake pings, one per path key and second (earliest poll, then smallest position).
+_DEDUPED = """
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT agency_id, id AS vehicle_id, route_id, run_id, event_ts, longitude, latitude, file_epoch,
+             seconds_since_report,
+             row_number() OVER (PARTITION BY agency_id, id, route_id, run_id, event_ts
+                                ORDER BY file_epoch, longitude, latitude, seconds_since_report) AS rn
+      FROM landed_pings
+      WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0 AND latitude <> 0)
+    WHERE rn = 1
+"""
+
+# Keyed path number of every deduplicated ping: a new path after a gap of more than 600 s.
+_KEYED = f"""
+    WITH d AS ({_DEDUPED}),
+    g AS (
+      SELECT *, CAST(epoch(event_ts) AS BIGINT) AS ts,
+             CASE WHEN lag(event_ts) OVER w IS NULL
+                    OR epoch(event_ts) - epoch(lag(event_ts) OVER w) > 600 THEN 1 ELSE 0 END AS brk
+      FROM d WINDOW w AS (PARTITION BY agency_id, vehicle_id, route_id, run_id ORDER BY event_ts))
+    SELECT *, sum(brk) OVER (PARTITION BY agency_id, vehicle_id, route_id, run_id ORDER BY event_ts
+                             ROWS UNBOUNDED PRECEDING) AS seg
+    FROM g
+"""
+
+# Per-vehicle path number: a new path on a route or run change or a gap of 600 s or more.
+_BY_VEHICLE = f"""
+    WITH d AS ({_DEDUPED}),
+    g AS (
+      SELECT *, CAST(epoch(event_ts) AS BIGINT) AS ts,
+             CASE WHEN lag(event_ts) OVER w IS NULL
+                    OR epoch(event_ts) - epoch(lag(event_ts) OVER w) >= 600
+                    OR route_id IS DISTINCT FROM lag(route_id) OVER w
+                    OR run_id IS DISTINCT FROM lag(run_id) OVER w THEN 1 ELSE 0 END AS brk
+      FROM d WINDOW w AS (PARTITION BY agency_id, vehicle_id ORDER BY event_ts, route_id, run_id NULLS FIRST))
+    SELECT *, sum(brk) OVER (PARTITION BY agency_id, vehicle_id
+                             ORDER BY event_ts, route_id, run_id NULLS FIRST ROWS UNBOUNDED PRECEDING) AS seg
+    FROM g
+"""
+
+
+def _paths(points: str, group: str) -> str:
+    return f"""
+    WITH s AS ({points})
+    SELECT agency_id, vehicle_id, route_id, run_id,
+           CAST(timezone('America/Los_Angeles', to_timestamp(min(ts))) AS DATE) AS local_date,
+           min(ts) AS start_ts, max(ts) AS latest_ts, count(*) AS n_points,
+           list(struct_pack(lng := longitude, lat := latitude, alt := 0.0, ts := ts) ORDER BY ts) AS coordinates
+    FROM s GROUP BY {group}
+    """
+
+
+# Every keyed path of the lake.
+KEYED_PATHS_SQL = _paths(_KEYED, "agency_id, vehicle_id, route_id, run_id, seg")
+
+# Every per-vehicle path of the lake.
+VEHICLE_PATHS_SQL = _paths(_BY_VEHICLE, "agency_id, vehicle_id, seg, route_id, run_id")
+
+# One valid ping per path key and second.
+PING_DEDUP_SQL = f"""
+    SELECT agency_id, vehicle_id, route_id, run_id, event_ts, longitude, latitude, file_epoch,
+           seconds_since_report FROM ({_DEDUPED})
+"""
+
+# Landed rows without zero or missing fixes (either axis).
+DROP_ZERO_PINGS_SQL = """
+    SELECT * FROM landed_pings
+    WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0 AND latitude <> 0
+"""
+
+# One valid ping per agency, vehicle and minute of report time.
+POLL_DEDUP_SQL = """
+    SELECT agency_id, vehicle_id, bucket_start, route_id, run_id, event_ts, longitude, latitude FROM (
+      SELECT agency_id, id AS vehicle_id, to_timestamp(floor(epoch(event_ts) / 60) * 60) AS bucket_start,
+             route_id, run_id, event_ts, longitude, latitude,
+             row_number() OVER (PARTITION BY agency_id, id, floor(epoch(event_ts) / 60)
+                                ORDER BY event_ts, file_epoch, longitude, latitude, route_id,
+                                         run_id NULLS FIRST) AS rn
+      FROM landed_pings
+      WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0 AND latitude <> 0)
+    WHERE rn = 1
+"""
+
+# Statistics of every keyed path.
+PATH_STATS_SQL = f"""
+    WITH s AS ({_KEYED}),
+    g AS (SELECT *, ts - lag(ts) OVER (PARTITION BY agency_id, vehicle_id, route_id, run_id, seg
+                                       ORDER BY ts) AS gap FROM s)
+    SELECT agency_id, vehicle_id, route_id, run_id,
+           CAST(timezone('America/Los_Angeles', to_timestamp(min(ts))) AS DATE) AS local_date,
+           min(ts) AS start_ts, max(ts) AS latest_ts, max(ts) - min(ts) AS duration_s, count(*) AS n_points,
+           coalesce(max(gap), 0) AS max_gap_s, min(longitude) AS min_lng, max(longitude) AS max_lng,
+           min(latitude) AS min_lat, max(latitude) AS max_lat
+    FROM g GROUP BY agency_id, vehicle_id, route_id, run_id, seg
+"""
+
+# Keyed path counts per agency under several gaps.
+GAP_SWEEP_SQL = f"""
+    WITH d AS ({_DEDUPED}), gaps AS (SELECT unnest([300, 600, 900, 1800]) AS gap_s),
+    g AS (
+      SELECT d.*, gap_s,
+             CASE WHEN lag(event_ts) OVER w IS NULL
+                    OR epoch(event_ts) - epoch(lag(event_ts) OVER w) > gap_s THEN 1 ELSE 0 END AS brk
+      FROM d CROSS JOIN gaps
+      WINDOW w AS (PARTITION BY gap_s, agency_id, vehicle_id, route_id, run_id ORDER BY event_ts)),
+    p AS (SELECT agency_id, gap_s, sum(brk) OVER (PARTITION BY gap_s, agency_id, vehicle_id, route_id, run_id
+                 ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS seg, vehicle_id, route_id, run_id FROM g),
+    n AS (SELECT agency_id, gap_s, count(*) AS n FROM p GROUP BY agency_id, gap_s, vehicle_id, route_id, run_id, seg)
+    SELECT agency_id, CAST(gap_s AS INTEGER) AS gap_s, count(*) AS paths,
+           CAST(sum(CASE WHEN n = 1 THEN 1 ELSE 0 END) AS BIGINT) AS single_point_paths,
+           sum(n) / count(*) AS mean_points
+    FROM n GROUP BY agency_id, gap_s
+"""
+
+# Keyed path counts by size bucket.
+PATH_LENGTH_SQL = f"""
+    WITH s AS ({_KEYED}),
+    n AS (SELECT agency_id, count(*) AS n FROM s GROUP BY agency_id, vehicle_id, route_id, run_id, seg)
+    SELECT agency_id, CASE WHEN n = 1 THEN '1' WHEN n = 2 THEN '2' WHEN n < 10 THEN '3-9'
+                           WHEN n < 30 THEN '10-29' WHEN n < 100 THEN '30-99' ELSE '100+' END AS bucket,
+           count(*) AS paths, sum(n) AS points
+    FROM n GROUP BY ALL
+"""
+
+# Rows per poll-date directory and Pacific service date.
+SERVICE_DATE_CROSSCHECK_SQL = """
+    SELECT agency_id, CAST(local_date AS DATE) AS local_date,
+           CAST(timezone('America/Los_Angeles', event_ts) AS DATE) AS service_date,
+           count(*) AS pings, count(DISTINCT id) AS vehicles
+    FROM landed_pings GROUP BY ALL
+"""
+
+# Vehicles and valid pings per route and UTC hour.
+ROUTE_HOURLY_LOAD_SQL = f"""
+    WITH d AS ({_DEDUPED})
+    SELECT agency_id, route_id, date_trunc('hour', event_ts) AS hour_start,
+           CAST(hour(timezone('America/Los_Angeles', date_trunc('hour', event_ts))) AS INTEGER) AS local_hour,
+           count(DISTINCT vehicle_id) AS vehicles, count(*) AS pings
+    FROM d GROUP BY agency_id, route_id, date_trunc('hour', event_ts)
+"""
+
+BY_QUERY = {
+    "batch_paths_rebuild": KEYED_PATHS_SQL,
+    "build_paths_by_vehicle": VEHICLE_PATHS_SQL,
+    "ping_dedup": PING_DEDUP_SQL,
+    "drop_zero_pings": DROP_ZERO_PINGS_SQL,
+    "poll_dedup_pings": POLL_DEDUP_SQL,
+    "path_stats": PATH_STATS_SQL,
+    "gap_threshold_sweep": GAP_SWEEP_SQL,
+    "path_length_distribution": PATH_LENGTH_SQL,
+    "service_date_crosscheck": SERVICE_DATE_CROSSCHECK_SQL,
+    "route_hourly_load": ROUTE_HOURLY_LOAD_SQL,
+}
