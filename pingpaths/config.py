@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,12 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Root of the jobs' stores: `pingpaths.output.dir` if set, else below the shared checkpoint folder."""
+    root = spark.conf.get("pingpaths.output.dir", None)
+    shared = shared_dir(spark)
+    return root.rstrip("/") if root else f"{shared}/pingpaths"
+
+
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """A stable output folder for one job over one set of input tables."""
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/pingpaths/{job}/{tag}"
+    return f"{output_root(spark)}/{job}/{tag}"
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for a single run of a job."""
-    return f"{shared_dir(spark)}/pingpaths/runs/{job}-{uuid.uuid4().hex}"

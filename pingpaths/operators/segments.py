@@ -16,7 +16,11 @@ Here rows are partitioned by key *and* a time bucket instead:
    bucket boundaries: its window runs over buckets, not rows, so it stays small
    however many rows a key has.
 4. The summary is joined back on (key, bucket), which the rows are already
-   partitioned by, so only the summary moves.
+   partitioned by, so only the summary moves (adaptive execution broadcasts it
+   when its measured size is small).
+
+The summary branch reads the input a second time, but only the key and time
+columns, instead of caching all rows for the lifetime of a lazy plan.
 
 Each row receives `path_start`, the time of its segment's first row; together
 with the key (and `order_cols`) it identifies the segment. `prev_ts` and

@@ -14,7 +14,6 @@ instead of adding it again:
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Sequence
 
@@ -141,7 +140,3 @@ def write_text_exports(df: DataFrame, path: str, name_col: str, text_col: str) -
     (df.select(name_col, text_col).repartition(name_col)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(name_col).text(path))
-
-
-def local_scratch(base: str, name: str) -> str:
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
