@@ -147,16 +147,23 @@ def start_backfill(landed: DataFrame, out: str, gap: int = GAP_SECONDS, hold_sec
     A path is final when its last ping plus the gap lies before the horizon:
     the newest poll seen so far minus `hold_seconds`, the longest a report may
     lag its poll. No later ping can then join it. Points of the other paths are
-    held for the next batch.
+    held for the next batch. A ping that arrives behind the horizon anyway is
+    written to `late/` for a repair with the stored paths.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = G.lake_pings(batch).select(*PATH_KEY, epoch_seconds("event_ts").alias("ts"), "file_epoch",
                                          "longitude", "latitude")
         held = _read_version(spark, f"{out}/held", batch_id - 1, HELD)
-        pool = new if held is None else held.unionByName(new)
         mark = _read_version(spark, f"{out}/high_water", batch_id - 1, _HIGH_WATER)
         prev = mark.first()[0] if mark is not None else None
+        if prev is not None:
+            # Pings behind the horizon could belong to paths already appended:
+            # they are kept aside for a repair, never merged into a finished path.
+            behind = F.col("ts") < F.lit(prev - hold_seconds)
+            new.filter(behind).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
+            new = new.filter(~behind)
+        pool = new if held is None else held.unionByName(new)
         seen = batch.agg(F.max("file_epoch")).first()[0]
         high = max([v for v in (prev, seen) if v is not None], default=None)
         paths = _backfill_paths(pool, gap).checkpoint(eager=True)
