@@ -54,7 +54,7 @@ def _paths(points: str, group: str) -> str:
     SELECT agency_id, vehicle_id, route_id, run_id,
            CAST(timezone('America/Los_Angeles', to_timestamp(min(ts))) AS DATE) AS local_date,
            min(ts) AS start_ts, max(ts) AS latest_ts, count(*) AS n_points,
-           list(struct_pack(lng := longitude, lat := latitude, alt := 0.0, ts := ts) ORDER BY ts) AS coordinates
+           list(struct_pack(lng := longitude, lat := latitude, alt := CAST(0.0 AS DOUBLE), ts := ts) ORDER BY ts) AS coordinates
     FROM s GROUP BY {group}
     """
 
@@ -127,7 +127,7 @@ PATH_LENGTH_SQL = f"""
     n AS (SELECT agency_id, count(*) AS n FROM s GROUP BY agency_id, vehicle_id, route_id, run_id, seg)
     SELECT agency_id, CASE WHEN n = 1 THEN '1' WHEN n = 2 THEN '2' WHEN n < 10 THEN '3-9'
                            WHEN n < 30 THEN '10-29' WHEN n < 100 THEN '30-99' ELSE '100+' END AS bucket,
-           count(*) AS paths, sum(n) AS points
+           count(*) AS paths, CAST(sum(n) AS BIGINT) AS points
     FROM n GROUP BY ALL
 """
 
@@ -148,6 +148,260 @@ ROUTE_HOURLY_LOAD_SQL = f"""
     FROM d GROUP BY agency_id, route_id, date_trunc('hour', event_ts)
 """
 
+
+# Each agency's current route catalog: its newest valid refresh, names by last occurrence.
+_CATALOG = """
+    WITH v AS (
+      SELECT agency_id, response_id, received_ts, body FROM route_responses
+      WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+    n AS (
+      SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY agency_id
+                                                   ORDER BY received_ts DESC, response_id DESC) AS rn FROM v)
+      WHERE rn = 1),
+    items AS (
+      SELECT n.agency_id, n.received_ts, t.i AS pos,
+             json_extract_string(n.body, '$.items[' || t.i || '].id') AS route_id,
+             json_extract_string(n.body, '$.items[' || t.i || '].display_name') AS name
+      FROM n, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(n.body, '$.items'), 0) AS BIGINT)))
+                       AS i) t)
+    SELECT agency_id, route_id, max_by(name, pos) AS name, any_value(received_ts) AS refreshed_ts
+    FROM items WHERE route_id IS NOT NULL GROUP BY agency_id, route_id
+"""
+
+# Each agency's current catalog (newest valid route refresh).
+ROUTE_CATALOG_SQL = _CATALOG
+
+# Keyed path summaries (start, end, points) with their Pacific date.
+_KEYED_SUMMARY = f"""
+    WITH s AS ({_KEYED})
+    SELECT agency_id, vehicle_id, route_id, run_id, min(ts) AS start_ts, max(ts) AS latest_ts, count(*) AS n_points,
+           CAST(timezone('America/Los_Angeles', to_timestamp(min(ts))) AS DATE) AS local_date,
+           CAST(timezone('America/Los_Angeles', to_timestamp(max(ts))) AS DATE) AS end_date
+    FROM s GROUP BY agency_id, vehicle_id, route_id, run_id, seg
+"""
+
+# Per agency and service day: raw rows, valid pings, vehicles, routes, keyed paths and their time.
+FLEET_DAILY_SUMMARY_SQL = f"""
+    WITH raw AS (
+      SELECT agency_id, CAST(timezone('America/Los_Angeles', event_ts) AS DATE) AS service_date,
+             count(*) AS raw_rows FROM landed_pings GROUP BY ALL),
+    d AS ({_DEDUPED}),
+    valid AS (
+      SELECT agency_id, CAST(timezone('America/Los_Angeles', event_ts) AS DATE) AS service_date,
+             count(*) AS valid_pings, count(DISTINCT vehicle_id) AS vehicles, count(DISTINCT route_id) AS routes
+      FROM d GROUP BY ALL),
+    p AS (
+      SELECT agency_id, local_date AS service_date, count(*) AS paths, sum(latest_ts - start_ts) AS path_seconds
+      FROM ({_KEYED_SUMMARY}) GROUP BY ALL)
+    SELECT raw.agency_id, raw.service_date, raw_rows, coalesce(valid_pings, 0) AS valid_pings,
+           coalesce(vehicles, 0) AS vehicles, coalesce(routes, 0) AS routes, coalesce(paths, 0) AS paths,
+           CAST(coalesce(path_seconds, 0) AS BIGINT) AS path_seconds
+    FROM raw LEFT JOIN valid USING (agency_id, service_date) LEFT JOIN p USING (agency_id, service_date)
+"""
+
+# Per route and service day: vehicles, pings, keyed paths, first and last report, catalog listing.
+ROUTE_DAILY_ACTIVITY_SQL = f"""
+    WITH d AS ({_DEDUPED}),
+    a AS (
+      SELECT agency_id, route_id, CAST(timezone('America/Los_Angeles', event_ts) AS DATE) AS service_date,
+             count(DISTINCT vehicle_id) AS vehicles, count(*) AS pings, min(event_ts) AS first_ts,
+             max(event_ts) AS last_ts
+      FROM d GROUP BY ALL),
+    p AS (SELECT agency_id, route_id, local_date AS service_date, count(*) AS paths
+          FROM ({_KEYED_SUMMARY}) GROUP BY ALL),
+    c AS ({_CATALOG})
+    SELECT a.agency_id, a.route_id, a.service_date, vehicles, pings, coalesce(paths, 0) AS paths, first_ts, last_ts,
+           c.route_id IS NOT NULL AS on_catalog
+    FROM a LEFT JOIN p USING (agency_id, route_id, service_date)
+    LEFT JOIN c ON c.agency_id = a.agency_id AND c.route_id = a.route_id
+"""
+
+# Per vehicle and service day: pings, routes, keyed paths, seconds in service, first and last report.
+VEHICLE_DAILY_ACTIVITY_SQL = f"""
+    WITH d AS ({_DEDUPED}),
+    a AS (
+      SELECT agency_id, vehicle_id, CAST(timezone('America/Los_Angeles', event_ts) AS DATE) AS service_date,
+             count(*) AS pings, count(DISTINCT route_id) AS routes, min(event_ts) AS first_ts, max(event_ts) AS last_ts
+      FROM d GROUP BY ALL),
+    p AS (SELECT agency_id, vehicle_id, local_date AS service_date, count(*) AS paths,
+                 sum(latest_ts - start_ts) AS service_seconds
+          FROM ({_KEYED_SUMMARY}) GROUP BY ALL)
+    SELECT a.agency_id, a.vehicle_id, a.service_date, pings, routes, coalesce(paths, 0) AS paths,
+           CAST(coalesce(service_seconds, 0) AS BIGINT) AS service_seconds, first_ts, last_ts
+    FROM a LEFT JOIN p USING (agency_id, vehicle_id, service_date)
+"""
+
+# Keyed paths whose first and last points fall on different Pacific dates.
+MIDNIGHT_SPANNING_SQL = f"""
+    SELECT agency_id, vehicle_id, route_id, run_id, local_date, end_date, start_ts, latest_ts, n_points
+    FROM ({_KEYED_SUMMARY}) WHERE local_date <> end_date
+"""
+
+# Layovers between consecutive per-vehicle paths.
+VEHICLE_LAYOVERS_SQL = f"""
+    WITH s AS ({_BY_VEHICLE}),
+    p AS (SELECT agency_id, vehicle_id, seg, any_value(route_id) AS route_id, any_value(run_id) AS run_id,
+                 min(ts) AS start_ts, max(ts) AS end_ts
+          FROM s GROUP BY agency_id, vehicle_id, seg),
+    l AS (SELECT *, lead(start_ts) OVER w AS next_start_ts, lead(route_id) OVER w AS to_route,
+                 lead(run_id) OVER w AS to_run, lead(seg) OVER w AS next_seg
+          FROM p WINDOW w AS (PARTITION BY agency_id, vehicle_id ORDER BY seg))
+    SELECT agency_id, vehicle_id, end_ts, next_start_ts, next_start_ts - end_ts AS layover_s,
+           route_id AS from_route, run_id AS from_run, to_route, to_run
+    FROM l WHERE next_seg IS NOT NULL
+"""
+
+# Each vehicle's last valid report at 2026-03-09 08:00 UTC.
+VEHICLE_LAST_SEEN_SQL = """
+    SELECT agency_id, vehicle_id, last_ts, route_id, run_id, longitude, latitude, silent_s FROM (
+      SELECT agency_id, id AS vehicle_id, event_ts AS last_ts, route_id, run_id, longitude, latitude,
+             1773043200 - CAST(epoch(event_ts) AS BIGINT) AS silent_s,
+             row_number() OVER (PARTITION BY agency_id, id ORDER BY event_ts DESC, file_epoch DESC, route_id,
+                                run_id NULLS FIRST, longitude, latitude) AS rn
+      FROM landed_pings
+      WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0 AND latitude <> 0
+        AND epoch(event_ts) <= 1773043200)
+    WHERE rn = 1
+"""
+
+# Path key and second pairs with two or more distinct valid positions.
+CONFLICTING_REPORTS_SQL = """
+    WITH v AS (
+      SELECT agency_id, id AS vehicle_id, route_id, run_id, event_ts, longitude, latitude, file_epoch
+      FROM landed_pings
+      WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0 AND latitude <> 0),
+    k AS (
+      SELECT agency_id, vehicle_id, route_id, run_id, event_ts, count(DISTINCT (longitude, latitude)) AS positions,
+             count(*) AS rows, arg_min((longitude, latitude), (file_epoch, longitude, latitude)) AS kept
+      FROM v GROUP BY agency_id, vehicle_id, route_id, run_id, event_ts)
+    SELECT agency_id, vehicle_id, route_id, run_id, event_ts, positions, rows,
+           kept[1] AS kept_longitude, kept[2] AS kept_latitude
+    FROM k WHERE positions >= 2
+"""
+
+# Pairs of one vehicle's keyed paths with different route or run that overlap in time.
+OVERLAPPING_PATHS_SQL = f"""
+    WITH p AS ({_KEYED_SUMMARY})
+    SELECT a.agency_id, a.vehicle_id, a.route_id AS a_route, a.run_id AS a_run, a.start_ts AS a_start,
+           b.route_id AS b_route, b.run_id AS b_run, b.start_ts AS b_start,
+           least(a.latest_ts, b.latest_ts) - greatest(a.start_ts, b.start_ts) AS overlap_s
+    FROM p a JOIN p b ON a.agency_id = b.agency_id AND a.vehicle_id = b.vehicle_id
+     AND (a.route_id <> b.route_id OR a.run_id IS DISTINCT FROM b.run_id)
+     AND a.start_ts <= b.latest_ts AND b.start_ts <= a.latest_ts
+     AND (a.start_ts < b.start_ts OR (a.start_ts = b.start_ts AND (a.route_id < b.route_id
+          OR (a.route_id = b.route_id AND (a.run_id IS NULL OR a.run_id < b.run_id)))))
+"""
+
+# Valid deduplicated pings and vehicles per agency, UTC hour and 0.01-degree cell.
+PING_GRID_DENSITY_SQL = f"""
+    WITH d AS ({_DEDUPED})
+    SELECT agency_id, date_trunc('hour', event_ts) AS hour, CAST(floor(longitude * 100) AS INTEGER) AS cell_x,
+           CAST(floor(latitude * 100) AS INTEGER) AS cell_y, count(*) AS pings, count(DISTINCT vehicle_id) AS vehicles
+    FROM d GROUP BY ALL
+"""
+
+# Each agency's five busiest routes per service day.
+TOP_ROUTES_SQL = """
+    WITH c AS (
+      SELECT agency_id, CAST(timezone('America/Los_Angeles', event_ts) AS DATE) AS service_date, route_id,
+             count(DISTINCT id) AS vehicles, count(*) AS pings
+      FROM landed_pings
+      WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0 AND latitude <> 0
+      GROUP BY ALL),
+    r AS (SELECT *, CAST(row_number() OVER (PARTITION BY agency_id, service_date
+                                            ORDER BY vehicles DESC, pings DESC, route_id) AS INTEGER) AS rank FROM c)
+    SELECT agency_id, service_date, rank, route_id, vehicles, pings FROM r WHERE rank <= 5
+"""
+
+# Every point of every keyed path with its place.
+REBUILT_PATH_POINTS_SQL = f"""
+    WITH s AS ({_KEYED})
+    SELECT agency_id, vehicle_id, route_id, run_id,
+           CAST(timezone('America/Los_Angeles', to_timestamp(min(ts) OVER k)) AS DATE) AS local_date,
+           min(ts) OVER k AS start_ts, CAST(row_number() OVER (PARTITION BY agency_id, vehicle_id, route_id, run_id,
+                                                                seg ORDER BY ts) - 1 AS INTEGER) AS pos,
+           ts, longitude AS lng, latitude AS lat
+    FROM s WINDOW k AS (PARTITION BY agency_id, vehicle_id, route_id, run_id, seg)
+"""
+
+# Completed keyed paths of cvt-bus dated 2026-03-08 on catalog routes with three or more points.
+DAY_PATHS_ON_CATALOG_SQL = f"""
+    WITH p AS ({KEYED_PATHS_SQL}), c AS ({_CATALOG})
+    SELECT p.* FROM p
+    WHERE p.agency_id = 'cvt-bus' AND p.local_date = DATE '2026-03-08' AND p.latest_ts + 600 <= 1773043200
+      AND p.n_points >= 3
+      AND EXISTS (SELECT 1 FROM c WHERE c.agency_id = p.agency_id AND c.route_id = p.route_id)
+"""
+
+# Keyed paths dated 2026-03-07.
+SERVICE_DATE_BACKFILL_SQL = f"""
+    SELECT * FROM ({KEYED_PATHS_SQL}) WHERE local_date = DATE '2026-03-07'
+"""
+
+# Catalog routes against valid lake pings, both ways.
+CATALOG_COVERAGE_SQL = f"""
+    WITH c AS ({_CATALOG}),
+    s AS (SELECT agency_id, route_id, count(*) AS pings, count(DISTINCT id) AS vehicles FROM landed_pings
+          WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0 AND latitude <> 0
+            AND agency_id IN ('cvt-bus', 'cvt-rail')
+          GROUP BY ALL)
+    SELECT coalesce(s.agency_id, c.agency_id) AS agency_id, coalesce(s.route_id, c.route_id) AS route_id,
+           c.route_id IS NOT NULL AS in_catalog, c.name, coalesce(s.pings, 0) AS pings,
+           coalesce(s.vehicles, 0) AS vehicles
+    FROM s FULL OUTER JOIN (SELECT * FROM c WHERE agency_id IN ('cvt-bus', 'cvt-rail')) c
+      ON s.agency_id = c.agency_id AND s.route_id = c.route_id
+"""
+
+# Stored paths of cvt-bus on 2026-03-06, route 020.
+PATHS_FILTER_SQL = """
+    SELECT agency_id, local_date, id, route_id, run_id, latest_ts, coordinates FROM stored_paths
+    WHERE agency_id = 'cvt-bus' AND local_date = '2026-03-06' AND route_id = '020'
+"""
+
+# Stored paths of cvt-bus on 2026-03-06 on routes of its current catalog.
+PATHS_BY_DATE_CATALOG_SQL = f"""
+    WITH c AS ({_CATALOG})
+    SELECT p.agency_id, p.local_date, p.id, p.route_id, p.run_id, p.latest_ts, p.coordinates FROM stored_paths p
+    WHERE p.agency_id = 'cvt-bus' AND p.local_date = '2026-03-06'
+      AND EXISTS (SELECT 1 FROM c WHERE c.agency_id = p.agency_id AND c.route_id = p.route_id)
+"""
+
+# Distinct stored paths with their current catalog route name.
+STORED_PATHS_WITH_ROUTE_NAMES_SQL = f"""
+    WITH c AS ({_CATALOG}), d AS (SELECT DISTINCT * FROM stored_paths)
+    SELECT d.agency_id, d.local_date, d.id AS vehicle_id, d.route_id, d.run_id, c.name AS route_name,
+           d.coordinates[1].ts AS start_ts, d.latest_ts, CAST(len(d.coordinates) AS BIGINT) AS n_points
+    FROM d LEFT JOIN c ON c.agency_id = d.agency_id AND c.route_id = d.route_id
+"""
+
+# One row per point of each distinct stored path.
+STORED_PATH_POINTS_SQL = """
+    WITH d AS (SELECT DISTINCT * FROM stored_paths),
+    e AS (SELECT agency_id, id AS vehicle_id, route_id, run_id, local_date, coordinates[1].ts AS path_start_ts,
+                 unnest(coordinates) AS p, unnest(range(CAST(len(coordinates) AS BIGINT))) AS pos FROM d)
+    SELECT agency_id, vehicle_id, route_id, run_id, local_date, path_start_ts, CAST(pos AS INTEGER) AS pos,
+           p.lng AS lng, p.lat AS lat, p.ts AS ts
+    FROM e
+"""
+
+# The newest saved open path of each vehicle, as stored.
+ACTIVE_PATHS_CURRENT_SQL = """
+    WITH n AS (SELECT agency_id, max(saved_ts) AS saved_ts FROM open_paths GROUP BY agency_id),
+    s AS (SELECT DISTINCT ON (o.agency_id, o.vehicle_id) o.* FROM open_paths o JOIN n USING (agency_id, saved_ts))
+    SELECT agency_id, vehicle_id, route_id, CASE WHEN run_id <> 'NONE' THEN run_id END AS run_id, local_iso_date,
+           coordinates, coordinates[-1].ts AS last_ts, CAST(len(coordinates) AS BIGINT) AS n_points, saved_ts
+    FROM s
+"""
+
+# Saved open paths swept at their save time.
+EXPIRE_IDLE_PATHS_SQL = """
+    WITH n AS (SELECT agency_id, max(saved_ts) AS saved_ts FROM open_paths GROUP BY agency_id),
+    s AS (SELECT DISTINCT ON (o.agency_id, o.vehicle_id) o.* FROM open_paths o JOIN n USING (agency_id, saved_ts))
+    SELECT agency_id, vehicle_id, route_id, run_id, coordinates[-1].ts AS last_ts,
+           CASE WHEN coordinates[-1].ts + 600 > epoch(saved_ts) THEN 'open' ELSE 'closed' END AS status
+    FROM s
+"""
+
 BY_QUERY = {
     "batch_paths_rebuild": KEYED_PATHS_SQL,
     "build_paths_by_vehicle": VEHICLE_PATHS_SQL,
@@ -159,4 +413,25 @@ BY_QUERY = {
     "path_length_distribution": PATH_LENGTH_SQL,
     "service_date_crosscheck": SERVICE_DATE_CROSSCHECK_SQL,
     "route_hourly_load": ROUTE_HOURLY_LOAD_SQL,
+    "route_catalog_refresh": ROUTE_CATALOG_SQL,
+    "fleet_daily_summary": FLEET_DAILY_SUMMARY_SQL,
+    "route_daily_activity": ROUTE_DAILY_ACTIVITY_SQL,
+    "vehicle_daily_activity": VEHICLE_DAILY_ACTIVITY_SQL,
+    "midnight_spanning_paths": MIDNIGHT_SPANNING_SQL,
+    "vehicle_layovers": VEHICLE_LAYOVERS_SQL,
+    "vehicle_last_seen": VEHICLE_LAST_SEEN_SQL,
+    "conflicting_reports": CONFLICTING_REPORTS_SQL,
+    "overlapping_paths": OVERLAPPING_PATHS_SQL,
+    "ping_grid_density": PING_GRID_DENSITY_SQL,
+    "top_routes_by_vehicles": TOP_ROUTES_SQL,
+    "rebuilt_path_points": REBUILT_PATH_POINTS_SQL,
+    "day_paths_on_catalog_routes": DAY_PATHS_ON_CATALOG_SQL,
+    "service_date_backfill": SERVICE_DATE_BACKFILL_SQL,
+    "catalog_coverage": CATALOG_COVERAGE_SQL,
+    "paths_filter": PATHS_FILTER_SQL,
+    "paths_by_date_catalog": PATHS_BY_DATE_CATALOG_SQL,
+    "stored_paths_with_route_names": STORED_PATHS_WITH_ROUTE_NAMES_SQL,
+    "stored_path_points": STORED_PATH_POINTS_SQL,
+    "active_paths_current": ACTIVE_PATHS_CURRENT_SQL,
+    "expire_idle_paths": EXPIRE_IDLE_PATHS_SQL,
 }

@@ -1,0 +1,76 @@
+"""Each job with reference SQL returns what DuckDB computes from the same tables."""
+
+import datetime as dt
+import math
+
+import duckdb
+import pandas as pd
+import pytest
+
+from pingpaths.plans import feed, lake, reference_sql, state, stored
+
+TABLES = ["feed_responses", "route_responses", "landed_pings", "stored_paths", "open_paths", "ping_messages"]
+MODULES = [lake, stored, state, feed]
+
+
+def job(name):
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+def cell(v):
+    if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+        return "NULL"
+    if isinstance(v, float):
+        return repr(round(v, 6))
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        t = pd.Timestamp(v)
+        return (t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return "[" + ",".join(cell(x) for x in v) + "]"
+    if isinstance(v, dict):
+        return "{" + ",".join(k + ":" + cell(x) for k, x in v.items()) + "}"
+    if hasattr(v, "asDict"):
+        return cell(v.asDict())
+    return str(v)
+
+
+def rows(records, columns):
+    return sorted(tuple(cell(r[c]) for c in columns) for r in records)
+
+
+@pytest.fixture(scope="module")
+def duck():
+    cache = {}
+
+    def connect(folder):
+        if folder not in cache:
+            con = duckdb.connect()
+            con.sql("SET TimeZone='UTC'")
+            for t in TABLES:
+                con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+            cache[folder] = con
+        return cache[folder]
+    return connect
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
+def test_job_matches_reference_sql(spark, data_dir, duck, scale, name):
+    folder = f"{data_dir}/{scale}"
+    ref = duck(folder).sql(reference_sql.BY_QUERY[name]).df()
+    columns = list(ref.columns)
+    got = job(name)(spark, folder)
+    assert got.columns == columns
+    dates = {f.name for f in got.schema.fields if f.dataType.simpleString() == "date"}
+    for c in dates:
+        ref[c] = ref[c].map(lambda v: None if v is None or v is pd.NaT or v != v else pd.Timestamp(v).date())
+    expect = rows(ref.to_dict("records"), columns)
+    actual = rows([r.asDict(recursive=True) for r in got.collect()], columns)
+    assert actual == expect
