@@ -66,6 +66,11 @@ def poll_time(header, received) -> Column:
     return F.coalesce(rfc1123_time(header), F.date_trunc("second", col(received)))
 
 
+def poll_date(poll) -> Column:
+    """UTC calendar date of the poll, the date the ping lake files a poll under."""
+    return F.to_date(F.date_format(col(poll), "yyyy-MM-dd"))
+
+
 def event_time(poll, age_seconds) -> Column:
     """Poll time minus the report age, the age truncated toward zero."""
     return F.timestamp_seconds(F.unix_seconds(col(poll)) - col(age_seconds).cast("long"))

@@ -27,11 +27,18 @@ ITEM = ("id string, route_id string, run_id string, longitude double, latitude d
 REQUIRED = ["id", "route_id", "longitude", "latitude", "seconds_since_report"]
 
 
-def classify_responses(responses: DataFrame, agencies: Sequence[str]) -> DataFrame:
-    """Adds `reason` (null when accepted), `poll_ts` and `items` (raw item texts)."""
+def classify_responses(responses: DataFrame, agencies: Sequence[str], strict: bool = False) -> DataFrame:
+    """Adds `reason` (null when accepted), `poll_ts` and `items` (raw item texts).
+
+    With `strict=True` a refused response fails the job instead of being
+    quarantined.
+    """
     known = F.col("agency_id").isin(*agencies)
     obj = is_json_object("body")
     reason = F.when(~known, "unknown_agency").when(~obj, "bad_body")
+    if strict:
+        reason = F.when(reason.isNotNull(), F.raise_error(F.concat(
+            F.lit("refused feed response "), F.col("response_id").cast("string"), F.lit(": "), reason)))
     items = F.when(known & obj, F.coalesce(F.from_json("body", BODY)["items"], F.array().cast("array<string>")))
     return responses.withColumns({
         "reason": reason,
@@ -41,7 +48,11 @@ def classify_responses(responses: DataFrame, agencies: Sequence[str]) -> DataFra
 
 
 def explode_items(classified: DataFrame) -> DataFrame:
-    """One row per item of an accepted response, parsed, with `item_ok`."""
+    """One row per item of an accepted response, parsed, with `item_ok`.
+
+    `posexplode` keeps each item's place, so an item is identified by its
+    response id and position.
+    """
     accepted = classified.filter(F.col("reason").isNull())
     rows = accepted.select("response_id", "agency_id", "poll_ts", "received_ts",
                            F.posexplode("items").alias("item_pos", "item"))

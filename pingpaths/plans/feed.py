@@ -30,9 +30,9 @@ REJECTS = T.StructType([
 ])
 
 
-def ingest(responses: DataFrame, agencies: Sequence[str] = KNOWN_AGENCIES):
+def ingest(responses: DataFrame, agencies: Sequence[str] = KNOWN_AGENCIES, strict: bool = False):
     """(pings, rejects) of a set of feed responses."""
-    classified = FD.classify_responses(responses, agencies)
+    classified = FD.classify_responses(responses, agencies, strict)
     items = FD.explode_items(classified)
     return FD.items_to_pings(items), FD.rejects(classified, items)
 
@@ -102,6 +102,27 @@ def route_catalog_refresh(spark: SparkSession, tables_dir: str, as_of=None,
     return store.read_current(spark, out, schema).select("agency_id", "route_id", "name", "refreshed_ts")
 
 
+def vehicle_snapshot_scan(spark: SparkSession, tables_dir: str,
+                          agencies: Sequence[str] = KNOWN_AGENCIES) -> DataFrame:
+    """Every item of every accepted feed response, parsed, with whether it is usable."""
+    items = FD.explode_items(FD.classify_responses(feed_responses(spark, tables_dir), agencies))
+    return items.select("response_id", "item_pos", "agency_id", "poll_ts", F.col("p.id").alias("vehicle_id"),
+                        F.col("p.route_id").alias("route_id"), F.col("p.run_id").alias("run_id"),
+                        F.col("p.longitude").alias("longitude"), F.col("p.latitude").alias("latitude"),
+                        F.col("p.seconds_since_report").alias("seconds_since_report"), "item_ok")
+
+
+def route_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item of every valid route refresh, with its place in the response."""
+    refreshes = cat.valid_refreshes(route_responses(spark, tables_dir))
+    return refreshes.select(
+        "response_id", "agency_id", "received_ts",
+        F.posexplode(F.coalesce(F.from_json("body", cat.ROUTE_ITEMS)["items"],
+                                F.array().cast("array<struct<id string, display_name string>>")))).select(
+        "response_id", "agency_id", "received_ts", F.col("pos").cast("int").alias("item_pos"),
+        F.col("col.id").alias("route_id"), F.col("col.display_name").alias("display_name"))
+
+
 def route_catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated history of every route's catalog name across refreshes."""
     return cat.catalog_history(route_responses(spark, tables_dir))
