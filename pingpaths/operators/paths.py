@@ -17,11 +17,11 @@ first point and is never cut at midnight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingpaths.config import BUCKET_SECONDS, GAP_SECONDS, SERVICE_TZ
-from pingpaths.functions.columns import local_date_of_epoch
+from pingpaths.functions.columns import local_date, local_date_of_epoch
 from pingpaths.operators.pings import PATH_KEY, VEHICLE_KEY, prepared_pings
 from pingpaths.operators.segments import mark_segments
 
@@ -44,16 +44,12 @@ def vehicle_points(pings: DataFrame, gap: int = GAP_SECONDS, prefer: str = "file
 def path_points(points: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:
     """One row per point of each path, with its 0-based place in time order.
 
-    The place is the number of earlier points in the same path, found with a
-    window over (path key, path start), so a long path is numbered in one task
-    but never gathered into one array.
+    The place comes from `mark_segments`, so even an endless path is numbered
+    across many tasks and never gathered in one.
     """
-    from pyspark.sql import Window
-    w = Window.partitionBy(*PATH_KEY, "path_start").orderBy("ts")
     return points.select(
         *PATH_KEY, local_date_of_epoch("path_start", tz).alias("local_date"),
-        F.col("path_start").alias("start_ts"),
-        (F.row_number().over(w) - 1).cast("int").alias("pos"),
+        F.col("path_start").alias("start_ts"), "pos",
         "ts", F.col("longitude").alias("lng"), F.col("latitude").alias("lat"))
 
 
@@ -92,6 +88,34 @@ def summarize_paths(points: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:
         "min_lng", "max_lng", "min_lat", "max_lat")
 
 
+def path_days(points: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:
+    """One row per path and service day it touches, knowing its whole path.
+
+    Daily reports need both ping counts by day and path counts by the path's
+    own date. Both come from this one small table: rows per path and day, with
+    the path's last time (a window over the few days one path spans) and date.
+    """
+    day = local_date("event_ts", tz)
+    rows = points.groupBy(*PATH_KEY, "path_start", day.alias("service_date")).agg(
+        F.count(F.lit(1)).alias("pings"), F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"), F.max("ts").alias("_max_ts"))
+    whole = Window.partitionBy(*PATH_KEY, "path_start")
+    return (rows.withColumn("path_latest", F.max("_max_ts").over(whole))
+            .withColumn("path_date", local_date_of_epoch("path_start", tz)).drop("_max_ts"))
+
+
+def daily_rollup(days: DataFrame, by: list[str], distinct: list[str]) -> DataFrame:
+    """Per `by` and service day: pings, first and last report, distinct counts, and the
+    paths dated that day with their total duration."""
+    first_day = F.col("service_date") == F.col("path_date")
+    return days.groupBy(*by, "service_date").agg(
+        F.sum("pings").alias("pings"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        *[F.count_distinct(c).alias(f"n_{c}") for c in distinct],
+        F.count(F.when(first_day, 1)).alias("paths"),
+        F.sum(F.when(first_day, F.col("path_latest") - F.col("path_start")).otherwise(0)).cast("long")
+        .alias("path_seconds"))
+
+
 def completed(paths: DataFrame, as_of: int, gap: int = GAP_SECONDS) -> DataFrame:
     """Paths no longer live at `as_of`: their last point is `gap` or more seconds old."""
     return paths.filter(F.col("latest_ts") + gap <= as_of)

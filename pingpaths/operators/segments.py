@@ -23,8 +23,10 @@ The summary branch reads the input a second time, but only the key and time
 columns, instead of caching all rows for the lifetime of a lazy plan.
 
 Each row receives `path_start`, the time of its segment's first row; together
-with the key (and `order_cols`) it identifies the segment. `prev_ts` and
-`prev_<col>` give the previous row of the key, and `is_start` marks breaks.
+with the key (and `order_cols`) it identifies the segment. `pos` is the row's
+0-based place in its segment, `prev_ts` and `prev_<col>` give the previous row
+of the key, and `is_start` marks breaks. None of them needs the whole key or
+segment in one task.
 """
 
 from __future__ import annotations
@@ -95,6 +97,8 @@ def mark_segments(df: DataFrame, keys: Sequence[str], ts: str, gap: int, *,
         [F.col(f"_lag_{c}") for c in order_cols], gap, inclusive, break_on_change)
     rows = rows.withColumn("_brk", local_break)
     rows = rows.withColumn("_local_start", F.max(F.when(F.col("_brk"), F.col(ts))).over(running))
+    rows = rows.withColumn("_i", F.row_number().over(w) - 1)
+    rows = rows.withColumn("_local_break_i", F.max(F.when(F.col("_brk"), F.col("_i"))).over(running))
 
     # One row per (key, bucket): its first and last row in order and its last local break.
     edge = F.struct(F.col(ts).alias("ts"), *[F.col(c).alias(c) for c in order_cols])
@@ -102,6 +106,8 @@ def mark_segments(df: DataFrame, keys: Sequence[str], ts: str, gap: int, *,
         F.min(edge).alias("_first"),
         F.max(edge).alias("_last"),
         F.max(F.when(F.col("_brk"), F.col(ts))).alias("_last_break"),
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.when(F.col("_brk"), F.col("_i"))).alias("_last_break_i"),
     )
     wb = Window.partitionBy(*sk).orderBy(_BUCKET)
     summary = summary.withColumn("_pl", F.lag("_last").over(wb))
@@ -111,10 +117,16 @@ def mark_segments(df: DataFrame, keys: Sequence[str], ts: str, gap: int, *,
     summary = summary.withColumn("_fb", first_break)
     # Start of the segment still open at the end of each bucket, when the bucket decides it.
     summary = summary.withColumn("_known", F.coalesce(F.col("_last_break"), F.when(F.col("_fb"), F.col("_first.ts"))))
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_carry", F.last("_known", ignorenulls=True).over(before))
+    # Points of the open segment carried into each bucket: rows since the last break of earlier buckets.
+    summary = summary.withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    last_break_i = F.coalesce(F.col("_last_break_i"), F.when(F.col("_fb"), F.lit(0)))
+    summary = summary.withColumn("_mark", F.when(last_break_i.isNotNull(), F.col("_rows_before") + last_break_i))
     summary = summary.withColumn(
-        "_carry", F.last("_known", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)))
+        "_carry_n", F.col("_rows_before") - F.last("_mark", ignorenulls=True).over(before))
     summary = summary.select(
-        *parts, "_fb", "_pl",
+        *parts, "_fb", "_pl", "_carry_n",
         F.when(F.col("_fb"), F.col("_first.ts")).otherwise(F.col("_carry")).alias("_bucket_start"))
 
     out = rows.join(summary, on=parts, how="inner")
@@ -122,8 +134,12 @@ def mark_segments(df: DataFrame, keys: Sequence[str], ts: str, gap: int, *,
     out = out.withColumn("path_start", F.coalesce(F.col("_local_start"), F.col("_bucket_start")))
     out = out.withColumn("is_start", F.col("_brk") | (first_in_bucket & F.col("_fb")))
     out = out.withColumn("prev_ts", F.when(first_in_bucket, F.col("_pl.ts")).otherwise(F.col("_prev_ts")))
+    local_i = F.coalesce(F.col("_local_break_i"), F.when(F.col("_fb"), F.lit(0)))
+    out = out.withColumn("pos", F.when(local_i.isNotNull(), F.col("_i") - local_i)
+                         .otherwise(F.col("_carry_n") + F.col("_i")).cast("int"))
     for c in order_cols:
         out = out.withColumn(f"prev_{c}", F.when(first_in_bucket, F.col(f"_pl.{c}")).otherwise(F.col(f"_lag_{c}")))
-    drop = parts + ["_prev_ts", "_brk", "_local_start", "_fb", "_pl", "_bucket_start"]
+    drop = parts + ["_prev_ts", "_brk", "_local_start", "_fb", "_pl", "_bucket_start", "_i", "_local_break_i",
+                    "_carry_n"]
     drop += [f"_lag_{c}" for c in order_cols]
     return out.drop(*drop)

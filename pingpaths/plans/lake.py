@@ -246,57 +246,38 @@ def fleet_daily_summary(spark: SparkSession, tables_dir: str, gap: int = GAP_SEC
     raw = (landed_pings(spark, tables_dir)
            .groupBy("agency_id", local_date("event_ts", tz).alias("service_date"))
            .agg(F.count(F.lit(1)).alias("raw_rows")))
-    points = _keyed(spark, tables_dir, gap)
-    pings = (points.groupBy("agency_id", local_date("event_ts", tz).alias("service_date"))
-             .agg(F.count(F.lit(1)).alias("valid_pings"),
-                  F.count_distinct("vehicle_id").alias("vehicles"),
-                  F.count_distinct("route_id").alias("routes")))
-    paths = (P.summarize_paths(points, tz)
-             .groupBy("agency_id", F.col("local_date").alias("service_date"))
-             .agg(F.count(F.lit(1)).alias("paths"), F.sum("duration_s").alias("path_seconds")))
-    return (raw.join(pings, ["agency_id", "service_date"], "left")
-            .join(paths, ["agency_id", "service_date"], "left")
+    days = P.daily_rollup(P.path_days(_keyed(spark, tables_dir, gap), tz), ["agency_id"],
+                          ["vehicle_id", "route_id"])
+    return (raw.join(days, ["agency_id", "service_date"], "left")
             .select("agency_id", "service_date", "raw_rows",
-                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                      for c in ("valid_pings", "vehicles", "routes", "paths", "path_seconds")]))
+                    F.coalesce("pings", F.lit(0)).cast("long").alias("valid_pings"),
+                    F.coalesce("n_vehicle_id", F.lit(0)).cast("long").alias("vehicles"),
+                    F.coalesce("n_route_id", F.lit(0)).cast("long").alias("routes"),
+                    F.coalesce("paths", F.lit(0)).cast("long").alias("paths"),
+                    F.coalesce("path_seconds", F.lit(0)).cast("long").alias("path_seconds")))
 
 
 def route_daily_activity(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS,
                          tz: str = SERVICE_TZ) -> DataFrame:
     """Per route and service day: vehicles, pings, paths, first and last report, catalog listing."""
-    points = _keyed(spark, tables_dir, gap)
-    day = local_date("event_ts", tz).alias("service_date")
-    pings = (points.groupBy("agency_id", "route_id", day)
-             .agg(F.count_distinct("vehicle_id").alias("vehicles"), F.count(F.lit(1)).alias("pings"),
-                  F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")))
-    paths = (P.summarize_paths(points, tz)
-             .groupBy("agency_id", "route_id", F.col("local_date").alias("service_date"))
-             .agg(F.count(F.lit(1)).alias("paths")))
+    days = P.daily_rollup(P.path_days(_keyed(spark, tables_dir, gap), tz), ["agency_id", "route_id"],
+                          ["vehicle_id"])
     listed = cat.current_catalog(route_responses(spark, tables_dir)).select(
         "agency_id", "route_id", F.lit(True).alias("_listed"))
-    return (pings.join(paths, ["agency_id", "route_id", "service_date"], "left")
-            .join(listed, ["agency_id", "route_id"], "left")
-            .select("agency_id", "route_id", "service_date", "vehicles", "pings",
-                    F.coalesce("paths", F.lit(0)).cast("long").alias("paths"), "first_ts", "last_ts",
-                    F.coalesce("_listed", F.lit(False)).alias("on_catalog")))
+    return (days.join(listed, ["agency_id", "route_id"], "left")
+            .select("agency_id", "route_id", "service_date", F.col("n_vehicle_id").alias("vehicles"),
+                    F.col("pings").cast("long").alias("pings"), F.col("paths").cast("long").alias("paths"),
+                    "first_ts", "last_ts", F.coalesce("_listed", F.lit(False)).alias("on_catalog")))
 
 
 def vehicle_daily_activity(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS,
                            tz: str = SERVICE_TZ) -> DataFrame:
     """Per vehicle and service day: pings, routes, paths, seconds in service, first and last report."""
-    points = _keyed(spark, tables_dir, gap)
-    day = local_date("event_ts", tz).alias("service_date")
-    pings = (points.groupBy("agency_id", "vehicle_id", day)
-             .agg(F.count(F.lit(1)).alias("pings"), F.count_distinct("route_id").alias("routes"),
-                  F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")))
-    paths = (P.summarize_paths(points, tz)
-             .groupBy("agency_id", "vehicle_id", F.col("local_date").alias("service_date"))
-             .agg(F.count(F.lit(1)).alias("paths"), F.sum("duration_s").alias("service_seconds")))
-    return (pings.join(paths, ["agency_id", "vehicle_id", "service_date"], "left")
-            .select("agency_id", "vehicle_id", "service_date", "pings", "routes",
-                    F.coalesce("paths", F.lit(0)).cast("long").alias("paths"),
-                    F.coalesce("service_seconds", F.lit(0)).cast("long").alias("service_seconds"),
-                    "first_ts", "last_ts"))
+    days = P.daily_rollup(P.path_days(_keyed(spark, tables_dir, gap), tz), ["agency_id", "vehicle_id"],
+                          ["route_id"])
+    return days.select("agency_id", "vehicle_id", "service_date", F.col("pings").cast("long").alias("pings"),
+                       F.col("n_route_id").alias("routes"), F.col("paths").cast("long").alias("paths"),
+                       F.col("path_seconds").alias("service_seconds"), "first_ts", "last_ts")
 
 
 def day_paths_on_catalog_routes(spark: SparkSession, tables_dir: str, agency_id: str = "cvt-bus",

@@ -8,6 +8,13 @@ from pingpaths.operators import pings as G
 
 def _keyed(spark, rows, bucket_seconds=3600, gap=600):
     pts = P.keyed_points(G.lake_pings(landed(spark, rows)), gap, bucket_seconds=bucket_seconds)
+    # Every point's place equals its rank in its path.
+    ranked = pts.select("agency_id", "vehicle_id", "route_id", "run_id", "path_start", "ts", "pos").collect()
+    by_path = {}
+    for r in ranked:
+        by_path.setdefault((r.agency_id, r.vehicle_id, r.route_id, r.run_id, r.path_start), []).append((r.ts, r.pos))
+    for points in by_path.values():
+        assert [p for _, p in sorted(points)] == list(range(len(points)))
     got = (P.collect_paths(pts).select("agency_id", "vehicle_id", "route_id", "run_id", "coordinates")
            .collect())
     return sorted((((r.agency_id, r.vehicle_id, r.route_id, r.run_id), [c.ts for c in r.coordinates]) for r in got),
