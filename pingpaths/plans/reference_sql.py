@@ -8,17 +8,21 @@ repeat them.
 """
 
 # Valid lake pings, one per path key and second (earliest poll, then smallest position).
-_DEDUPED = """
+def _deduped(extra: str = "TRUE") -> str:
+    return f"""
     SELECT * EXCLUDE (rn) FROM (
       SELECT agency_id, id AS vehicle_id, route_id, run_id, event_ts, longitude, latitude, file_epoch,
              seconds_since_report,
              row_number() OVER (PARTITION BY agency_id, id, route_id, run_id, event_ts
                                 ORDER BY file_epoch, longitude, latitude, seconds_since_report) AS rn
       FROM landed_pings
-      WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0 AND latitude <> 0)
+      WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0 AND latitude <> 0 AND {extra})
     WHERE rn = 1
 """
 
+
+_DEDUPED = _deduped()
+
 # Keyed path number of every deduplicated ping: a new path after a gap of more than 600 s.
 _KEYED = f"""
     WITH d AS ({_DEDUPED}),
@@ -33,8 +37,9 @@ _KEYED = f"""
 """
 
 # Per-vehicle path number: a new path on a route or run change or a gap of 600 s or more.
-_BY_VEHICLE = f"""
-    WITH d AS ({_DEDUPED}),
+def _by_vehicle(extra: str = "TRUE") -> str:
+    return f"""
+    WITH d AS ({_deduped(extra)}),
     g AS (
       SELECT *, CAST(epoch(event_ts) AS BIGINT) AS ts,
              CASE WHEN lag(event_ts) OVER w IS NULL
@@ -48,6 +53,9 @@ _BY_VEHICLE = f"""
 """
 
 
+_BY_VEHICLE = _by_vehicle()
+
+
 def _paths(points: str, group: str) -> str:
     return f"""
     WITH s AS ({points})
@@ -402,6 +410,137 @@ EXPIRE_IDLE_PATHS_SQL = """
     FROM s
 """
 
+
+# Lake dirt per agency and poll hour.
+FEED_QUALITY_SQL = """
+    WITH l AS (SELECT *, date_trunc('hour', to_timestamp(file_epoch)) AS hour FROM landed_pings),
+    c AS (
+      SELECT agency_id, hour, id, route_id, run_id, event_ts FROM l
+      WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0 AND latitude <> 0
+      GROUP BY ALL HAVING count(DISTINCT (longitude, latitude)) >= 2),
+    cc AS (SELECT agency_id, hour, count(*) AS conflicts FROM c GROUP BY ALL),
+    r AS (
+      SELECT agency_id, hour, count(*) AS rows,
+             count(*) - count(DISTINCT (agency_id, local_date, file_epoch, id, route_id, run_id, longitude, latitude,
+                                        seconds_since_report, heading, predictable, event_ts)) AS exact_repeats,
+             count(*) - count(DISTINCT (id, route_id, run_id, event_ts)) AS repeated_reports,
+             count(*) FILTER (WHERE longitude IS NULL OR latitude IS NULL OR longitude = 0 OR latitude = 0)
+               AS bad_fixes,
+             count(*) FILTER (WHERE run_id IS NULL) AS null_runs,
+             count(*) FILTER (WHERE seconds_since_report > 600) AS stale
+      FROM l GROUP BY ALL)
+    SELECT r.agency_id, r.hour, rows, exact_repeats, repeated_reports, bad_fixes, null_runs,
+           coalesce(conflicts, 0) AS conflicts, stale
+    FROM r LEFT JOIN cc USING (agency_id, hour)
+"""
+
+# Distinct stored paths gathered per agency, route and stored date.
+PATH_BUCKETS_SQL = """
+    WITH d AS (SELECT DISTINCT * FROM stored_paths)
+    SELECT agency_id || '$' || route_id AS pk, 'paths$' || local_date AS sk, agency_id, route_id, local_date,
+           count(*) AS n_paths,
+           list(struct_pack(vehicle_id := id, run_id := run_id, start_ts := coordinates[1].ts, latest_ts := latest_ts,
+                            n_points := CAST(len(coordinates) AS BIGINT))
+                ORDER BY coordinates[1].ts, id, run_id NULLS FIRST, latest_ts, len(coordinates)) AS paths
+    FROM d GROUP BY agency_id, route_id, local_date
+"""
+
+# Clean stored points: distinct rows, no zero axis, one point per key and second.
+_STORED_POINTS = """
+    SELECT agency_id, id AS vehicle_id, route_id, run_id, c.ts AS ts, c.lng AS longitude, c.lat AS latitude
+    FROM (SELECT *, unnest(coordinates) AS c FROM (SELECT DISTINCT * FROM stored_paths))
+    WHERE c.lng <> 0 AND c.lat <> 0
+"""
+
+
+def _segmented(points: str, order: str) -> str:
+    return f"""
+    WITH q AS (
+      SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY agency_id, vehicle_id, route_id, run_id, ts ORDER BY {order}) AS rn
+        FROM ({points})) WHERE rn = 1),
+    g AS (
+      SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 600 THEN 1 ELSE 0 END AS brk
+      FROM q WINDOW w AS (PARTITION BY agency_id, vehicle_id, route_id, run_id ORDER BY ts))
+    SELECT *, sum(brk) OVER (PARTITION BY agency_id, vehicle_id, route_id, run_id ORDER BY ts
+                             ROWS UNBOUNDED PRECEDING) AS seg
+    FROM g
+    """
+
+
+# Stored paths rebuilt from their pooled clean points.
+STORED_PATH_COMPACTION_SQL = _paths(_segmented(_STORED_POINTS, "longitude, latitude"),
+                                    "agency_id, vehicle_id, route_id, run_id, seg")
+
+# Stored paths of keys with late pings before 2026-03-07 08:00 UTC, rebuilt with those pings.
+MERGE_LATE_PINGS_SQL = f"""
+    WITH sp AS (SELECT *, 0 AS src, CAST(NULL AS BIGINT) AS file_epoch FROM ({_STORED_POINTS})),
+    lp AS (
+      SELECT agency_id, id AS vehicle_id, route_id, run_id, CAST(epoch(event_ts) AS BIGINT) AS ts, longitude,
+             latitude, 1 AS src, file_epoch
+      FROM landed_pings
+      WHERE event_ts < TIMESTAMPTZ '2026-03-07 08:00:00+00' AND longitude IS NOT NULL AND latitude IS NOT NULL
+        AND longitude <> 0 AND latitude <> 0),
+    k AS (SELECT agency_id, vehicle_id, route_id, run_id FROM sp
+          INTERSECT SELECT agency_id, vehicle_id, route_id, run_id FROM lp),
+    pool AS (
+      SELECT x.* FROM (SELECT * FROM sp UNION ALL SELECT * FROM lp) x JOIN k
+        ON x.agency_id = k.agency_id AND x.vehicle_id = k.vehicle_id AND x.route_id = k.route_id
+       AND x.run_id IS NOT DISTINCT FROM k.run_id),
+    s AS ({_segmented("SELECT * FROM pool", "src, file_epoch NULLS FIRST, longitude, latitude")})
+    SELECT agency_id, vehicle_id, route_id, run_id,
+           CAST(timezone('America/Los_Angeles', to_timestamp(min(ts))) AS DATE) AS local_date,
+           min(ts) AS start_ts, max(ts) AS latest_ts, count(*) AS n_points,
+           list(struct_pack(lng := longitude, lat := latitude, alt := CAST(0.0 AS DOUBLE), ts := ts) ORDER BY ts)
+             AS coordinates,
+           CAST(sum(src) AS BIGINT) AS n_added
+    FROM s GROUP BY agency_id, vehicle_id, route_id, run_id, seg
+"""
+
+# Completed keyed paths at 2026-03-09 08:00 UTC plus stored paths no new path replaces.
+COMPLETED_PATHS_MERGE_SQL = f"""
+    WITH n AS (SELECT * FROM ({KEYED_PATHS_SQL}) WHERE latest_ts + 600 <= 1773043200),
+    o AS (
+      SELECT agency_id, id AS vehicle_id, route_id, run_id, CAST(local_date AS DATE) AS local_date,
+             coordinates[1].ts AS start_ts, latest_ts, CAST(len(coordinates) AS BIGINT) AS n_points, coordinates
+      FROM (SELECT DISTINCT * FROM stored_paths))
+    SELECT * FROM n
+    UNION ALL
+    SELECT * FROM o WHERE NOT EXISTS (
+      SELECT 1 FROM n WHERE n.agency_id = o.agency_id AND n.vehicle_id = o.vehicle_id AND n.route_id = o.route_id
+        AND n.run_id IS NOT DISTINCT FROM o.run_id AND n.start_ts = o.start_ts)
+"""
+
+# Each vehicle's per-vehicle path still live at 2026-03-09 08:00 UTC, from pings up to then.
+LIVE_PATHS_AT_SQL = f"""
+    WITH p AS ({_paths(_by_vehicle("epoch(event_ts) <= 1773043200"), "agency_id, vehicle_id, seg, route_id, run_id")}),
+    r AS (SELECT *, row_number() OVER (PARTITION BY agency_id, vehicle_id ORDER BY start_ts DESC, route_id DESC,
+                                        run_id DESC NULLS LAST) AS rn FROM p)
+    SELECT * EXCLUDE (rn) FROM r WHERE rn = 1 AND latest_ts + 600 > 1773043200
+"""
+
+# Queue messages decoded from their earliest delivery, readable bodies only.
+PING_MESSAGE_DECODE_SQL = """
+    WITH f AS (
+      SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY received_ts, body) AS rn FROM ping_messages)
+      WHERE rn = 1),
+    ok AS (
+      SELECT * FROM f
+      WHERE json_valid(body) AND json_type(body) = 'ARRAY' AND json_array_length(body) = 3
+        AND json_type(body, '$[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+        AND json_type(body, '$[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+        AND json_type(body, '$[2]') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT'))
+    SELECT message_id, attributes['agency_id'] AS agency_id, attributes['vehicle_id'] AS vehicle_id,
+           attributes['route_id'] AS route_id,
+           CASE WHEN attributes['run_id'] <> 'NONE' THEN attributes['run_id'] END AS run_id,
+           attributes['local_iso_date'] AS local_iso_date,
+           CAST(json_extract(body, '$[0]') AS DOUBLE) AS longitude,
+           CAST(json_extract(body, '$[1]') AS DOUBLE) AS latitude,
+           CAST(json_extract(body, '$[2]') AS DOUBLE) AS ts, received_ts
+    FROM ok
+"""
+
 BY_QUERY = {
     "batch_paths_rebuild": KEYED_PATHS_SQL,
     "build_paths_by_vehicle": VEHICLE_PATHS_SQL,
@@ -434,4 +573,11 @@ BY_QUERY = {
     "stored_path_points": STORED_PATH_POINTS_SQL,
     "active_paths_current": ACTIVE_PATHS_CURRENT_SQL,
     "expire_idle_paths": EXPIRE_IDLE_PATHS_SQL,
+    "feed_quality_report": FEED_QUALITY_SQL,
+    "path_buckets": PATH_BUCKETS_SQL,
+    "stored_path_compaction": STORED_PATH_COMPACTION_SQL,
+    "merge_late_pings": MERGE_LATE_PINGS_SQL,
+    "completed_paths_merge": COMPLETED_PATHS_MERGE_SQL,
+    "live_paths_at": LIVE_PATHS_AT_SQL,
+    "ping_message_decode": PING_MESSAGE_DECODE_SQL,
 }

@@ -108,3 +108,26 @@ def test_path_stats_max_gap_across_buckets(spark):
     s = P.summarize_paths(pts).collect()
     assert [(r.n_points, r.max_gap_s, r.duration_s) for r in s] == [(4, 550, 1100)]
     assert P.summarize_paths(pts).filter(F.col("max_gap_s") > 600).count() == 0
+
+
+def test_live_paths_at_an_instant_inside_the_lake(spark, data_dir):
+    import duckdb
+    from pingpaths.plans import lake
+    folder = f"{data_dir}/sf0.01"
+    as_of = 1772960400  # 2026-03-08 09:00 UTC, inside the landed lake
+    rows = duckdb.sql(f"""
+        SELECT DISTINCT agency_id, id, route_id, run_id, CAST(epoch(event_ts) AS BIGINT)
+        FROM '{folder}/landed_pings.parquet'
+        WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0 AND latitude <> 0
+          AND epoch(event_ts) <= {as_of}""").fetchall()
+    paths = vehicle_paths(((a, v), r, u, t) for a, v, r, u, t in rows)
+    last = {}
+    for vkey, route, run, times in paths:
+        cur = last.get(vkey)
+        if cur is None or (times[0], route, run is not None, run or "") > (cur[2][0], cur[0], cur[1] is not None,
+                                                                            cur[1] or ""):
+            last[vkey] = (route, run, times)
+    expect = sorted((v[0], v[1], r, u, t[0], t[-1], len(t)) for v, (r, u, t) in last.items() if t[-1] + 600 > as_of)
+    got = sorted((x.agency_id, x.vehicle_id, x.route_id, x.run_id, x.start_ts, x.latest_ts, x.n_points)
+                 for x in lake.live_paths_at(spark, folder, as_of=as_of).collect())
+    assert got and got == expect
