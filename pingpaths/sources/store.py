@@ -122,11 +122,28 @@ def append_new(df: DataFrame, path: str, identity: Sequence[str], schema: T.Stru
     """Appends the rows of `df` whose identity is not in the store yet.
 
     Identity columns may hold nulls; they compare equal. Re-running with the
-    same rows appends nothing.
+    same rows appends nothing. With `partition_cols`, which must be part of the
+    identity, only the partitions the new rows touch are read.
     """
     spark = df.sparkSession
     if store_exists(spark, path):
-        stored = read_store(spark, path, schema).select(*identity)
+        stored = read_store(spark, path, schema)
+        if partition_cols:
+            # Compare only with the partitions the new rows fall in: the filter on
+            # partition columns prunes the listing, so the cost follows the batch,
+            # not the size of the store.
+            touched = df.select(*partition_cols).distinct().collect()
+            if not touched:
+                return
+            keep = None
+            for row in touched:
+                cond = None
+                for c in partition_cols:
+                    term = F.col(c).isNull() if row[c] is None else F.col(c) == F.lit(row[c])
+                    cond = term if cond is None else cond & term
+                keep = cond if keep is None else keep | cond
+            stored = stored.filter(keep)
+        stored = stored.select(*identity)
         cond = [df[c].eqNullSafe(stored[c]) for c in identity]
         df = df.join(stored, on=cond, how="left_anti")
     writer = df.write.mode("append")

@@ -20,7 +20,7 @@ from pingpaths.operators import pings as G
 from pingpaths.operators import state as U
 from pingpaths.operators import stored as S
 from pingpaths.operators.pings import PATH_KEY
-from pingpaths.plans.state import SAVED_STATE
+from pingpaths.plans.state import SAVED_STATE, append_closed
 from pingpaths.schemas import BUILT_PATHS, OPEN_COORD, PATH_COLUMNS
 from pingpaths.sources import store
 
@@ -173,8 +173,8 @@ def start_backfill(landed: DataFrame, out: str, gap: int = GAP_SECONDS, hold_sec
         else:
             done = F.col("latest_ts") + gap < F.lit(high - hold_seconds)
             final, keep = paths.filter(done), paths.filter(~done)
-        store.append_new(final.select(*PATH_COLUMNS), f"{out}/paths", [*PATH_KEY, "start_ts"], BUILT_PATHS,
-                         ["agency_id", "local_date"])
+        store.append_new(final.select(*PATH_COLUMNS), f"{out}/paths", [*PATH_KEY, "start_ts", "local_date"],
+                         BUILT_PATHS, ["agency_id", "local_date"])
         kept_points = keep.select(*PATH_KEY, F.explode("_held").alias("p")).select(
             *PATH_KEY, "p.ts", "p.file_epoch", "p.longitude", "p.latitude")
         _write_version(kept_points, f"{out}/held", batch_id)
@@ -192,7 +192,8 @@ def flush_backfill(spark: SparkSession, out: str, gap: int = GAP_SECONDS) -> Non
     if held is None:
         return
     paths = _backfill_paths(held, gap).select(*PATH_COLUMNS)
-    store.append_new(paths, f"{out}/paths", [*PATH_KEY, "start_ts"], BUILT_PATHS, ["agency_id", "local_date"])
+    store.append_new(paths, f"{out}/paths", [*PATH_KEY, "start_ts", "local_date"], BUILT_PATHS,
+                     ["agency_id", "local_date"])
 
 
 # ---------------------------------------------------------------- path updater
@@ -205,7 +206,6 @@ PENDING = T.StructType([
     T.StructField("latitude", T.DoubleType()), T.StructField("ts", T.DoubleType()),
     T.StructField("received_ts", T.TimestampType()), T.StructField("body_ok", T.BooleanType()),
 ])
-SEEN = T.StructType([T.StructField("message_id", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
 def _as_state(paths: DataFrame) -> DataFrame:
@@ -224,32 +224,32 @@ def _apply_minutes(state: DataFrame, ready: DataFrame, out: str, gap: int, perio
     pings, steps = U.minute_pings(ready, period)
     result = U.advance(state, pings, steps, gap).checkpoint(eager=True)
     closed = result.filter(F.col("status") == "closed").drop("status")
-    store.append_new(_as_state(closed), f"{out}/completed", ["agency_id", "vehicle_id", "start_ts"], SAVED_STATE)
+    append_closed(_as_state(closed), f"{out}/completed")
     return _as_state(result.filter(F.col("status") == "open"))
 
 
 def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int = GAP_SECONDS,
-                  period: int = POLL_SECONDS, available_now: bool = True):
+                  period: int = POLL_SECONDS, redelivery_window: str = "1 day", available_now: bool = True):
     """Advances the open paths with each micro-batch of queued messages.
 
-    Deliveries of a message already seen in an earlier batch are skipped. The
-    newest minute of a batch may still be incomplete, so it is held as pending
-    until a later minute arrives; minutes before it are replayed in order.
+    Redeliveries are dropped by Spark's stateful deduplication on the message
+    id; its state lasts `redelivery_window` of receipt time, so it stays
+    bounded. The newest minute of a batch may still be incomplete, so it is
+    held as pending until a later minute arrives; minutes before it are
+    replayed in order.
     """
+    first_deliveries = (messages.withWatermark("received_ts", redelivery_window)
+                        .dropDuplicatesWithinWatermark(["message_id"]))
+
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = _read_version(spark, f"{out}/state", batch_id - 1, UPDATER_STATE)
         state = _initial_state(initial) if state is None else state
         pending = _read_version(spark, f"{out}/pending", batch_id - 1, PENDING)
         decoded = U.decode_messages(batch).select(*[f.name for f in PENDING.fields])
-        if store.store_exists(spark, f"{out}/seen"):
-            seen = store.read_store(spark, f"{out}/seen", SEEN).filter(F.col("batch_id") < batch_id)
-            decoded = decoded.join(seen.select("message_id"), "message_id", "left_anti")
-        decoded = decoded.checkpoint(eager=True)
-        store.append_new(decoded.select("message_id", F.lit(batch_id).cast("long").alias("batch_id")),
-                         f"{out}/seen", ["message_id"], SEEN)
         pool = decoded.filter("body_ok")
         pool = pool if pending is None else pending.unionByName(pool)
+        pool = pool.checkpoint(eager=True)
         minute = F.floor(epoch_seconds("received_ts") / period)
         newest = pool.agg(F.max(minute)).first()[0]
         if newest is None:
@@ -259,7 +259,7 @@ def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int =
             held = pool.filter(minute == newest)
         _write_version(held, f"{out}/pending", batch_id)
         _write_version(new_state, f"{out}/state", batch_id)
-    writer = messages.writeStream.foreachBatch(step).option("checkpointLocation", f"{out}/checkpoint")
+    writer = first_deliveries.writeStream.foreachBatch(step).option("checkpointLocation", f"{out}/checkpoint")
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()

@@ -21,7 +21,7 @@ from pingpaths.functions.columns import epoch_seconds, valid_fix
 from pingpaths.operators import pings as G
 from pingpaths.operators import state as U
 from pingpaths.plans import feed as FEED
-from pingpaths.plans.state import SAVED_STATE
+from pingpaths.plans.state import COMPLETED_STATE
 from pingpaths.schemas import BUILT_PATHS, INGESTED_PINGS, PATH_COLUMNS, TABLES
 from pingpaths.sources import store
 from pingpaths.sources.tables import open_paths
@@ -168,7 +168,7 @@ def stream_path_update(spark: SparkSession, tables_dir: str, gap: int = GAP_SECO
     B.start_updater(table_stream(spark, tables_dir, "ping_messages"), initial, out, gap)
     B.flush_updater(spark, initial, out, gap)
     state = store.read_current(spark, f"{out}/state", B.UPDATER_STATE)
-    closed = store.read_store(spark, f"{out}/completed", SAVED_STATE)
+    closed = store.read_store(spark, f"{out}/completed", COMPLETED_STATE)
     cols = ["agency_id", "vehicle_id", "route_id", "run_id", "start_ts", "last_ts", "n_points"]
     return (state.select(*cols, F.lit("open").alias("status"))
             .unionByName(closed.select(*cols, F.lit("closed").alias("status")))

@@ -113,7 +113,7 @@ def test_updater_stream_equals_minute_replay(spark, data_dir, scratch):
     B.start_updater(stream(), initial, out)
     B.flush_updater(spark, initial, out)
     state = store.read_current(spark, f"{out}/state", B.UPDATER_STATE)
-    closed = store.read_store(spark, f"{out}/completed", S.SAVED_STATE)
+    closed = store.read_store(spark, f"{out}/completed", S.COMPLETED_STATE)
     cols = ["agency_id", "vehicle_id", "route_id", "run_id", "start_ts", "last_ts", "n_points"]
     got = sorted(tuple(r) for r in state.select(*cols, F.lit("open")).unionByName(
         closed.select(*cols, F.lit("closed").alias("open"))).collect())
