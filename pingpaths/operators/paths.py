@@ -21,14 +21,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingpaths.config import BUCKET_SECONDS, GAP_SECONDS, SERVICE_TZ
-from pingpaths.functions.columns import local_date, local_date_of_epoch
+from pingpaths.functions.columns import epoch_seconds, local_date, local_date_of_epoch
 from pingpaths.operators.pings import PATH_KEY, VEHICLE_KEY, prepared_pings
-from pingpaths.operators.segments import mark_segments
+from pingpaths.operators.segments import cell_starts, mark_keyed, mark_segments
 
 
-def keyed_points(pings: DataFrame, gap: int = GAP_SECONDS, prefer: str = "file_epoch",
-                 bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Deduplicated pings with `path_start` under the keyed rule."""
+def keyed_points(pings: DataFrame, gap: int = GAP_SECONDS, prefer: str = "file_epoch") -> DataFrame:
+    """Deduplicated pings with `path_start` under the keyed rule.
+
+    Path starts come from per-cell aggregates of the raw pings
+    (`segments.cell_starts`); the pings are partitioned and deduplicated by
+    the same cells and joined to them, with no row-level sort.
+    """
+    prepared = prepared_pings(pings, PATH_KEY, prefer, bucket_seconds=gap)
+    starts = cell_starts(pings.withColumn("ts", epoch_seconds("event_ts")), PATH_KEY, "ts", gap)
+    return mark_keyed(prepared, starts, PATH_KEY)
+
+
+def keyed_points_detailed(pings: DataFrame, gap: int = GAP_SECONDS, prefer: str = "file_epoch",
+                          bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Like `keyed_points`, plus `pos`, `prev_ts` and `is_start` for each ping."""
     prepared = prepared_pings(pings, PATH_KEY, prefer, bucket_seconds)
     return mark_segments(prepared, PATH_KEY, "ts", gap)
 
@@ -72,8 +84,73 @@ def collect_paths(points: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:
         F.col("path_start").alias("start_ts"), "latest_ts", "n_points", coords.alias("coordinates"))
 
 
+def second_cells(pings: DataFrame, width: int, keys=PATH_KEY) -> DataFrame:
+    """Distinct ping seconds per key reduced to cells of `width` seconds: first, last, count."""
+    seconds = pings.select(*keys, epoch_seconds("event_ts").alias("ts")).distinct()
+    return seconds.groupBy(*keys, F.floor(F.col("ts") / width).alias("_cell")).agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n"))
+
+
+def cells_to_extents(cells: DataFrame, gap, keys=PATH_KEY, tz: str = SERVICE_TZ) -> DataFrame:
+    """Keyed paths from cells at most `gap` seconds wide (see `keyed_extents`)."""
+    width = F.col(gap) if isinstance(gap, str) else F.lit(gap)
+    w = Window.partitionBy(*keys).orderBy("_cell")
+    prev_last = F.lag("_last").over(w)
+    breaks = (prev_last.isNull() | (F.col("_first") - prev_last > width)).cast("int")
+    cells = cells.withColumn("_path", F.sum(breaks).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    paths = cells.groupBy(*keys, "_path").agg(
+        F.min("_first").alias("start_ts"), F.max("_last").alias("latest_ts"), F.sum("_n").alias("n_points"))
+    return paths.select(
+        *keys, local_date_of_epoch("start_ts", tz).alias("local_date"),
+        local_date_of_epoch("latest_ts", tz).alias("end_date"), "start_ts", "latest_ts",
+        (F.col("latest_ts") - F.col("start_ts")).alias("duration_s"), "n_points")
+
+
+def keyed_extents(pings: DataFrame, gap: int = GAP_SECONDS, keys=PATH_KEY, tz: str = SERVICE_TZ) -> DataFrame:
+    """Start, end and point count of every keyed path, from per-cell aggregates alone.
+
+    Pings are reduced to distinct (key, second), then to cells of `gap`
+    seconds (first, last, count). Within a cell no gap can exceed `gap`, so
+    paths break only between cells; a running count of breaks over a key's
+    cells numbers its paths, and a path's figures are sums over its cells.
+    No ping row is sorted or joined back, and the window runs over cells.
+    """
+    return cells_to_extents(second_cells(pings, gap, keys), gap, keys, tz)
+
+
+def keyed_extents_for_gaps(pings: DataFrame, gaps, keys=PATH_KEY, tz: str = SERVICE_TZ) -> DataFrame:
+    """`keyed_extents` for several gaps at once, with a `gap_s` column.
+
+    Pings are reduced once to cells of the gaps' greatest common divisor; each
+    gap's cells are unions of those, so only cells, not pings, are repeated
+    per gap.
+    """
+    import math
+    gaps = [int(g) for g in gaps]
+    base = math.gcd(*gaps)
+    fine = second_cells(pings, base, keys)
+    swept = fine.withColumn("gap_s", F.explode(F.array(*[F.lit(g) for g in gaps])))
+    cells = swept.groupBy("gap_s", *keys, F.floor(F.col("_cell") * base / F.col("gap_s")).alias("_cell")).agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n"))
+    return cells_to_extents(cells, "gap_s", ["gap_s", *keys], tz)
+
+
+def path_extents(points: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:
+    """One row per path: start, end, duration, points and dates of its ends."""
+    return points.groupBy(*PATH_KEY, "path_start").agg(
+        F.max("ts").alias("latest_ts"), F.count(F.lit(1)).alias("n_points"),
+    ).select(
+        *PATH_KEY, local_date_of_epoch("path_start", tz).alias("local_date"),
+        local_date_of_epoch("latest_ts", tz).alias("end_date"),
+        F.col("path_start").alias("start_ts"), "latest_ts",
+        (F.col("latest_ts") - F.col("path_start")).alias("duration_s"), "n_points")
+
+
 def summarize_paths(points: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:
-    """One row per path with its extent and shape, without gathering its points."""
+    """One row per path with its extent and shape, without gathering its points.
+
+    Needs `prev_ts` and `is_start` (see `keyed_points_detailed`).
+    """
     return points.groupBy(*PATH_KEY, "path_start").agg(
         F.max("ts").alias("latest_ts"),
         F.count(F.lit(1)).alias("n_points"),

@@ -143,3 +143,35 @@ def mark_segments(df: DataFrame, keys: Sequence[str], ts: str, gap: int, *,
                     "_carry_n"]
     drop += [f"_lag_{c}" for c in order_cols]
     return out.drop(*drop)
+
+
+def cell_starts(rows: DataFrame, keys: Sequence[str], ts: str, gap: int) -> DataFrame:
+    """Path starts of the keyed rule per (key, cell), from any rows with `keys` and `ts`.
+
+    With cells `gap` seconds wide and whole-second times, two rows in one cell
+    are less than `gap` apart, so a segment can only start at a cell's first
+    row: exactly when the key's previous non-empty cell ended more than `gap`
+    seconds before. Only per-cell minima and maxima are needed, which combine
+    map-side, and the window runs over cells, bounded by a key's time span
+    rather than its volume. Repeated rows do not change the result.
+
+    Returns the encoded key columns, `_bucket` (the cell) and `path_start`,
+    to join with rows prepared by `partition_for_segments(..., gap)`.
+    """
+    enc = [F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("-")).alias(_key_col(i))
+           for i, k in enumerate(keys)]
+    sk = [_key_col(i) for i in range(len(keys))]
+    cells = (rows.select(*enc, F.floor(F.col(ts) / F.lit(gap)).alias(_BUCKET), F.col(ts).alias("_t"))
+             .groupBy(*sk, _BUCKET).agg(F.min("_t").alias("_first"), F.max("_t").alias("_last")))
+    w = Window.partitionBy(*sk).orderBy(_BUCKET)
+    prev_last = F.lag("_last").over(w)
+    starts = prev_last.isNull() | (F.col("_first") - prev_last > gap)
+    cells = cells.withColumn("_starts", starts)
+    start = F.max(F.when(F.col("_starts"), F.col("_first"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return cells.select(*sk, _BUCKET, start.alias("path_start"))
+
+
+def mark_keyed(prepared: DataFrame, starts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Joins rows prepared with cells of `gap` seconds to their cell's path start."""
+    parts = partition_columns(keys)
+    return prepared.join(starts, on=parts, how="inner").drop(*parts)

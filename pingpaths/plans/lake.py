@@ -134,26 +134,25 @@ def vehicle_layovers(spark: SparkSession, tables_dir: str, gap: int = GAP_SECOND
 
 def rebuilt_path_points(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS) -> DataFrame:
     """One row per point of every keyed path, with its place in the path."""
-    return P.path_points(_keyed(spark, tables_dir, gap))
+    return P.path_points(P.keyed_points_detailed(_pings(spark, tables_dir), gap))
 
 
 def path_stats(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS) -> DataFrame:
     """Duration, points, longest inner silence and bounding box of every keyed path."""
-    return P.summarize_paths(_keyed(spark, tables_dir, gap))
+    return P.summarize_paths(P.keyed_points_detailed(_pings(spark, tables_dir), gap))
 
 
 def midnight_spanning_paths(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS,
                             tz: str = SERVICE_TZ) -> DataFrame:
     """Keyed paths whose first and last points fall on different local dates."""
-    s = P.summarize_paths(_keyed(spark, tables_dir, gap), tz)
-    end_date = F.to_date(F.from_utc_timestamp(F.timestamp_seconds("latest_ts"), tz))
-    return (s.withColumn("end_date", end_date).filter(F.col("end_date") != F.col("local_date"))
+    s = P.keyed_extents(_pings(spark, tables_dir), gap, tz=tz)
+    return (s.filter(F.col("end_date") != F.col("local_date"))
             .select(*G.PATH_KEY, "local_date", "end_date", "start_ts", "latest_ts", "n_points"))
 
 
 def path_length_distribution(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS) -> DataFrame:
     """Keyed paths per agency counted by size bucket: 1, 2, 3-9, 10-29, 30-99, 100+ points."""
-    s = P.summarize_paths(_keyed(spark, tables_dir, gap))
+    s = P.keyed_extents(_pings(spark, tables_dir), gap)
     n = F.col("n_points")
     bucket = (F.when(n == 1, "1").when(n == 2, "2").when(n < 10, "3-9")
               .when(n < 30, "10-29").when(n < 100, "30-99").otherwise("100+"))
@@ -168,7 +167,7 @@ def path_duration_quantiles(spark: SparkSession, tables_dir: str, gap: int = GAP
     `percentile_approx` keeps a bounded sketch per group that merges map-side;
     with accuracy 10000 the rank error is at most 1/10000.
     """
-    s = P.summarize_paths(_keyed(spark, tables_dir, gap))
+    s = P.keyed_extents(_pings(spark, tables_dir), gap)
     q = F.percentile_approx(F.col("duration_s").cast("double"), [0.5, 0.9], accuracy)
     return (s.groupBy("agency_id", "route_id", "local_date")
             .agg(F.count(F.lit(1)).alias("paths"), q.alias("_q"))
@@ -177,25 +176,16 @@ def path_duration_quantiles(spark: SparkSession, tables_dir: str, gap: int = GAP
 
 
 def gap_threshold_sweep(spark: SparkSession, tables_dir: str, gaps=(300, 600, 900, 1800)) -> DataFrame:
-    """Path counts per agency under several inactivity gaps, built in one job.
+    """Path counts per agency under several inactivity gaps, all in one pass.
 
-    The pings are deduplicated once and every gap's paths are built side by
-    side, the gap being part of the key.
+    The pings are reduced once to small time cells; each gap's paths come
+    from those cells (`keyed_extents_for_gaps`), the gap being a key column.
     """
-    from pingpaths.operators.segments import mark_segments, partition_for_segments
-    pings = G.dedup_pings(_pings(spark, tables_dir)).withColumn("ts", epoch_seconds("event_ts"))
-    swept = pings.withColumn("gap_s", F.explode(F.array(*[F.lit(int(g)) for g in gaps])))
-    keys = ["gap_s", *G.PATH_KEY]
-    parted = partition_for_segments(swept, keys, "ts")
-    out = None
-    for g in gaps:
-        part = mark_segments(parted.filter(F.col("gap_s") == g), keys, "ts", int(g))
-        out = part if out is None else out.unionByName(part)
-    per_path = out.groupBy("gap_s", *G.PATH_KEY, "path_start").agg(F.count(F.lit(1)).alias("n"))
-    return (per_path.groupBy("agency_id", "gap_s")
+    paths = P.keyed_extents_for_gaps(_pings(spark, tables_dir), gaps)
+    return (paths.groupBy("agency_id", "gap_s")
             .agg(F.count(F.lit(1)).alias("paths"),
-                 F.sum(F.when(F.col("n") == 1, 1).otherwise(0)).cast("long").alias("single_point_paths"),
-                 (F.sum("n") / F.count(F.lit(1))).alias("mean_points"))
+                 F.sum(F.when(F.col("n_points") == 1, 1).otherwise(0)).cast("long").alias("single_point_paths"),
+                 (F.sum("n_points") / F.count(F.lit(1))).alias("mean_points"))
             .select("agency_id", F.col("gap_s").cast("int").alias("gap_s"), "paths",
                     "single_point_paths", "mean_points"))
 
@@ -209,8 +199,7 @@ def overlapping_paths(spark: SparkSession, tables_dir: str, gap: int = GAP_SECON
     (agency, vehicle, bucket), and a pair is kept only in the bucket where its
     overlap begins, so it appears once.
     """
-    s = P.summarize_paths(_keyed(spark, tables_dir, gap)).select(
-        *G.PATH_KEY, "start_ts", "latest_ts")
+    s = P.keyed_extents(_pings(spark, tables_dir), gap).select(*G.PATH_KEY, "start_ts", "latest_ts")
     spans = s.withColumn("_b", F.explode(F.sequence(
         F.floor(F.col("start_ts") / bucket_seconds), F.floor(F.col("latest_ts") / bucket_seconds))))
     a = spans.alias("a")

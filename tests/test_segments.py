@@ -7,7 +7,10 @@ from pingpaths.operators import pings as G
 
 
 def _keyed(spark, rows, bucket_seconds=3600, gap=600):
-    pts = P.keyed_points(G.lake_pings(landed(spark, rows)), gap, bucket_seconds=bucket_seconds)
+    pings = G.lake_pings(landed(spark, rows))
+    fast = P.collect_paths(P.keyed_points(pings, gap)).select("agency_id", "vehicle_id", "route_id", "run_id",
+                                                               "coordinates").collect()
+    pts = P.keyed_points_detailed(pings, gap, bucket_seconds=bucket_seconds)
     # Every point's place equals its rank in its path.
     ranked = pts.select("agency_id", "vehicle_id", "route_id", "run_id", "path_start", "ts", "pos").collect()
     by_path = {}
@@ -17,8 +20,11 @@ def _keyed(spark, rows, bucket_seconds=3600, gap=600):
         assert [p for _, p in sorted(points)] == list(range(len(points)))
     got = (P.collect_paths(pts).select("agency_id", "vehicle_id", "route_id", "run_id", "coordinates")
            .collect())
-    return sorted((((r.agency_id, r.vehicle_id, r.route_id, r.run_id), [c.ts for c in r.coordinates]) for r in got),
-                  key=sort_key)
+    shape = lambda rs: sorted((((r.agency_id, r.vehicle_id, r.route_id, r.run_id), [c.ts for c in r.coordinates])
+                               for r in rs), key=sort_key)
+    # The cell-based and the bucketed segmentations agree.
+    assert shape(fast) == shape(got)
+    return shape(got)
 
 
 def test_gap_boundary_keyed(spark):
@@ -62,7 +68,7 @@ def test_path_spanning_many_buckets_and_midnight(spark):
     rows = [("a", "1", "r", "x", BASE + 300 * i, -117.0, 33.0) for i in range(360)]
     got = _keyed(spark, rows, bucket_seconds=900)
     assert len(got) == 1 and len(got[0][1]) == 360
-    paths = P.collect_paths(P.keyed_points(G.lake_pings(landed(spark, rows)), bucket_seconds=900))
+    paths = P.collect_paths(P.keyed_points(G.lake_pings(landed(spark, rows))))
     assert str(paths.first().local_date) == "2026-03-07"
 
 
@@ -104,7 +110,7 @@ def test_layovers_follow_vehicle_paths(spark):
 
 def test_path_stats_max_gap_across_buckets(spark):
     rows = [("a", "1", "r", "x", BASE + t, -117.0, 33.0) for t in (0, 100, 650, 1100)]
-    pts = P.keyed_points(G.lake_pings(landed(spark, rows)), bucket_seconds=300)
+    pts = P.keyed_points_detailed(G.lake_pings(landed(spark, rows)), bucket_seconds=300)
     s = P.summarize_paths(pts).collect()
     assert [(r.n_points, r.max_gap_s, r.duration_s) for r in s] == [(4, 550, 1100)]
     assert P.summarize_paths(pts).filter(F.col("max_gap_s") > 600).count() == 0
@@ -131,3 +137,28 @@ def test_live_paths_at_an_instant_inside_the_lake(spark, data_dir):
     got = sorted((x.agency_id, x.vehicle_id, x.route_id, x.run_id, x.start_ts, x.latest_ts, x.n_points)
                  for x in lake.live_paths_at(spark, folder, as_of=as_of).collect())
     assert got and got == expect
+
+
+@settings(max_examples=12, deadline=None)
+@given(a=times, runs=st.lists(st.sampled_from(["x", None]), min_size=60, max_size=60),
+       gap=st.sampled_from([1, 100, 600, 1800]))
+def test_cell_extents_match_plain_python(spark, a, runs, gap):
+    rows = [("a", "1", "r", runs[i], BASE + t, -117.0, 33.0) for i, t in enumerate(a)]
+    rows += rows[:5]  # repeated rows change nothing
+    expect = sorted((k[3] or "", t[0], t[-1], len(t))
+                    for k, t in keyed_paths((((r[0], r[1], r[2], r[3]), r[4]) for r in rows), gap))
+    got = P.keyed_extents(G.lake_pings(landed(spark, rows)), gap).collect()
+    assert sorted((r.run_id or "", r.start_ts, r.latest_ts, r.n_points) for r in got) == expect
+
+
+@settings(max_examples=8, deadline=None)
+@given(a=times, b=times)
+def test_gap_sweep_cells_match_single_gaps(spark, a, b):
+    rows = [("a", "1", "r", "x", BASE + t, -117.0, 33.0) for t in a] + [("a", "2", "r", None, BASE + t, -117.0, 33.0)
+                                                                         for t in b]
+    pings = G.lake_pings(landed(spark, rows))
+    cols = ["vehicle_id", "run_id", "start_ts", "latest_ts", "n_points"]
+    swept = P.keyed_extents_for_gaps(pings, [300, 600, 900, 1800]).collect()
+    for g in (300, 600, 900, 1800):
+        one = sorted(tuple(r[c] for c in cols) for r in P.keyed_extents(pings, g).collect())
+        assert sorted(tuple(r[c] for c in cols) for r in swept if r.gap_s == g) == one
