@@ -162,3 +162,21 @@ def test_gap_sweep_cells_match_single_gaps(spark, a, b):
     for g in (300, 600, 900, 1800):
         one = sorted(tuple(r[c] for c in cols) for r in P.keyed_extents(pings, g).collect())
         assert sorted(tuple(r[c] for c in cols) for r in swept if r.gap_s == g) == one
+
+
+def test_local_dates_and_daylight_time(spark):
+    import datetime as dt
+    from pingpaths.functions.columns import local_date, local_hour
+    utc = dt.timezone.utc
+    rows = [(dt.datetime(2020, 8, 18, 6, 59, 30, tzinfo=utc),), (dt.datetime(2020, 8, 18, 7, 0, 30, tzinfo=utc),),
+            (dt.datetime(2026, 3, 8, 9, 59, 59, tzinfo=utc),), (dt.datetime(2026, 3, 8, 10, 0, 0, tzinfo=utc),),
+            (dt.datetime(2020, 11, 1, 8, 59, 59, tzinfo=utc),), (dt.datetime(2020, 11, 1, 9, 0, 0, tzinfo=utc),)]
+    got = spark.createDataFrame(rows, "t timestamp").select(
+        local_date("t").cast("string").alias("d"), local_hour("t").alias("h")).collect()
+    assert [(r.d, r.h) for r in got] == [("2020-08-17", 23), ("2020-08-18", 0), ("2026-03-08", 1),
+                                         ("2026-03-08", 3), ("2020-11-01", 1), ("2020-11-01", 1)]
+    # A path across local midnight keeps the date of its first point.
+    start = int(rows[0][0].timestamp())
+    pings = [("a", "1", "r", "x", start, -117.0, 33.0), ("a", "1", "r", "x", start + 60, -117.0, 33.0)]
+    path = P.collect_paths(P.keyed_points(G.lake_pings(landed(spark, pings)))).first()
+    assert str(path.local_date) == "2020-08-17" and path.n_points == 2

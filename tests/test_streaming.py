@@ -143,3 +143,28 @@ def test_session_paths_and_dedup_streams_run(spark, data_dir):
     assert J.stream_ping_dedup(spark, tables).count() == G.dedup_pings(G.lake_pings(landed_pings(spark, tables))).count()
     report = J.stream_late_ping_report(spark, tables)
     assert report.agg(F.sum("late")).first()[0] == 0
+
+
+def test_watermarked_session_stream_scenario(spark, scratch):
+    """Four micro-batches: a0 a0 a60 b0 | a660 a1261 | c1300 | a30 a1298 (seconds after a base)."""
+    from helpers import BASE, landed
+    batches = [[("a", 0), ("a", 0), ("a", 60), ("b", 0)], [("a", 660), ("a", 1261)], [("c", 1300)],
+               [("a", 30), ("a", 1298)]]
+    parts = []
+    for i, batch in enumerate(batches):
+        rows = [("bus", v, "r", None, BASE + t, -118.25, 34.05, BASE + 10 * i) for v, t in batch]
+        landed(spark, rows).coalesce(1).write.parquet(f"{scratch}/parts/{i}")
+        parts.append(f"{scratch}/parts/{i}")
+    source = f"{scratch}/source"
+    _stage(parts, source, len(parts))
+    stream = lambda: spark.readStream.schema(LANDED_PINGS).option("maxFilesPerTrigger", 1).parquet(source)
+    paths = B.session_paths(G.lake_pings(stream()), "5 seconds")
+    q = (paths.writeStream.format("parquet").option("path", f"{scratch}/paths")
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.vehicle_id, [c.ts - BASE for c in r.coordinates])
+                 for r in spark.read.parquet(f"{scratch}/paths").collect())
+    assert got == [("a", [0, 60, 660]), ("b", [0])]
+    B.start_late_report(G.lake_pings(stream()), f"{scratch}/report", f"{scratch}/mark", f"{scratch}/ck2")
+    late = {r.batch_id: r.late for r in spark.read.schema(B.LATE_REPORT).parquet(f"{scratch}/report").collect()}
+    assert late == {0: 0, 1: 0, 2: 0, 3: 1}
