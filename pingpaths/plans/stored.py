@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pingpaths.config import GAP_SECONDS, MIN_POINTS, NO_RUN, job_dir
@@ -132,13 +132,46 @@ def geojson_collections(spark: SparkSession, tables_dir: str, min_points: int =
         "agency_id", "local_date", "route_id", *_collection_row())
 
 
+def export_lines(spark: SparkSession, tables_dir: str, min_points: int = MIN_POINTS) -> DataFrame:
+    """The export files as lines: a header, one feature per line in order, a footer.
+
+    Each path feeds two files (its route's and its day's ALL export). Lines
+    are numbered per file by a window, so no file is ever held as one string.
+    """
+    paths = S.distinct_paths(stored_paths(spark, tables_dir))
+    r = paths.withColumn("clean", J.clean_coordinates("coordinates"))
+    names = r.select(F.explode(F.array(
+        F.concat_ws("_", "agency_id", "local_date", F.lit("ALL"), "route_id"),
+        F.concat_ws("_", "agency_id", "local_date", F.lit("ALL"), F.lit("ALL")))).alias("export_name")).distinct()
+    rendered = r.filter(F.size("clean") >= min_points).withColumn(
+        "feature", J.feature("clean", "vehicle_id", "agency_id", "local_date", "route_id",
+                             F.coalesce(F.col("run_id"), F.lit(NO_RUN))))
+    feats = rendered.select(
+        F.explode(F.array(F.concat_ws("_", "agency_id", "local_date", F.lit("ALL"), "route_id"),
+                          F.concat_ws("_", "agency_id", "local_date", F.lit("ALL"), F.lit("ALL")))).alias("export_name"),
+        "vehicle_id", F.col("clean")[0]["ts"].alias("_ts"), "route_id", F.coalesce("run_id", F.lit("")).alias("_run"),
+        "feature")
+    seq = F.row_number().over(Window.partitionBy("export_name").orderBy("vehicle_id", "_ts", "route_id", "_run"))
+    body = feats.select("export_name", seq.cast("long").alias("seq"), "feature").select(
+        "export_name", "seq", F.when(F.col("seq") == 1, F.col("feature"))
+        .otherwise(F.concat(F.lit(","), F.col("feature"))).alias("line"))
+    head = names.select("export_name", F.lit(0).cast("long").alias("seq"),
+                        F.lit('{"type": "FeatureCollection", "features": [').alias("line"))
+    tail = names.select("export_name", F.lit(2 ** 62).cast("long").alias("seq"), F.lit("]}").alias("line"))
+    return head.unionByName(body).unionByName(tail)
+
+
 def geojson_export(spark: SparkSession, tables_dir: str, min_points: int = MIN_POINTS,
                    output_dir: str | None = None) -> DataFrame:
-    """Writes one GeoJSON file per export name, replacing an earlier export of that name."""
+    """Writes one GeoJSON file per export name, replacing an earlier export of that name.
+
+    Files are written from ordered lines (`export_lines`), so even the largest
+    day is streamed to its file rather than built as one value. Returns the
+    collections, one row per export name.
+    """
     out = output_dir or job_dir(spark, "geojson_export", tables_dir)
-    collections = geojson_collections(spark, tables_dir, min_points)
-    store.write_text_exports(collections, out, "export_name", "geojson")
-    return collections
+    store.write_text_lines(export_lines(spark, tables_dir, min_points), out, "export_name", "seq", "line")
+    return geojson_collections(spark, tables_dir, min_points)
 
 
 def vehicle_day_geojson(spark: SparkSession, tables_dir: str, min_points: int = MIN_POINTS) -> DataFrame:

@@ -152,8 +152,11 @@ def append_new(df: DataFrame, path: str, identity: Sequence[str], schema: T.Stru
     writer.parquet(path)
 
 
-def write_text_exports(df: DataFrame, path: str, name_col: str, text_col: str) -> None:
-    """Writes one text file per export name, replacing an earlier export of that name."""
-    (df.select(name_col, text_col).repartition(name_col)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_text_lines(df: DataFrame, path: str, name_col: str, order_col: str, line_col: str) -> None:
+    """Writes one text file per name from numbered lines, replacing an earlier file of that name.
+
+    All lines of a name go to one task and are written in `order_col` order.
+    """
+    (df.repartition(name_col).sortWithinPartitions(name_col, order_col).select(name_col, line_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
      .partitionBy(name_col).text(path))

@@ -136,3 +136,17 @@ def test_quantile_estimates(spark, data_dir, scale):
         values = durations[(r.agency_id, r.route_id, r.local_date)]
         assert r.paths == len(values)
         assert _within_ranks(values, 0.5, r.p50_s) and _within_ranks(values, 0.9, r.p90_s)
+
+
+def test_export_files_hold_the_collections(spark, data_dir, scratch):
+    import glob
+    folder = f"{data_dir}/odd"
+    collections = {r.export_name: json.loads(r.geojson)
+                   for r in stored.geojson_export(spark, folder, output_dir=f"{scratch}/exports").collect()}
+    stored.geojson_export(spark, folder, output_dir=f"{scratch}/exports")
+    files = {}
+    for d in glob.glob(f"{scratch}/exports/export_name=*"):
+        parts = [p for p in glob.glob(f"{d}/part-*") if not p.endswith(".crc")]
+        assert len(parts) == 1
+        files[d.split("export_name=", 1)[1]] = json.loads(open(parts[0]).read())
+    assert files == collections
