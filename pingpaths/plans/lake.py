@@ -33,6 +33,24 @@ def _keyed_paths(spark, tables_dir, gap=GAP_SECONDS) -> DataFrame:
     return P.collect_paths(_keyed(spark, tables_dir, gap))
 
 
+def day_start_epoch(day: str, tz: str = SERVICE_TZ) -> int:
+    """Epoch seconds of local midnight starting `day` (YYYY-MM-DD) in `tz`."""
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+    return int(dt.datetime.fromisoformat(day).replace(tzinfo=ZoneInfo(tz)).timestamp())
+
+
+def _pings_for_day(spark, tables_dir, day: str, gap: int, tz: str = SERVICE_TZ) -> DataFrame:
+    """The pings that can shape paths dated `day`.
+
+    Such a path starts at or after local midnight, and whether a ping starts a
+    path depends only on the `gap` seconds before it, so earlier pings cannot
+    change it. The bound is a plain time filter that reaches the scan.
+    """
+    earliest = day_start_epoch(day, tz) - gap
+    return _pings(spark, tables_dir).filter(F.col("event_ts") >= F.timestamp_seconds(F.lit(earliest)))
+
+
 # ---------------------------------------------------------------- cleaning
 
 def drop_zero_pings(spark: SparkSession, tables_dir: str, mode: str = "any") -> DataFrame:
@@ -94,7 +112,8 @@ def service_date_backfill(spark: SparkSession, tables_dir: str, service_date: st
     date's partitions of the path store are overwritten.
     """
     out = output_dir or path_store(spark, tables_dir)
-    day = build_paths(spark, tables_dir, gap).filter(F.col("local_date") == F.lit(service_date).cast("date"))
+    day = (P.collect_paths(P.keyed_points(_pings_for_day(spark, tables_dir, service_date, gap), gap))
+           .filter(F.col("local_date") == F.lit(service_date).cast("date")).select(*PATH_COLUMNS))
     store.overwrite_partitions(day, out, ["agency_id", "local_date"], spread_cols=["vehicle_id", "start_ts"])
     return (store.read_store(spark, out, BUILT_PATHS)
             .filter(F.col("local_date") == F.lit(service_date).cast("date"))
@@ -275,11 +294,11 @@ def day_paths_on_catalog_routes(spark: SparkSession, tables_dir: str, agency_id:
     """Where an agency's vehicles went on one service day.
 
     Completed keyed paths dated that day, on routes of the agency's current
-    catalog, with at least `min_points` points. The agency filter reaches the
-    Parquet scan; a path's date is only known after building, so the date
-    filter applies to built paths (pings of the previous day can start them).
+    catalog, with at least `min_points` points. The agency filter and a lower
+    time bound (local midnight minus the gap) reach the Parquet scan; the date
+    itself is only known once paths are built.
     """
-    pings = _pings(spark, tables_dir).filter(F.col("agency_id") == agency_id)
+    pings = _pings_for_day(spark, tables_dir, service_date, gap).filter(F.col("agency_id") == agency_id)
     paths = P.collect_paths(P.keyed_points(pings, gap))
     listed = cat.current_catalog(route_responses(spark, tables_dir)).filter(
         F.col("agency_id") == agency_id).select("agency_id", "route_id")

@@ -45,7 +45,8 @@ def test_selection_filters_reach_the_scan(spark, data_dir):
     assert pushed and all(f in pushed[0] for f in (
         "EqualTo(agency_id,cvt-bus)", "EqualTo(local_date,2026-03-06)", "EqualTo(route_id,020)"))
     text = formatted(lake.day_paths_on_catalog_routes(spark, f"{data_dir}/sf0.001"))
-    assert any("EqualTo(agency_id,cvt-bus)" in line for line in text.splitlines() if line.startswith("PushedFilters"))
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert any("EqualTo(agency_id,cvt-bus)" in line and "GreaterThanOrEqual(event_ts," in line for line in pushed)
 
 
 def test_only_needed_columns_are_read(spark, data_dir):
