@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingpaths.config import BUCKET_SECONDS, GAP_SECONDS, MIN_POINTS, NO_RUN, SERVICE_TZ
+from pingpaths.config import GAP_SECONDS, MIN_POINTS, NO_RUN, SERVICE_TZ
 from pingpaths.functions import geojson as J
 from pingpaths.functions.columns import local_date_of_epoch
 from pingpaths.operators.pings import PATH_KEY
-from pingpaths.operators.segments import mark_segments, partition_columns, partition_for_segments
+from pingpaths.operators.segments import cell_starts, mark_keyed, partition_columns, partition_for_segments
 
 
 def distinct_paths(stored: DataFrame) -> DataFrame:
@@ -52,14 +52,13 @@ def stored_points(paths: DataFrame, drop_zero: bool = True) -> DataFrame:
     return pts
 
 
-def pooled_points(points: DataFrame, winner: list[str], extra: list[str] = (),
-                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def pooled_points(points: DataFrame, winner: list[str], extra: list[str] = (), gap: int = GAP_SECONDS) -> DataFrame:
     """One point per path key and second, the smallest `winner` struct winning.
 
     `points` needs PATH_KEY, ts, longitude, latitude and the `winner` columns.
-    The result is partitioned for `mark_segments`.
+    The result is partitioned by key and `gap`-second cell for `rebuild`.
     """
-    parted = partition_for_segments(points, PATH_KEY, "ts", bucket_seconds)
+    parted = partition_for_segments(points, PATH_KEY, "ts", gap)
     extra_cols = partition_columns(PATH_KEY)
     fields = list(winner) + [c for c in ("longitude", "latitude") if c not in winner] + list(extra)
     return (parted.groupBy(*PATH_KEY, *extra_cols, "ts")
@@ -68,8 +67,8 @@ def pooled_points(points: DataFrame, winner: list[str], extra: list[str] = (),
 
 
 def rebuild(points: DataFrame, gap: int = GAP_SECONDS, extra_aggs=(), tz: str = SERVICE_TZ) -> DataFrame:
-    """Keyed paths over pooled points (see `pooled_points`)."""
-    marked = mark_segments(points, PATH_KEY, "ts", gap)
+    """Keyed paths over pooled points (see `pooled_points`, built with the same `gap`)."""
+    marked = mark_keyed(points, cell_starts(points, PATH_KEY, "ts", gap), PATH_KEY)
     paths = marked.groupBy(*PATH_KEY, "path_start").agg(
         F.count(F.lit(1)).alias("n_points"), F.max("ts").alias("latest_ts"),
         F.sort_array(F.collect_list(F.struct("ts", "longitude", "latitude"))).alias("_pts"), *extra_aggs)

@@ -238,7 +238,7 @@ def stored_path_compaction(spark: SparkSession, tables_dir: str, gap: int = GAP_
     Running it on its own output changes nothing.
     """
     points = S.stored_points(S.distinct_paths(stored_paths(spark, tables_dir)))
-    paths = S.rebuild(S.pooled_points(points, ["longitude", "latitude"]), gap).select(*PATH_COLUMNS)
+    paths = S.rebuild(S.pooled_points(points, ["longitude", "latitude"], gap=gap), gap).select(*PATH_COLUMNS)
     out = output_dir or job_dir(spark, "stored_path_compaction", tables_dir)
     store.replace_table(paths, out, ["agency_id", "local_date"])
     return store.read_current(spark, out, BUILT_PATHS).select(*PATH_COLUMNS)
@@ -264,7 +264,7 @@ def merge_late_pings(spark: SparkSession, tables_dir: str, until: str = "2026-03
     both = keys_stored.join(keys_late, [keys_stored[c].eqNullSafe(keys_late[c]) for c in PATH_KEY], "left_semi")
     pool = stored.unionByName(late)
     pool = pool.join(both, [pool[c].eqNullSafe(both[c]) for c in PATH_KEY], "left_semi")
-    points = S.pooled_points(pool, ["_src", "file_epoch", "longitude", "latitude"])
+    points = S.pooled_points(pool, ["_src", "file_epoch", "longitude", "latitude"], gap=gap)
     paths = S.rebuild(points, gap, extra_aggs=[F.sum("_src").cast("long").alias("n_added")])
     return paths.select(*PATH_COLUMNS, "n_added")
 

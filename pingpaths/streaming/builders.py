@@ -135,7 +135,7 @@ _HIGH_WATER = T.StructType([T.StructField("file_epoch", T.LongType())])
 
 def _backfill_paths(points: DataFrame, gap: int) -> DataFrame:
     """Keyed paths of held and new points; one point per key and second."""
-    pooled = S.pooled_points(points, ["file_epoch", "longitude", "latitude"])
+    pooled = S.pooled_points(points, ["file_epoch", "longitude", "latitude"], gap=gap)
     return S.rebuild(pooled, gap, extra_aggs=[
         F.collect_list(F.struct("ts", "file_epoch", "longitude", "latitude")).alias("_held")])
 

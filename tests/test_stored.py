@@ -17,10 +17,10 @@ def _late(spark, times, file_epoch=10):
                                  "longitude double, latitude double, _src int, file_epoch long")
 
 
-def _repair(spark, stored, late):
+def _repair(spark, stored, late, gap=600):
     pts = S.stored_points(stored).withColumns({"_src": F.lit(0), "file_epoch": F.lit(None).cast("long")})
     pool = pts.unionByName(late)
-    built = S.rebuild(S.pooled_points(pool, ["_src", "file_epoch", "longitude", "latitude"]),
+    built = S.rebuild(S.pooled_points(pool, ["_src", "file_epoch", "longitude", "latitude"], gap=gap), gap,
                       extra_aggs=[F.sum("_src").cast("long").alias("n_added")])
     return sorted(([c.ts for c in r.coordinates], r.n_added) for r in built.collect())
 
@@ -35,6 +35,11 @@ def test_bridging_ping_joins_two_paths(spark):
     assert got == [([0, 500, 1000], 1)]
 
 
+def test_other_gap(spark):
+    got = _repair(spark, _stored(spark, [[0], [1000]]), _late(spark, [500]), gap=450)
+    assert got == [([0], 0), ([500], 1), ([1000], 0)]
+
+
 def test_stored_point_wins_its_second(spark):
     got = _repair(spark, _stored(spark, [[100, 200]]), _late(spark, [200]))
     assert got == [([100, 200], 0)]
