@@ -1,9 +1,9 @@
-"""Reference SQL for DuckDB, stating independently what some jobs return.
+"""DuckDB statements of what some jobs return, written independently of the Spark plans.
 
 Each statement reads the input tables as views named after them and is
 compared with the Spark job of the same name in the tests. The statements
 spell out the rules directly (a lag and a running sum in place of the
-bucketed path segmentation), so they check the Spark plans rather than
+cell-based path segmentation), so they check the Spark plans rather than
 repeat them.
 """
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pingpaths.config import GAP_SECONDS, STREAM_LATENESS, job_dir
-from pingpaths.functions.columns import epoch_seconds, valid_fix
+from pingpaths.functions.columns import valid_fix
 from pingpaths.operators import pings as G
 from pingpaths.operators import state as U
 from pingpaths.plans import feed as FEED

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns what DuckDB computes from the same tables."""
+"""Each job with a DuckDB statement returns what DuckDB computes from the same tables."""
 
 import datetime as dt
 import math
@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from pingpaths.plans import feed, lake, reference_sql, state, stored
+from pingpaths.plans import feed, lake, duckdb_sql, state, stored
 
 TABLES = ["feed_responses", "route_responses", "landed_pings", "stored_paths", "open_paths", "ping_messages"]
 MODULES = [lake, stored, state, feed]
@@ -61,10 +61,10 @@ def duck():
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
-def test_job_matches_reference_sql(spark, data_dir, duck, scale, name):
+@pytest.mark.parametrize("name", sorted(duckdb_sql.BY_QUERY))
+def test_job_matches_duckdb_sql(spark, data_dir, duck, scale, name):
     folder = f"{data_dir}/{scale}"
-    ref = duck(folder).sql(reference_sql.BY_QUERY[name]).df()
+    ref = duck(folder).sql(duckdb_sql.BY_QUERY[name]).df()
     columns = list(ref.columns)
     got = job(name)(spark, folder)
     assert got.columns == columns
