@@ -33,9 +33,14 @@ def epoch_seconds(ts) -> Column:
     return F.unix_seconds(col(ts))
 
 
+def _local_epoch(ts, tz: str) -> Column:
+    """Epoch seconds shifted by the zone's offset at that instant (local wall-clock seconds)."""
+    return F.unix_seconds(F.from_utc_timestamp(col(ts), tz))
+
+
 def local_date(ts, tz: str = SERVICE_TZ) -> Column:
-    """Calendar date of an instant in a time zone (the session runs in UTC)."""
-    return F.to_date(F.from_utc_timestamp(col(ts), tz))
+    """Calendar date of an instant in a time zone, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(_local_epoch(ts, tz) / 86400).cast("int"))
 
 
 def local_date_of_epoch(seconds, tz: str = SERVICE_TZ) -> Column:
@@ -43,11 +48,18 @@ def local_date_of_epoch(seconds, tz: str = SERVICE_TZ) -> Column:
 
 
 def local_hour(ts, tz: str = SERVICE_TZ) -> Column:
-    return F.hour(F.from_utc_timestamp(col(ts), tz))
+    """Hour of day (0-23) of an instant in a time zone, whatever the session's zone."""
+    return F.floor(F.pmod(_local_epoch(ts, tz), F.lit(86400)) / 3600).cast("int")
 
 
 def hour_start(ts) -> Column:
-    return F.date_trunc("hour", col(ts))
+    """The instant rounded down to the whole UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col(ts)) / 3600) * 3600)
+
+
+def minute_start(ts) -> Column:
+    """The instant rounded down to the whole minute."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col(ts)) / 60) * 60)
 
 
 # An RFC 1123 date header as the feed sends it, e.g. "Mon, 09 Mar 2026 10:00:12 GMT".
@@ -68,7 +80,7 @@ def poll_time(header, received) -> Column:
 
 def poll_date(poll) -> Column:
     """UTC calendar date of the poll, the date the ping lake files a poll under."""
-    return F.to_date(F.date_format(col(poll), "yyyy-MM-dd"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(poll)) / 86400).cast("int"))
 
 
 def event_time(poll, age_seconds) -> Column:

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingpaths.config import NO_RUN, SERVICE_TZ
-from pingpaths.functions.columns import epoch_seconds, event_time, is_json_object, local_date, poll_time, rfc1123_time
+from pingpaths.functions.columns import (epoch_seconds, event_time, hour_start, is_json_object, local_date, poll_time,
+                                         rfc1123_time)
 
 BODY = "items array<string>"
 ITEM = ("id string, route_id string, run_id string, longitude double, latitude double, "
@@ -118,7 +119,7 @@ def response_health(responses: DataFrame) -> DataFrame:
     rows = rows.withColumn("_retry", F.col("received_ts") > F.min("received_ts").over(w))
     empty = F.col("_obj") & (F.col("_n") == 0)
     good = F.col("_obj") & (F.col("_n") > 0)
-    return (rows.groupBy("agency_id", F.date_trunc("hour", "received_ts").alias("hour"))
+    return (rows.groupBy("agency_id", hour_start("received_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("responses"),
                  F.count(F.when(good, 1)).alias("ok"),
                  F.count(F.when(empty, 1)).alias("empty"),

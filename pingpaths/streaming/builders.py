@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pingpaths.config import GAP_SECONDS, POLL_SECONDS, SERVICE_TZ
-from pingpaths.functions.columns import epoch_seconds, local_date, run_key
+from pingpaths.functions.columns import epoch_seconds, local_date, minute_start, run_key
 from pingpaths.operators import pings as G
 from pingpaths.operators import state as U
 from pingpaths.operators import stored as S
@@ -112,7 +112,7 @@ def minute_counts(valid_landed: DataFrame) -> DataFrame:
     """
     report = F.to_json(F.struct("id", "route_id", run_key("run_id").alias("run"), "event_ts"))
     keyed = valid_landed.select(
-        "agency_id", F.date_trunc("minute", "event_ts").alias("minute_start"),
+        "agency_id", minute_start("event_ts").alias("minute_start"),
         F.explode(F.array(F.struct(F.lit("v").alias("kind"), F.col("id").alias("key")),
                           F.struct(F.lit("r").alias("kind"), report.alias("key")))).alias("k"))
     distinct = keyed.select("agency_id", "minute_start", "k.kind", "k.key").dropDuplicates(

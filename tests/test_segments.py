@@ -180,3 +180,22 @@ def test_local_dates_and_daylight_time(spark):
     pings = [("a", "1", "r", "x", start, -117.0, 33.0), ("a", "1", "r", "x", start + 60, -117.0, 33.0)]
     path = P.collect_paths(P.keyed_points(G.lake_pings(landed(spark, pings)))).first()
     assert str(path.local_date) == "2020-08-17" and path.n_points == 2
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    import datetime as dt
+    from pingpaths.functions.columns import hour_start, local_date, local_hour, minute_start
+    utc = dt.timezone.utc
+    rows = [(dt.datetime(2026, 3, 8, 9, 59, 59, tzinfo=utc),), (dt.datetime(2026, 3, 8, 10, 0, 0, tzinfo=utc),),
+            (dt.datetime(2026, 3, 7, 7, 59, 0, tzinfo=utc),)]
+    df = spark.createDataFrame(rows, "t timestamp")
+    cols = [local_date("t").cast("string"), local_hour("t"), F.unix_seconds(hour_start("t")),
+            F.unix_seconds(minute_start("t"))]
+    before = [tuple(r) for r in df.select(*cols).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = [tuple(r) for r in df.select(*cols).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert [b[:2] for b in before] == [("2026-03-08", 1), ("2026-03-08", 3), ("2026-03-06", 23)]
