@@ -541,6 +541,26 @@ PING_MESSAGE_DECODE_SQL = """
     FROM ok
 """
 
+
+# Raw feed health per agency and receipt hour.
+FEED_RESPONSE_HEALTH_SQL = r"""
+    WITH r AS (SELECT *, json_valid(body) AND json_type(body) = 'OBJECT' AS obj FROM feed_responses),
+    x AS (
+      SELECT agency_id, received_ts, obj,
+             CASE WHEN obj THEN coalesce(json_array_length(body, '$.items'), 0) END AS n,
+             received_ts > min(received_ts) OVER (PARTITION BY agency_id, division, date_header, body) AS retry,
+             date_header IS NULL
+               OR NOT regexp_matches(date_header, '^[A-Z][a-z]{2}, \d{2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2} GMT$')
+               OR try_strptime(date_header, '%a, %d %b %Y %H:%M:%S GMT') IS NULL AS bad_header
+      FROM r)
+    SELECT agency_id, date_trunc('hour', received_ts) AS hour, count(*) AS responses,
+           count(*) FILTER (WHERE obj AND n > 0) AS ok, count(*) FILTER (WHERE obj AND n = 0) AS empty,
+           count(*) FILTER (WHERE NOT obj) AS bad_body,
+           CAST(coalesce(sum(n) FILTER (WHERE obj AND n > 0), 0) AS BIGINT) AS items,
+           count(*) FILTER (WHERE bad_header) AS bad_header, count(*) FILTER (WHERE retry) AS retries
+    FROM x GROUP BY ALL
+"""
+
 BY_QUERY = {
     "batch_paths_rebuild": KEYED_PATHS_SQL,
     "build_paths_by_vehicle": VEHICLE_PATHS_SQL,
@@ -580,4 +600,5 @@ BY_QUERY = {
     "completed_paths_merge": COMPLETED_PATHS_MERGE_SQL,
     "live_paths_at": LIVE_PATHS_AT_SQL,
     "ping_message_decode": PING_MESSAGE_DECODE_SQL,
+    "feed_response_health": FEED_RESPONSE_HEALTH_SQL,
 }
