@@ -164,15 +164,20 @@ def start_backfill(landed: DataFrame, out: str, gap: int = GAP_SECONDS, hold_sec
             new.filter(behind).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
             new = new.filter(~behind)
         pool = new if held is None else held.unionByName(new)
-        seen = batch.agg(F.max("file_epoch")).first()[0]
+        seen, earliest = batch.agg(F.max("file_epoch"), F.min("event_ts")).first()
         high = max([v for v in (prev, seen) if v is not None], default=None)
+        held_min = held.agg(F.min("ts")).first()[0] if held is not None else None
+        first_ts = min([v for v in (held_min, int(earliest.timestamp()) if earliest else None) if v is not None],
+                       default=None)
+        if high is None or first_ts is None or first_ts + gap >= high - hold_seconds:
+            # No path can be final yet: keep the deduplicated points without building paths.
+            pooled = S.pooled_points(pool, ["file_epoch", "longitude", "latitude"], gap=gap)
+            _write_version(pooled.select(*[f.name for f in HELD.fields]), f"{out}/held", batch_id)
+            _write_version(spark.createDataFrame([(high,)], _HIGH_WATER), f"{out}/high_water", batch_id)
+            return
         paths = _backfill_paths(pool, gap).checkpoint(eager=True)
-        if high is None:
-            final = paths.limit(0)
-            keep = paths
-        else:
-            done = F.col("latest_ts") + gap < F.lit(high - hold_seconds)
-            final, keep = paths.filter(done), paths.filter(~done)
+        done = F.col("latest_ts") + gap < F.lit(high - hold_seconds)
+        final, keep = paths.filter(done), paths.filter(~done)
         store.append_new(final.select(*PATH_COLUMNS), f"{out}/paths", [*PATH_KEY, "start_ts", "local_date"],
                          BUILT_PATHS, ["agency_id", "local_date"])
         kept_points = keep.select(*PATH_KEY, F.explode("_held").alias("p")).select(
