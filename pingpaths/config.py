@@ -26,6 +26,9 @@ MIN_POINTS = 3
 BUCKET_SECONDS = 3600
 # Label used for a missing run in messages and GeoJSON.
 NO_RUN = "NONE"
+# Version of the on-disk layout of stores and stream checkpoints. Raising it
+# starts new folders instead of resuming state written in an older layout.
+STORE_LAYOUT = 2
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -64,6 +67,6 @@ def output_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """A stable output folder for one job over one set of input tables."""
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/{job}/{tag}"
+    return f"{output_root(spark)}/layout{STORE_LAYOUT}/{job}/{tag}"
 
 
