@@ -4,7 +4,8 @@
 
 JOB is the name of a job function in `pingpaths.plans` or `pingpaths.streaming.jobs`
 (for example `batch_paths_rebuild` or `geojson_query`); `name=value` pairs are
-passed as keyword arguments (integers are converted, `none` means None).
+passed as keyword arguments (plain integers are converted, `none` means None,
+ids such as `020` stay strings).
 """
 
 from __future__ import annotations
@@ -31,12 +32,13 @@ def find_job(name: str):
 
 
 def parse_value(text: str):
+    """`none` is None; a plain integer such as `600` is an int; anything else,
+    including ids with leading zeros such as `020`, stays a string."""
     if text.lower() == "none":
         return None
-    try:
+    if text.lstrip("-").isdigit() and str(int(text)) == text:
         return int(text)
-    except ValueError:
-        return text
+    return text
 
 
 def main(argv=None) -> None:
