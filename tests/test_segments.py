@@ -199,3 +199,24 @@ def test_dates_do_not_depend_on_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
     assert [b[:2] for b in before] == [("2026-03-08", 1), ("2026-03-08", 3), ("2026-03-06", 23)]
+
+
+def test_hot_vehicle_is_spread_over_many_tasks(spark):
+    from pingpaths.operators.pings import PATH_KEY, prepared_pings
+    # A made-up vehicle reporting every 10 s for two days, next to a quiet one.
+    rows = [("a", "hot", "r", "x", BASE + 10 * i, -117.0, 33.0) for i in range(17280)]
+    rows += [("a", "quiet", "r", "x", BASE + 600 * i, -117.0, 33.0) for i in range(10)]
+    pings = G.lake_pings(landed(spark, rows))
+    prepared = prepared_pings(pings, PATH_KEY, bucket_seconds=600)
+    # Adaptive execution would merge these small partitions; look at the hash spread itself.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = (prepared.filter(F.col("vehicle_id") == "hot")
+                    .groupBy(F.spark_partition_id().alias("task")).count().collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(per_task) >= 6
+    assert max(r["count"] for r in per_task) < 0.5 * 17280
+    # The path is still one path of every point.
+    paths = P.collect_paths(P.keyed_points(pings)).filter(F.col("vehicle_id") == "hot").collect()
+    assert [p.n_points for p in paths] == [17280]
