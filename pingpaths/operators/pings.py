@@ -104,7 +104,7 @@ def last_seen(pings: DataFrame, as_of: int) -> DataFrame:
     pick = F.min(F.struct(
         (-F.unix_micros("event_ts")).alias("_t"), (-F.col("file_epoch")).alias("_f"),
         "route_id", "run_id", "longitude", "latitude", "event_ts"))
-    return (pings.filter(epoch_seconds("event_ts") <= as_of)
+    return (pings.filter(F.col("event_ts") <= F.timestamp_seconds(F.lit(as_of)))
             .groupBy("agency_id", "vehicle_id").agg(pick.alias("_w"))
             .select("agency_id", "vehicle_id", F.col("_w.event_ts").alias("last_ts"),
                     "_w.route_id", "_w.run_id", "_w.longitude", "_w.latitude",

@@ -6,6 +6,9 @@ a DataFrame. `tables_dir` is the folder that holds the input tables.
 
 from __future__ import annotations
 
+import datetime as dt
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +38,6 @@ def _keyed_paths(spark, tables_dir, gap=GAP_SECONDS) -> DataFrame:
 
 def day_start_epoch(day: str, tz: str = SERVICE_TZ) -> int:
     """Epoch seconds of local midnight starting `day` (YYYY-MM-DD) in `tz`."""
-    import datetime as dt
-    from zoneinfo import ZoneInfo
     return int(dt.datetime.fromisoformat(day).replace(tzinfo=ZoneInfo(tz)).timestamp())
 
 
@@ -133,7 +134,7 @@ def live_paths_at(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_
     vehicle's last ping is; so the vehicle's last path start is found with one
     aggregate instead of a ranking window.
     """
-    pings = _pings(spark, tables_dir).filter(epoch_seconds("event_ts") <= as_of)
+    pings = _pings(spark, tables_dir).filter(F.col("event_ts") <= F.timestamp_seconds(F.lit(as_of)))
     points = P.vehicle_points(pings, gap)
     last = (points.groupBy("agency_id", "vehicle_id")
             .agg(F.max(F.struct("ts", "route_id", "run_id", "path_start")).alias("_l"))
