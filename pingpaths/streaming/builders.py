@@ -40,6 +40,18 @@ def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
     store.replace_table(df, path, version=f"batch={batch_id}")
 
 
+def start(writer, available_now: bool = True, every: str | None = None):
+    """Starts a stream: over the input available now (and waits for it), or every `every`
+    (e.g. "1 minute") until stopped, or as fast as data arrives."""
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    if every:
+        return writer.trigger(processingTime=every).start()
+    return writer.start()
+
+
 # ---------------------------------------------------------------- session paths
 
 def session_paths(valid: DataFrame, lateness: str, gap: int = GAP_SECONDS, tz: str = SERVICE_TZ) -> DataFrame:
@@ -72,7 +84,7 @@ _MARK = T.StructType([T.StructField("max_event_ts", T.TimestampType())])
 
 
 def start_late_report(valid: DataFrame, report_dir: str, mark_dir: str, checkpoint: str,
-                      lateness_seconds: int = 5, available_now: bool = True):
+                      lateness_seconds: int = 5, available_now: bool = True, every: str | None = None):
     """Counts, per micro-batch and agency, the pings behind the event-time watermark."""
     def report(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -90,10 +102,7 @@ def start_late_report(valid: DataFrame, report_dir: str, mark_dir: str, checkpoi
         new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
         _write_version(spark.createDataFrame([(new_max,)], _MARK), mark_dir, batch_id)
     writer = valid.writeStream.foreachBatch(report).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return start(writer, available_now, every)
 
 
 # ---------------------------------------------------------------- minute counts
@@ -141,7 +150,7 @@ def _backfill_paths(points: DataFrame, gap: int) -> DataFrame:
 
 
 def start_backfill(landed: DataFrame, out: str, gap: int = GAP_SECONDS, hold_seconds: int = 3 * 86400,
-                   available_now: bool = True):
+                   available_now: bool = True, every: str | None = None):
     """Builds keyed paths from a lake stream, appending each path once it is final.
 
     A path is final when its last ping plus the gap lies before the horizon:
@@ -185,10 +194,7 @@ def start_backfill(landed: DataFrame, out: str, gap: int = GAP_SECONDS, hold_sec
         _write_version(kept_points, f"{out}/held", batch_id)
         _write_version(spark.createDataFrame([(high,)], _HIGH_WATER), f"{out}/high_water", batch_id)
     writer = landed.writeStream.foreachBatch(step).option("checkpointLocation", f"{out}/checkpoint")
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return start(writer, available_now, every)
 
 
 def flush_backfill(spark: SparkSession, out: str, gap: int = GAP_SECONDS) -> None:
@@ -234,7 +240,8 @@ def _apply_minutes(state: DataFrame, ready: DataFrame, out: str, gap: int, perio
 
 
 def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int = GAP_SECONDS,
-                  period: int = POLL_SECONDS, redelivery_window: str = "1 day", available_now: bool = True):
+                  period: int = POLL_SECONDS, redelivery_window: str = "1 day", available_now: bool = True,
+                  every: str | None = "1 minute"):
     """Advances the open paths with each micro-batch of queued messages.
 
     Redeliveries are dropped by Spark's stateful deduplication on the message
@@ -265,10 +272,7 @@ def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int =
         _write_version(held, f"{out}/pending", batch_id)
         _write_version(new_state, f"{out}/state", batch_id)
     writer = first_deliveries.writeStream.foreachBatch(step).option("checkpointLocation", f"{out}/checkpoint")
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return start(writer, available_now, every)
 
 
 def flush_updater(spark: SparkSession, initial: DataFrame, out: str, gap: int = GAP_SECONDS,

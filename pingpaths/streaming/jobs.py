@@ -34,23 +34,20 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
             .option("maxFilesPerTrigger", max_files).parquet(tables_dir))
 
 
-def _run(writer, available_now: bool = True):
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+def _run(writer, available_now: bool = True, every: str | None = None):
+    return B.start(writer, available_now, every)
 
 
 # ---------------------------------------------------------------- feed ingestion
 
 def start_feed_ingest(responses: DataFrame, lake_dir: str, quarantine_dir: str, checkpoint: str,
-                      agencies=FEED.KNOWN_AGENCIES, available_now: bool = True):
+                      agencies=FEED.KNOWN_AGENCIES, available_now: bool = True, every: str | None = None):
     """Lands each micro-batch of feed responses; rows are appended by identity."""
     def land(batch: DataFrame, batch_id: int) -> None:
         pings, rejected = FEED.ingest(batch, agencies)
         FEED.land(pings, rejected, lake_dir, quarantine_dir)
     writer = responses.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return _run(writer, available_now, every)
 
 
 def stream_feed_ingest(spark: SparkSession, tables_dir: str, agencies=FEED.KNOWN_AGENCIES) -> DataFrame:

@@ -168,3 +168,16 @@ def test_watermarked_session_stream_scenario(spark, scratch):
     B.start_late_report(G.lake_pings(stream()), f"{scratch}/report", f"{scratch}/mark", f"{scratch}/ck2")
     late = {r.batch_id: r.late for r in spark.read.schema(B.LATE_REPORT).parquet(f"{scratch}/report").collect()}
     assert late == {0: 0, 1: 0, 2: 0, 3: 1}
+
+
+def test_trigger_every_interval_runs_until_stopped(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    out = f"{scratch}/ingest"
+    query = J.start_feed_ingest(J.table_stream(spark, tables, "feed_responses"), f"{out}/lake", f"{out}/quarantine",
+                                f"{out}/checkpoint", available_now=False, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = store.read_store(spark, f"{out}/lake", INGESTED_PINGS).count()
+    assert got == FEED.ingest(feed_responses(spark, tables))[0].count()
