@@ -20,7 +20,7 @@ from pingpaths.operators import pings as G
 from pingpaths.operators import state as U
 from pingpaths.operators import stored as S
 from pingpaths.operators.pings import PATH_KEY
-from pingpaths.plans.state import SAVED_STATE, append_closed
+from pingpaths.plans.state import SAVED_STATE, STATE_CHANGES, append_closed, with_day
 from pingpaths.schemas import BUILT_PATHS, OPEN_COORD, PATH_COLUMNS
 from pingpaths.sources import store
 
@@ -233,6 +233,9 @@ def _initial_state(initial: DataFrame) -> DataFrame:
 
 def _apply_minutes(state: DataFrame, ready: DataFrame, out: str, gap: int, period: int) -> DataFrame:
     pings, steps = U.minute_pings(ready, period)
+    changes = U.state_changes(state, pings, U.processed_steps(ready, period), gap, period)
+    store.append_new(with_day(changes, period), f"{out}/state_changes",
+                     ["agency_id", "day", "vehicle_id", "step", "kind"], STATE_CHANGES, ["agency_id", "day"])
     result = U.advance(state, pings, steps, gap).checkpoint(eager=True)
     closed = result.filter(F.col("status") == "closed").drop("status")
     append_closed(_as_state(closed), f"{out}/completed")

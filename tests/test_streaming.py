@@ -120,6 +120,14 @@ def test_updater_stream_equals_minute_replay(spark, data_dir, scratch):
     replay = S.replay_minutes(U.newest_state(open_paths(spark, tables)), U.decode_messages(messages))
     expect = sorted(tuple(r) for r in replay.select(*cols, "status").collect())
     assert got == expect
+    # The per-minute changelog of the stream equals the batch one.
+    decoded = U.decode_messages(messages)
+    pings, _ = U.minute_pings(decoded)
+    batch_changes = U.state_changes(U.newest_state(open_paths(spark, tables)), pings, U.processed_steps(decoded))
+    change_cols = ["agency_id", "vehicle_id", "step", "kind", "route_id", "run_id", "start_ts", "last_ts", "n_points"]
+    stream_changes = store.read_store(spark, f"{out}/state_changes", S.STATE_CHANGES)
+    assert (sorted(tuple(r) for r in stream_changes.select(*change_cols).collect())
+            == sorted(tuple(r) for r in batch_changes.select(*change_cols).collect()))
 
 
 def test_minute_counts_stream_equals_batch(spark, data_dir, scratch):
