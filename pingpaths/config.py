@@ -31,12 +31,6 @@ NO_RUN = "NONE"
 STORE_LAYOUT = 2
 
 
-def use_utc(spark: SparkSession) -> None:
-    """All jobs do their date arithmetic in a UTC session."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in `spark.checkpoint.dir`.
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingpaths.config import use_utc
 from pingpaths.schemas import TABLES
 
 
@@ -17,7 +16,6 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    use_utc(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
