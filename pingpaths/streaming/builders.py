@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pingpaths.config import GAP_SECONDS, POLL_SECONDS, SERVICE_TZ
+from pingpaths.config import GAP_SECONDS, POLL_SECONDS, SERVICE_TZ, shared_dir
 from pingpaths.functions.columns import epoch_seconds, local_date, minute_start, run_key
 from pingpaths.operators import pings as G
 from pingpaths.operators import state as U
@@ -161,6 +161,7 @@ def start_backfill(landed: DataFrame, out: str, gap: int = GAP_SECONDS, hold_sec
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        shared_dir(spark)
         new = G.lake_pings(batch).select(*PATH_KEY, epoch_seconds("event_ts").alias("ts"), "file_epoch",
                                          "longitude", "latitude")
         held = _read_version(spark, f"{out}/held", batch_id - 1, HELD)
@@ -258,6 +259,7 @@ def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int =
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        shared_dir(spark)
         state = _read_version(spark, f"{out}/state", batch_id - 1, UPDATER_STATE)
         state = _initial_state(initial) if state is None else state
         pending = _read_version(spark, f"{out}/pending", batch_id - 1, PENDING)
@@ -281,6 +283,7 @@ def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int =
 def flush_updater(spark: SparkSession, initial: DataFrame, out: str, gap: int = GAP_SECONDS,
                   period: int = POLL_SECONDS) -> None:
     """Replays the held last minute once the input has ended, and publishes the final state."""
+    shared_dir(spark)
     pending = store.read_current(spark, f"{out}/pending", PENDING)
     state = store.read_current(spark, f"{out}/state", UPDATER_STATE)
     if state is None:
