@@ -220,3 +220,18 @@ def test_hot_vehicle_is_spread_over_many_tasks(spark):
     # The path is still one path of every point.
     paths = P.collect_paths(P.keyed_points(pings)).filter(F.col("vehicle_id") == "hot").collect()
     assert [p.n_points for p in paths] == [17280]
+
+
+def test_input_order_and_repeats_do_not_change_paths(spark, data_dir):
+    from pingpaths.sources.tables import landed_pings
+    lake = landed_pings(spark, f"{data_dir}/odd")
+    shuffled = lake.unionAll(lake.sample(fraction=0.3, seed=7)).orderBy(F.rand(11)).repartition(5)
+    cols = ["agency_id", "vehicle_id", "route_id", "run_id", "start_ts", "latest_ts", "n_points", "coordinates"]
+    a = P.collect_paths(P.keyed_points(G.lake_pings(lake))).select(*cols)
+    b = P.collect_paths(P.keyed_points(G.lake_pings(shuffled))).select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    # Every clean ping second is in exactly one path, and times strictly increase.
+    for row in a.collect():
+        times = [c.ts for c in row.coordinates]
+        assert times == sorted(set(times))
+    assert a.agg(F.sum("n_points")).first()[0] == G.dedup_pings(G.lake_pings(lake)).count()

@@ -1,5 +1,8 @@
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from helpers import keyed_paths
+
 from pingpaths.operators import stored as S
 from pingpaths.operators.pings import PATH_KEY
 from pingpaths.schemas import STORED_PATHS
@@ -53,3 +56,15 @@ def test_compaction_is_idempotent(spark):
     cols = [*PATH_KEY, "start_ts", "latest_ts", "n_points", "coordinates"]
     assert sorted(map(tuple, once.select(*cols).collect())) == sorted(map(tuple, twice.select(*cols).collect()))
     assert sorted(r.n_points for r in once.collect()) == [2, 3]
+
+
+
+@settings(max_examples=10, deadline=None)
+@given(stored=st.lists(st.lists(st.integers(0, 6000), min_size=1, max_size=8), min_size=1, max_size=4),
+       late=st.lists(st.integers(0, 6000), min_size=1, max_size=10))
+def test_repair_equals_rebuild_of_all_points(spark, stored, late):
+    got = [(times, added) for times, added in _repair(spark, _stored(spark, stored), _late(spark, late))]
+    expect = [t for _, t in keyed_paths((("k",), t) for t in [x for path in stored for x in path] + late)]
+    assert [times for times, _ in got] == sorted(expect)
+    stored_times = {x for path in stored for x in path}
+    assert sum(added for _, added in got) == len(set(late) - stored_times)
