@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingpaths.config import NO_RUN, SERVICE_TZ
@@ -104,26 +104,39 @@ def response_health(responses: DataFrame) -> DataFrame:
     """Per agency and receipt hour: good, empty, failed and retried responses.
 
     A retry repeats the agency, division, date header and body of an earlier
-    response. Bodies are compared by SHA-256 digest, so only digests are
-    shuffled to find them.
+    response. Bodies are compared by SHA-256 digest. Copies of one response can
+    be very many, so retries are counted with aggregates only, never a window
+    over the copies: rows per exact receipt time, then per hour, then the first
+    receipt of each group of copies; every copy but those received first is a
+    retry, counted in its own hour.
     """
     obj = is_json_object("body")
     n_items = F.size(F.coalesce(F.from_json("body", BODY)["items"], F.array().cast("array<string>")))
-    digest = F.sha2("body", 256)
     same = ["agency_id", "division", "_hdr", "_digest"]
-    w = Window.partitionBy(*same)
     rows = responses.select(
-        "agency_id", "division", "received_ts", "date_header",
-        F.coalesce(F.concat(F.lit("="), "date_header"), F.lit("-")).alias("_hdr"), digest.alias("_digest"),
-        obj.alias("_obj"), F.when(obj, n_items).alias("_n"))
-    rows = rows.withColumn("_retry", F.col("received_ts") > F.min("received_ts").over(w))
+        "agency_id", "division", "received_ts", hour_start("received_ts").alias("hour"),
+        F.coalesce(F.concat(F.lit("="), "date_header"), F.lit("-")).alias("_hdr"),
+        F.sha2("body", 256).alias("_digest"), obj.alias("_obj"), F.when(obj, n_items).alias("_n"),
+        rfc1123_time("date_header").isNull().alias("_bad_header"))
     empty = F.col("_obj") & (F.col("_n") == 0)
     good = F.col("_obj") & (F.col("_n") > 0)
-    return (rows.groupBy("agency_id", hour_start("received_ts").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("responses"),
-                 F.count(F.when(good, 1)).alias("ok"),
-                 F.count(F.when(empty, 1)).alias("empty"),
-                 F.count(F.when(~F.col("_obj"), 1)).alias("bad_body"),
-                 F.sum(F.when(good, F.col("_n")).otherwise(0)).cast("long").alias("items"),
-                 F.count(F.when(rfc1123_time("date_header").isNull(), 1)).alias("bad_header"),
-                 F.count(F.when(F.col("_retry"), 1)).alias("retries")))
+    hourly = rows.groupBy("agency_id", "hour").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count(F.when(good, 1)).alias("ok"),
+        F.count(F.when(empty, 1)).alias("empty"),
+        F.count(F.when(~F.col("_obj"), 1)).alias("bad_body"),
+        F.sum(F.when(good, F.col("_n")).otherwise(0)).cast("long").alias("items"),
+        F.count(F.when(F.col("_bad_header"), 1)).alias("bad_header"))
+    per_instant = rows.groupBy(*same, "hour", "received_ts").agg(F.count(F.lit(1)).alias("_c"))
+    per_hour = per_instant.groupBy(*same, "hour").agg(
+        F.sum("_c").alias("_copies"), F.min_by("_c", "received_ts").alias("_first_c"),
+        F.min("received_ts").alias("_hour_first"))
+    first = per_hour.groupBy(*same).agg(F.min("_hour_first").alias("_first"))
+    retries = (per_hour.join(first, same)
+               .select("agency_id", "hour", (F.col("_copies") - F.when(F.col("_hour_first") == F.col("_first"),
+                                                                         F.col("_first_c")).otherwise(0))
+                       .alias("_retries"))
+               .groupBy("agency_id", "hour").agg(F.sum("_retries").cast("long").alias("retries")))
+    return hourly.join(retries, ["agency_id", "hour"], "left").select(
+        "agency_id", "hour", "responses", "ok", "empty", "bad_body", "items", "bad_header",
+        F.coalesce("retries", F.lit(0)).cast("long").alias("retries"))

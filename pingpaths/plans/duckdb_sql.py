@@ -159,9 +159,10 @@ ROUTE_HOURLY_LOAD_SQL = f"""
 
 # Each agency's current route catalog: its newest valid refresh, names by last occurrence.
 _CATALOG = """
-    WITH v AS (
-      SELECT agency_id, response_id, received_ts, body FROM route_responses
-      WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+    WITH s AS (SELECT *, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS doc FROM route_responses),
+    v AS (
+      SELECT agency_id, response_id, received_ts, doc AS body FROM s
+      WHERE http_status = 200 AND json_type(doc) = 'OBJECT'),
     n AS (
       SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY agency_id
                                                    ORDER BY received_ts DESC, response_id DESC) AS rn FROM v)
@@ -525,29 +526,32 @@ PING_MESSAGE_DECODE_SQL = """
       SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY received_ts, body) AS rn FROM ping_messages)
       WHERE rn = 1),
+    d AS (SELECT *, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS doc FROM f),
     ok AS (
-      SELECT * FROM f
-      WHERE json_valid(body) AND json_type(body) = 'ARRAY' AND json_array_length(body) = 3
-        AND json_type(body, '$[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
-        AND json_type(body, '$[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
-        AND json_type(body, '$[2]') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT'))
+      SELECT * EXCLUDE (doc), doc AS body_doc FROM d
+      WHERE json_type(doc) = 'ARRAY' AND json_array_length(CASE WHEN json_type(doc) = 'ARRAY' THEN doc ELSE '[]' END) = 3
+        AND json_type(doc, '$[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+        AND json_type(doc, '$[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+        AND json_type(doc, '$[2]') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT'))
     SELECT message_id, attributes['agency_id'] AS agency_id, attributes['vehicle_id'] AS vehicle_id,
            attributes['route_id'] AS route_id,
            CASE WHEN attributes['run_id'] <> 'NONE' THEN attributes['run_id'] END AS run_id,
            attributes['local_iso_date'] AS local_iso_date,
-           CAST(json_extract(body, '$[0]') AS DOUBLE) AS longitude,
-           CAST(json_extract(body, '$[1]') AS DOUBLE) AS latitude,
-           CAST(json_extract(body, '$[2]') AS DOUBLE) AS ts, received_ts
+           CAST(json_extract(body_doc, '$[0]') AS DOUBLE) AS longitude,
+           CAST(json_extract(body_doc, '$[1]') AS DOUBLE) AS latitude,
+           CAST(json_extract(body_doc, '$[2]') AS DOUBLE) AS ts, received_ts
     FROM ok
 """
 
 
 # Raw feed health per agency and receipt hour.
 FEED_RESPONSE_HEALTH_SQL = r"""
-    WITH r AS (SELECT *, json_valid(body) AND json_type(body) = 'OBJECT' AS obj FROM feed_responses),
+    WITH v AS (SELECT *, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS doc FROM feed_responses),
+    r AS (SELECT *, json_type(doc) = 'OBJECT' AS obj FROM v),
     x AS (
       SELECT agency_id, received_ts, obj,
-             CASE WHEN obj THEN coalesce(json_array_length(body, '$.items'), 0) END AS n,
+             CASE WHEN obj THEN coalesce(json_array_length(CASE WHEN obj THEN doc ELSE '{}' END, '$.items'), 0)
+             END AS n,
              received_ts > min(received_ts) OVER (PARTITION BY agency_id, division, date_header, body) AS retry,
              date_header IS NULL
                OR NOT regexp_matches(date_header, '^[A-Z][a-z]{2}, \d{2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2} GMT$')
