@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Seconds of silence after which a vehicle's path ends.
 GAP_SECONDS = 600
@@ -35,22 +35,27 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in `spark.checkpoint.dir`.
 
     Outputs, stream checkpoints and lineage cuts live below it so that any
-    executor can read them after another one is lost. The folder is only
-    chosen here when the session names none and runs in local mode, as in tests.
+    executor can read them after another one is lost. Where the session names
+    none, `pingpaths.shared.dir` is taken; in local mode, as in tests, that
+    falls back to a folder below the working directory.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("pingpaths.shared.dir", None)
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = os.path.join(os.getcwd(), "spark-checkpoints")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.conf.set("pingpaths.shared.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of `df` written once to the shared checkpoint folder; later uses read them from there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_root(spark: SparkSession) -> str:
     """Root of the jobs' stores: `pingpaths.output.dir` if set, else below the shared checkpoint folder."""
     root = spark.conf.get("pingpaths.output.dir", None)
