@@ -163,8 +163,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     keys = (classes.where("id IS NOT NULL").select("id", "right", F.posexplode("left").alias("i", "a"))
             .select("id", "i", "a", F.posexplode("right").alias("j", "b"))
             .select("id", F.xxhash64("i", "a", "j", "b").alias("key")))
-    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
-    shared = checkpointed(keys.join(hubs.select("key", "hub"), "key"))
+    hubs = checkpointed(keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
+                        .where("hub <> last").select("key", "hub"))
+    shared = checkpointed(keys.join(sized(hubs), "key"))
     pairs = checkpointed(shared.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
     wanted = sized(checkpointed(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()))
     sets = checkpointed(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
