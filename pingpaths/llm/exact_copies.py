@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingpaths.config import checkpointed
+from pingpaths.llm.rows import sized
 
 PREFIX_CHARS = 64
 #: Length and prefix are folded into so many classes. The classes with several texts are sent to all
@@ -45,9 +46,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     read = F.lit(True) if digest_all else F.col("alike")
     hashed = checkpointed(rows.select("id", F.coalesce("alike", F.lit(False)).alias("alike"),
                                       F.when(read, F.sha2(ascii_lower(F.col("text")), 256)).alias("text_sha256")))
-    groups = (hashed.where("alike").groupBy("text_sha256")
-              .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-    same = hashed.where("alike").join(groups, "text_sha256").select("id", "keep_id", "group_size", "text_sha256")
+    groups = checkpointed(hashed.where("alike").groupBy("text_sha256")
+                          .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
+    # Only true copies are joined. A short list of groups goes to every task; otherwise Spark splits large groups.
+    same = hashed.where("alike").join(sized(groups), "text_sha256", "left").select(
+        "id", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"), "text_sha256")
     single = hashed.where("NOT alike").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long"), "text_sha256")
     return same.union(single).select(F.col("id").alias(id_col), "keep_id", "group_size",
                                      F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
