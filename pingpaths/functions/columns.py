@@ -63,13 +63,13 @@ def minute_start(ts) -> Column:
 
 
 # An RFC 1123 date header as the feed sends it, e.g. "Mon, 09 Mar 2026 10:00:12 GMT".
-RFC1123_PATTERN = r"^[A-Z][a-z]{2}, \d{2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2} GMT$"
+RFC1123_PATTERN = r"^[A-Z][a-z]{2}, \d{1,2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2} GMT$"
 
 
 def rfc1123_time(header) -> Column:
     """Instant of an RFC 1123 header, or null when the header is not one."""
     header = col(header)
-    parsed = F.try_to_timestamp(F.substring(header, 6, 64), F.lit("dd MMM yyyy HH:mm:ss z"))
+    parsed = F.try_to_timestamp(F.substring(header, 6, 64), F.lit("d MMM yyyy HH:mm:ss z"))
     return F.when(header.rlike(RFC1123_PATTERN), parsed)
 
 
@@ -88,9 +88,21 @@ def event_time(poll, age_seconds) -> Column:
     return F.timestamp_seconds(F.unix_seconds(col(poll)) - col(age_seconds).cast("long"))
 
 
+def is_single_json(text) -> Column:
+    """True when the text is one JSON value with nothing after it.
+
+    Spark's JSON functions stop reading at the end of the first value. Wrapped into a list and into an
+    object, text behind it breaks the one or the other, or adds elements.
+    """
+    text = col(text)
+    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))))
+    return F.coalesce((in_list == 1) & (in_object == 1), F.lit(False))
+
+
 def is_json_object(text) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(col(text)).isNotNull()
+    """True when the whole text parses as a JSON object."""
+    return F.json_object_keys(col(text)).isNotNull() & is_single_json(text)
 
 
 def run_key(run="run_id") -> Column:

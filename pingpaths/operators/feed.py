@@ -25,6 +25,10 @@ from pingpaths.functions.columns import (epoch_seconds, event_time, hour_start,
 BODY = "items array<string>"
 ITEM = ("id string, route_id string, run_id string, longitude double, latitude double, "
         "seconds_since_report double")
+#: Texts such as "NaN" are not numbers.
+JSON_NUMBERS = {"allowNonNumericNumbers": "false"}
+#: A report can't be older than this; a larger age, in seconds, is damage and would not fit a timestamp.
+MAX_AGE_SECONDS = 100 * 366 * 86400
 REQUIRED = ["id", "route_id", "longitude", "latitude", "seconds_since_report"]
 
 
@@ -57,8 +61,8 @@ def explode_items(classified: DataFrame) -> DataFrame:
     accepted = classified.filter(F.col("reason").isNull())
     rows = accepted.select("response_id", "agency_id", "poll_ts", "received_ts",
                            F.posexplode("items").alias("item_pos", "item"))
-    parsed = F.from_json("item", ITEM)
-    ok = F.lit(True)
+    parsed = F.from_json("item", ITEM, JSON_NUMBERS)
+    ok = F.abs(parsed["seconds_since_report"]) <= MAX_AGE_SECONDS
     for c in REQUIRED:
         ok = ok & parsed[c].isNotNull()
     return rows.select("response_id", F.col("item_pos").cast("int").alias("item_pos"), "agency_id", "poll_ts",

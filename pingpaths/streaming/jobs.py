@@ -29,9 +29,12 @@ from pingpaths.streaming import builders as B
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 10) -> DataFrame:
-    """An input table read as a file stream, at most `max_files` files per micro-batch."""
-    return (spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files).parquet(tables_dir))
+    """An input table read as a file stream, at most `max_files` files per micro-batch.
+
+    The path is written as a pattern because Spark then takes a table of one file as well as a folder of many.
+    """
+    return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
+            .parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]"))
 
 
 def _run(writer, available_now: bool = True, every: str | None = None):
