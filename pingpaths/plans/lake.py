@@ -100,8 +100,7 @@ def batch_paths_rebuild(spark: SparkSession, tables_dir: str, gap: int = GAP_SEC
     output and never adds it twice. Returns the stored paths, read back.
     """
     out = output_dir or path_store(spark, tables_dir)
-    store.overwrite_partitions(build_paths(spark, tables_dir, gap), out, ["agency_id", "local_date"],
-                               spread_cols=["vehicle_id", "start_ts"])
+    store.overwrite_partitions(build_paths(spark, tables_dir, gap), out, ["agency_id", "local_date"])
     return store.read_store(spark, out, BUILT_PATHS).select(*PATH_COLUMNS)
 
 
@@ -115,7 +114,7 @@ def service_date_backfill(spark: SparkSession, tables_dir: str, service_date: st
     out = output_dir or path_store(spark, tables_dir)
     day = (P.collect_paths(P.keyed_points(_pings_for_day(spark, tables_dir, service_date, gap), gap))
            .filter(F.col("local_date") == F.lit(service_date).cast("date")).select(*PATH_COLUMNS))
-    store.overwrite_partitions(day, out, ["agency_id", "local_date"], spread_cols=["vehicle_id", "start_ts"])
+    store.overwrite_partitions(day, out, ["agency_id", "local_date"])
     return (store.read_store(spark, out, BUILT_PATHS)
             .filter(F.col("local_date") == F.lit(service_date).cast("date"))
             .select(*PATH_COLUMNS))

@@ -21,26 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Files written per output partition: a busy partition is written by this many
-# tasks in parallel, a quiet one still yields few files.
-FILES_PER_PARTITION = 4
-
-
-def _spread(df: DataFrame, partition_cols: Sequence[str], spread_cols: Sequence[str],
-            files_per_partition: int) -> DataFrame:
-    if spread_cols and files_per_partition > 1:
-        salt = F.pmod(F.xxhash64(*spread_cols), F.lit(files_per_partition))
-        df = df.repartition(*partition_cols, salt)
-    else:
-        df = df.repartition(*partition_cols)
-    return df.sortWithinPartitions(*partition_cols)
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                         spread_cols: Sequence[str] = (), files_per_partition: int = FILES_PER_PARTITION) -> None:
-    """Replaces the partitions present in `df` and keeps all others."""
-    (_spread(df, partition_cols, spread_cols, files_per_partition)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Replaces the partitions present in `df` and keeps all others.
+
+    Spark rebalances the rows: a large output partition is written by as many tasks as its size
+    asks for, and small ones share a task.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
@@ -89,11 +76,11 @@ def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
     """Writes `df` as a new version below `path` and commits it last.
 
     Readers follow the `_CURRENT` pointer, so they see either the previous
-    version or the complete new one, never a mix. Writing the same version
-    name again rewrites it, which makes a replayed step harmless.
+    version or the complete new one, never a mix, also while a step is repeated:
+    each write gets a folder of its own, headed by `version` if given.
     """
     spark = df.sparkSession
-    version = version or uuid.uuid4().hex
+    version = "-".join(filter(None, [version, uuid.uuid4().hex]))
     target = f"{path.rstrip('/')}/v={version}"
     writer = df.write.mode("overwrite")
     if partition_cols:
