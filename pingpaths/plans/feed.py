@@ -95,8 +95,7 @@ def route_catalog_refresh(spark: SparkSession, tables_dir: str, as_of=None,
     """
     catalog = cat.current_catalog(route_responses(spark, tables_dir), as_of)
     out = output_dir or job_dir(spark, "route_catalog", tables_dir)
-    version = "latest" if as_of is None else f"as_of={as_of}"
-    store.replace_table(catalog, out, version=version)
+    store.replace_table(catalog, out)
     schema = T.StructType([T.StructField("agency_id", T.StringType()), T.StructField("route_id", T.StringType()),
                            T.StructField("name", T.StringType()), T.StructField("refreshed_ts", T.TimestampType())])
     return store.read_current(spark, out, schema).select("agency_id", "route_id", "name", "refreshed_ts")

@@ -287,5 +287,5 @@ def completed_paths_merge(spark: SparkSession, tables_dir: str, as_of: int = DEF
     kept = old.join(new, [old[c].eqNullSafe(new[c]) for c in identity], "left_anti")
     merged = new.unionByName(kept)
     out = output_dir or job_dir(spark, "completed_paths_merge", tables_dir)
-    store.replace_table(merged, out, ["agency_id", "local_date"], version=f"as_of={as_of}")
+    store.replace_table(merged, out, ["agency_id", "local_date"])
     return store.read_current(spark, out, BUILT_PATHS).select(*PATH_COLUMNS)

@@ -76,11 +76,12 @@ def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
     """Writes `df` as a new version below `path` and commits it last.
 
     Readers follow the `_CURRENT` pointer, so they see either the previous
-    version or the complete new one, never a mix, also while a step is repeated:
-    each write gets a folder of its own, headed by `version` if given.
+    version or the complete new one, never a mix. Without a `version` each write
+    gets a folder of its own. A stream's step names its version instead, so that a
+    replayed step rewrites what it wrote.
     """
     spark = df.sparkSession
-    version = "-".join(filter(None, [version, uuid.uuid4().hex]))
+    version = version or uuid.uuid4().hex
     target = f"{path.rstrip('/')}/v={version}"
     writer = df.write.mode("overwrite")
     if partition_cols:

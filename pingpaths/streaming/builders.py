@@ -139,73 +139,29 @@ HELD = T.StructType([
     T.StructField("ts", T.LongType()), T.StructField("file_epoch", T.LongType()),
     T.StructField("longitude", T.DoubleType()), T.StructField("latitude", T.DoubleType()),
 ])
-_HIGH_WATER = T.StructType([T.StructField("file_epoch", T.LongType())])
 
 
-def _backfill_paths(points: DataFrame, gap: int) -> DataFrame:
-    """Keyed paths of held and new points; one point per key and second."""
-    pooled = S.pooled_points(points, ["file_epoch", "longitude", "latitude"], gap=gap)
-    return S.rebuild(pooled, gap, extra_aggs=[
-        F.collect_list(F.struct("ts", "file_epoch", "longitude", "latitude")).alias("_held")])
-
-
-def start_backfill(landed: DataFrame, out: str, gap: int = GAP_SECONDS, hold_seconds: int = 3 * 86400,
-                   available_now: bool = True, every: str | None = None):
-    """Builds keyed paths from a lake stream, appending each path once it is final.
-
-    A path is final when its last ping plus the gap lies before the horizon:
-    the newest poll seen so far minus `hold_seconds`, the longest a report may
-    lag its poll. No later ping can then join it. Points of the other paths are
-    held for the next batch. A ping that arrives behind the horizon anyway is
-    written to `late/` for a repair with the stored paths.
-    """
+def start_backfill(landed: DataFrame, out: str, available_now: bool = True, every: str | None = None):
+    """Keeps the points of a lake stream, however late they are; a repeated batch replaces what it kept."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        shared_dir(spark)
-        new = G.lake_pings(batch).select(*PATH_KEY, epoch_seconds("event_ts").alias("ts"), "file_epoch",
-                                         "longitude", "latitude")
-        held = _read_version(spark, f"{out}/held", batch_id - 1, HELD)
-        mark = _read_version(spark, f"{out}/high_water", batch_id - 1, _HIGH_WATER)
-        prev = mark.first()[0] if mark is not None else None
-        if prev is not None:
-            # Pings behind the horizon could belong to paths already appended:
-            # they are kept aside for a repair, never merged into a finished path.
-            behind = F.col("ts") < F.lit(prev - hold_seconds)
-            new.filter(behind).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
-            new = new.filter(~behind)
-        pool = new if held is None else held.unionByName(new)
-        seen, earliest = batch.agg(F.max("file_epoch"), F.min("event_ts")).first()
-        high = max([v for v in (prev, seen) if v is not None], default=None)
-        held_min = held.agg(F.min("ts")).first()[0] if held is not None else None
-        first_ts = min([v for v in (held_min, int(earliest.timestamp()) if earliest else None) if v is not None],
-                       default=None)
-        if high is None or first_ts is None or first_ts + gap >= high - hold_seconds:
-            # No path can be final yet: keep the deduplicated points without building paths.
-            pooled = S.pooled_points(pool, ["file_epoch", "longitude", "latitude"], gap=gap)
-            _write_version(pooled.select(*[f.name for f in HELD.fields]), f"{out}/held", batch_id)
-            _write_version(spark.createDataFrame([(high,)], _HIGH_WATER), f"{out}/high_water", batch_id)
-            return
-        paths = _backfill_paths(pool, gap).checkpoint(eager=True)
-        done = F.col("latest_ts") + gap < F.lit(high - hold_seconds)
-        final, keep = paths.filter(done), paths.filter(~done)
-        store.append_new(final.select(*PATH_COLUMNS), f"{out}/paths", [*PATH_KEY, "start_ts", "local_date"],
-                         BUILT_PATHS, ["agency_id", "local_date"])
-        kept_points = keep.select(*PATH_KEY, F.explode("_held").alias("p")).select(
-            *PATH_KEY, "p.ts", "p.file_epoch", "p.longitude", "p.latitude")
-        _write_version(kept_points, f"{out}/held", batch_id)
-        _write_version(spark.createDataFrame([(high,)], _HIGH_WATER), f"{out}/high_water", batch_id)
+        (G.lake_pings(batch).select(*PATH_KEY, epoch_seconds("event_ts").alias("ts"), "file_epoch", "longitude", "latitude")
+         .write.mode("overwrite").parquet(f"{out}/points/batch_id={batch_id}"))
     writer = landed.writeStream.foreachBatch(step).option("checkpointLocation", f"{out}/checkpoint")
     return start(writer, available_now, every)
 
 
-def flush_backfill(spark: SparkSession, out: str, gap: int = GAP_SECONDS) -> None:
-    """Appends every held path once the input has ended. Running it twice adds nothing."""
-    held = store.read_current(spark, f"{out}/held", HELD)
-    if held is None:
-        return
-    paths = _backfill_paths(held, gap).select(*PATH_COLUMNS)
-    store.append_new(paths, f"{out}/paths", [*PATH_KEY, "start_ts", "local_date"], BUILT_PATHS,
-                     ["agency_id", "local_date"])
+def publish_backfill(spark: SparkSession, out: str, gap: int = GAP_SECONDS) -> DataFrame:
+    """Builds the paths of all points kept so far, publishes them as a new version and returns them.
+
+    Points that came after an earlier call, late ones included, thereby change the paths they belong to.
+    """
+    if store.store_exists(spark, f"{out}/points"):
+        points = spark.read.schema(HELD).parquet(f"{out}/points").select(*HELD.names)
+    else:
+        points = spark.createDataFrame([], HELD)
+    paths = S.rebuild(S.pooled_points(points, ["file_epoch", "longitude", "latitude"], gap=gap), gap)
+    store.replace_table(paths.select(*PATH_COLUMNS), f"{out}/paths")
+    return store.read_current(spark, f"{out}/paths", BUILT_PATHS)
 
 
 # ---------------------------------------------------------------- path updater

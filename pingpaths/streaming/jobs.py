@@ -138,18 +138,14 @@ def stream_vehicle_counts_by_minute(spark: SparkSession, tables_dir: str) -> Dat
     return store.read_current(spark, f"{out}/counts", B.MINUTE_COUNTS)
 
 
-def stream_paths_backfill(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS,
-                          hold_seconds: int = 3 * 86400) -> DataFrame:
-    """Streams the lake without dropping late pings; each completed path is appended once.
+def stream_paths_backfill(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS) -> DataFrame:
+    """Streams the lake without dropping late pings, then builds its paths once.
 
-    Paths are held until no ping can still change them (see
-    `builders.start_backfill`), and the held ones are flushed once the input
-    ends. The result then equals the batch rebuild of the same lake.
+    The result equals the batch rebuild of the same lake, also when the lake has grown since an earlier run.
     """
     out = job_dir(spark, "stream_paths_backfill", tables_dir)
-    B.start_backfill(table_stream(spark, tables_dir, "landed_pings"), out, gap, hold_seconds)
-    B.flush_backfill(spark, out, gap)
-    return store.read_store(spark, f"{out}/paths", BUILT_PATHS).select(*PATH_COLUMNS)
+    B.start_backfill(table_stream(spark, tables_dir, "landed_pings"), out)
+    return B.publish_backfill(spark, out, gap).select(*PATH_COLUMNS)
 
 
 # ---------------------------------------------------------------- path updater

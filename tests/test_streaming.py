@@ -1,5 +1,6 @@
 import os
 
+from helpers import BASE, landed
 from pyspark.sql import functions as F
 
 from pingpaths.operators import paths as P
@@ -52,30 +53,26 @@ def test_backfill_stream_equals_batch_across_restart(spark, data_dir, scratch):
     stream = lambda: (spark.readStream.schema(LANDED_PINGS).option("maxFilesPerTrigger", 1).parquet(source))
     _stage(parts, source, 2)
     B.start_backfill(stream(), out)
+    B.publish_backfill(spark, out)
     _stage(parts, source, 4)
     B.start_backfill(stream(), out)
-    B.flush_backfill(spark, out)
-    B.flush_backfill(spark, out)
-    got = store.read_store(spark, f"{out}/paths", BUILT_PATHS)
+    B.publish_backfill(spark, out)
+    got = B.publish_backfill(spark, out)
     expect = P.collect_paths(P.keyed_points(G.lake_pings(lake)))
     assert _paths(got) == _paths(expect)
 
 
-def test_backfill_emits_final_paths_before_the_end(spark, scratch):
-    from helpers import BASE, landed
-    rows = [("a", "1", "r", "x", BASE + t, -117.0, 33.0, BASE + t + 5) for t in (0, 60, 5000, 5060, 9000)]
-    source = f"{scratch}/source"
-    for i, row in enumerate(rows):
-        landed(spark, [row]).coalesce(1).write.parquet(f"{scratch}/parts/{i}")
-    _stage([f"{scratch}/parts/{i}" for i in range(len(rows))], source, len(rows))
-    out = f"{scratch}/backfill"
-    stream = spark.readStream.schema(LANDED_PINGS).option("maxFilesPerTrigger", 1).parquet(source)
-    B.start_backfill(stream, out, hold_seconds=60)
-    before = sorted(r.n_points for r in store.read_store(spark, f"{out}/paths", BUILT_PATHS).collect())
-    assert before == [2, 2]
-    B.flush_backfill(spark, out)
-    after = sorted(r.n_points for r in store.read_store(spark, f"{out}/paths", BUILT_PATHS).collect())
-    assert after == [1, 2, 2]
+def test_backfill_takes_pings_that_are_days_late(spark, scratch):
+    late = landed(spark, [("a", "v", "r", None, BASE + 60, 1.0, 2.0, BASE + 4 * 86400)])
+    first = landed(spark, [("a", "v", "r", None, BASE + t, 1.0, 2.0) for t in (0, 120)]
+                   + [("a", "w", "r", None, BASE + 4 * 86400, 1.0, 2.0)])
+    source, out = f"{scratch}/source", f"{scratch}/backfill"
+    counts = []
+    for rows in (first, late):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        B.start_backfill(spark.readStream.schema(LANDED_PINGS).parquet(source), out)
+        counts.append(sorted(r.n_points for r in B.publish_backfill(spark, out).collect()))
+    assert counts == [[1, 2], [1, 3]]
 
 
 def test_feed_stream_equals_batch_and_restarts(spark, data_dir, scratch):
