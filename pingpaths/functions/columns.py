@@ -105,6 +105,17 @@ def is_json_object(text) -> Column:
     return F.json_object_keys(col(text)).isNotNull() & is_single_json(text)
 
 
+EARTH_RADIUS_M = 6371000
+
+
+def great_circle_m(lng_a, lat_a, lng_b, lat_b) -> Column:
+    """Metres between two positions on a sphere, by the haversine formula; 0 for equal positions."""
+    north_a, north_b = F.radians(col(lat_a)), F.radians(col(lat_b))
+    east = F.radians(col(lng_b)) - F.radians(col(lng_a))
+    h = F.pow(F.sin((north_b - north_a) / 2), 2) + F.cos(north_a) * F.cos(north_b) * F.pow(F.sin(east / 2), 2)
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+
+
 def run_key(run="run_id") -> Column:
     """A non-null, one-to-one encoding of a nullable run id, for joins and
     partitioning where null runs must compare equal."""

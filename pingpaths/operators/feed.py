@@ -15,20 +15,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingpaths.config import NO_RUN, SERVICE_TZ
-from pingpaths.functions.columns import (epoch_seconds, event_time, hour_start, is_json_object, local_date, poll_time,
-                                         rfc1123_time)
+from pingpaths.functions.columns import (col, epoch_seconds, event_time, hour_start, is_json_object, local_date,
+                                         poll_date, poll_time, rfc1123_time)
 
 BODY = "items array<string>"
 ITEM = ("id string, route_id string, run_id string, longitude double, latitude double, "
         "seconds_since_report double")
 #: Texts such as "NaN" are not numbers.
 JSON_NUMBERS = {"allowNonNumericNumbers": "false"}
-#: A report can't be older than this; a larger age, in seconds, is damage and would not fit a timestamp.
-MAX_AGE_SECONDS = 100 * 366 * 86400
+#: First and last second of the years 1 to 9999, which timestamps can hold.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 REQUIRED = ["id", "route_id", "longitude", "latitude", "seconds_since_report"]
 
 
@@ -52,6 +52,12 @@ def classify_responses(responses: DataFrame, agencies: Sequence[str], strict: bo
     })
 
 
+def fits_timestamp(poll_seconds, age) -> Column:
+    """True when the report time, the poll's minus the age, lies in the years 1 to 9999."""
+    at = col(poll_seconds) - F.signum(age) * F.floor(F.abs(age))
+    return at.between(FIRST_SECOND, LAST_SECOND)
+
+
 def explode_items(classified: DataFrame) -> DataFrame:
     """One row per item of an accepted response, parsed, with `item_ok`.
 
@@ -62,7 +68,7 @@ def explode_items(classified: DataFrame) -> DataFrame:
     rows = accepted.select("response_id", "agency_id", "poll_ts", "received_ts",
                            F.posexplode("items").alias("item_pos", "item"))
     parsed = F.from_json("item", ITEM, JSON_NUMBERS)
-    ok = F.abs(parsed["seconds_since_report"]) <= MAX_AGE_SECONDS
+    ok = fits_timestamp(epoch_seconds("poll_ts"), parsed["seconds_since_report"])
     for c in REQUIRED:
         ok = ok & parsed[c].isNotNull()
     return rows.select("response_id", F.col("item_pos").cast("int").alias("item_pos"), "agency_id", "poll_ts",
@@ -81,6 +87,27 @@ def items_to_pings(items: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:
         epoch_seconds("poll_ts").alias("poll_epoch"))
 
 
+def json_lines(classified: DataFrame) -> DataFrame:
+    """Each item of the accepted responses as a JSON line with all its fields and its `event_ts`.
+
+    An item that is no object, has no numeric age or falls outside the years 1 to 9999 has no line.
+    `file` is where the poller keeps the item: a folder by agency and UTC poll date, a file per poll.
+    """
+    rows = classified.filter(F.col("reason").isNull()).select(
+        "response_id", "agency_id", epoch_seconds("poll_ts").alias("poll"),
+        F.date_format(poll_date("poll_ts"), "yyyy-MM-dd").alias("date"), F.posexplode("items").alias("item_pos", "item"))
+    age = F.from_json("item", "seconds_since_report double", JSON_NUMBERS)["seconds_since_report"]
+    fields = F.to_json(F.map_filter(F.from_json("item", "map<string,variant>"), lambda name, _: name != "event_ts"))
+    event = F.when(fits_timestamp("poll", age), F.col("poll") - age.cast("long"))
+    line = F.concat(F.substring("fields", F.lit(1), F.length("fields") - 1), F.when(F.col("fields") == "{}", "").otherwise(","),
+                    F.lit('"event_ts":'), F.col("event").cast("string"), F.lit("}"))
+    file = F.concat(F.lit("agency_id="), "agency_id", F.lit("/local_date="), "date", F.lit("/"),
+                    F.col("poll").cast("string"), F.lit(".json"))
+    return rows.withColumns({"fields": fields, "event": event}).select(
+        "response_id", F.col("item_pos").cast("int").alias("item_pos"), "agency_id", file.alias("file"),
+        line.alias("line"))
+
+
 def rejects(classified: DataFrame, items: DataFrame) -> DataFrame:
     """Refused responses (`unknown_agency`, `bad_body`) and items (`bad_item`)."""
     bad_responses = classified.filter(F.col("reason").isNotNull()).select(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingpaths.config import BUCKET_SECONDS, GAP_SECONDS, SERVICE_TZ
-from pingpaths.functions.columns import epoch_seconds, local_date, local_date_of_epoch
+from pingpaths.functions.columns import epoch_seconds, great_circle_m, local_date, local_date_of_epoch
 from pingpaths.operators.pings import PATH_KEY, VEHICLE_KEY, prepared_pings
 from pingpaths.operators.segments import cell_starts, mark_keyed, mark_segments
 
@@ -53,6 +53,22 @@ def vehicle_points(pings: DataFrame, gap: int = GAP_SECONDS, prefer: str = "file
                          break_on_change=True, inclusive=True)
 
 
+def path_steps(pings: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """One row per pair of consecutive points of each keyed path, with distance and speed.
+
+    Every second has one point, so carrying the position along with the time order does not change it.
+    """
+    marked = mark_segments(prepared_pings(pings, PATH_KEY), PATH_KEY, "ts", gap, order_cols=["longitude", "latitude"])
+    metres = great_circle_m("from_lng", "from_lat", "to_lng", "to_lat")
+    return (marked.filter(~F.col("is_start"))
+            .select(*PATH_KEY, F.col("path_start").alias("start_ts"), F.col("prev_ts").alias("from_ts"),
+                    F.col("ts").alias("to_ts"), F.col("prev_longitude").alias("from_lng"),
+                    F.col("prev_latitude").alias("from_lat"), F.col("longitude").alias("to_lng"),
+                    F.col("latitude").alias("to_lat"))
+            .withColumn("distance_m", metres)
+            .withColumn("speed_mps", F.col("distance_m") / (F.col("to_ts") - F.col("from_ts"))))
+
+
 def path_points(points: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:
     """One row per point of each path, with its 0-based place in time order.
 

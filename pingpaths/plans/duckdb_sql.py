@@ -565,7 +565,25 @@ FEED_RESPONSE_HEALTH_SQL = r"""
     FROM x GROUP BY ALL
 """
 
+PATH_SPEEDS_SQL = f"""
+    WITH k AS ({_KEYED}),
+    s AS (
+      SELECT agency_id, vehicle_id, route_id, run_id, min(ts) OVER p AS start_ts,
+             lag(ts) OVER w AS from_ts, ts AS to_ts, lag(longitude) OVER w AS from_lng, lag(latitude) OVER w AS from_lat,
+             longitude AS to_lng, latitude AS to_lat
+      FROM k WINDOW p AS (PARTITION BY agency_id, vehicle_id, route_id, run_id, seg),
+                    w AS (PARTITION BY agency_id, vehicle_id, route_id, run_id, seg ORDER BY ts)),
+    d AS (
+      SELECT *, 2 * 6371000 * asin(sqrt(pow(sin(radians(to_lat - from_lat) / 2), 2)
+             + cos(radians(from_lat)) * cos(radians(to_lat)) * pow(sin(radians(to_lng - from_lng) / 2), 2))) AS distance_m
+      FROM s WHERE from_ts IS NOT NULL)
+    SELECT *, distance_m / (to_ts - from_ts) AS speed_mps FROM d
+"""
+
+PING_LAKE_COMPACTION_SQL = "SELECT DISTINCT * FROM landed_pings"
+
 BY_QUERY = {
+    "ping_lake_compaction": PING_LAKE_COMPACTION_SQL,
     "batch_paths_rebuild": KEYED_PATHS_SQL,
     "build_paths_by_vehicle": VEHICLE_PATHS_SQL,
     "ping_dedup": PING_DEDUP_SQL,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pingpaths.config import GAP_SECONDS, job_dir
+from pingpaths.config import GAP_SECONDS, checkpointed, job_dir
 from pingpaths.operators import catalog as cat
 from pingpaths.operators import feed as FD
 from pingpaths.operators import paths as P
@@ -59,6 +59,45 @@ def feed_ingest_to_lake(spark: SparkSession, tables_dir: str, agencies: Sequence
     return store.read_store(spark, f"{out}/lake", INGESTED_PINGS).select(*INGESTED)
 
 
+# Pings as the poller's JSON lines hold them; the folders give agency and date.
+JSON_PINGS = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("route_id", T.StringType()),
+    T.StructField("run_id", T.StringType()), T.StructField("longitude", T.DoubleType()),
+    T.StructField("latitude", T.DoubleType()), T.StructField("seconds_since_report", T.DoubleType()),
+    T.StructField("heading", T.DoubleType()), T.StructField("predictable", T.BooleanType()),
+    T.StructField("event_ts", T.LongType()), T.StructField("agency_id", T.StringType()),
+    T.StructField("local_date", T.StringType()),
+])
+
+
+def read_json_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """A lake of JSON lines as landed pings; ids stay text, and a file's name is its poll time."""
+    rows = spark.read.schema(JSON_PINGS).json(lake_dir)
+    return rows.withColumns({
+        "file_epoch": F.regexp_extract("_metadata.file_name", r"^(-?\d+)", 1).try_cast("long"),
+        "event_ts": F.timestamp_seconds("event_ts")})
+
+
+def feed_to_json_lake(spark: SparkSession, tables_dir: str, agencies: Sequence[str] = KNOWN_AGENCIES,
+                      output_dir: str | None = None) -> DataFrame:
+    """Lands feed items as JSON lines with all their fields, one file per agency and poll.
+
+    Files are replaced as a whole, so landing the same responses again adds nothing. Refused responses
+    and items go to a quarantine table. Read the lake with `read_json_lake`.
+    """
+    out = output_dir or job_dir(spark, "feed_to_json_lake", tables_dir)
+    classified = FD.classify_responses(feed_responses(spark, tables_dir), agencies)
+    items = checkpointed(FD.json_lines(classified))
+    landed = items.filter(F.col("line").isNotNull())
+    store.publish_files(landed.select("file", F.struct("response_id", "item_pos").alias("seq"), "line"),
+                        f"{out}/lake", "file", "seq", "line")
+    refused = classified.filter(F.col("reason").isNotNull()).select(
+        "response_id", F.lit(None).cast("int").alias("item_pos"), "agency_id", "reason")
+    store.replace_table(refused.unionByName(items.filter(F.col("line").isNull()).select(
+        "response_id", "item_pos", "agency_id", F.lit("bad_item").alias("reason"))), f"{out}/quarantine")
+    return landed.select("response_id", "item_pos", "file", "line")
+
+
 def ingest_rejects(spark: SparkSession, tables_dir: str, agencies: Sequence[str] = KNOWN_AGENCIES) -> DataFrame:
     """Every refused response and item, with its reason."""
     return ingest(feed_responses(spark, tables_dir), agencies)[1]

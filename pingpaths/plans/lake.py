@@ -17,7 +17,7 @@ from pingpaths.functions.columns import epoch_seconds, hour_start, local_date, l
 from pingpaths.operators import catalog as cat
 from pingpaths.operators import paths as P
 from pingpaths.operators import pings as G
-from pingpaths.schemas import BUILT_PATHS, PATH_COLUMNS
+from pingpaths.schemas import BUILT_PATHS, LANDED_PINGS, PATH_COLUMNS
 from pingpaths.sources import store
 from pingpaths.sources.tables import landed_pings, route_responses
 
@@ -80,6 +80,16 @@ def vehicle_last_seen(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT
     return G.last_seen(_pings(spark, tables_dir), as_of)
 
 
+def ping_lake_compaction(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrites the ping lake without rows that landed twice, in few files per agency and date.
+
+    The compacted lake is a new version that readers see once it is complete.
+    """
+    out = output_dir or job_dir(spark, "ping_lake_compaction", tables_dir)
+    store.replace_table(landed_pings(spark, tables_dir).distinct(), out, ["agency_id", "local_date"])
+    return store.read_current(spark, out, LANDED_PINGS).select(*LANDED_PINGS.names)
+
+
 # ---------------------------------------------------------------- path building
 
 def path_store(spark: SparkSession, tables_dir: str) -> str:
@@ -109,12 +119,13 @@ def service_date_backfill(spark: SparkSession, tables_dir: str, service_date: st
     """Rebuilds the keyed paths of one service date from the whole lake.
 
     Pings of other dates still shape the paths that cross into it. Only that
-    date's partitions of the path store are overwritten.
+    date's partitions of the path store are overwritten, also those of agencies
+    that no longer have a path on it.
     """
     out = output_dir or path_store(spark, tables_dir)
     day = (P.collect_paths(P.keyed_points(_pings_for_day(spark, tables_dir, service_date, gap), gap))
            .filter(F.col("local_date") == F.lit(service_date).cast("date")).select(*PATH_COLUMNS))
-    store.overwrite_partitions(day, out, ["agency_id", "local_date"])
+    store.overwrite_slice(day, out, ["agency_id", "local_date"], f"agency_id=*/local_date={service_date}")
     return (store.read_store(spark, out, BUILT_PATHS)
             .filter(F.col("local_date") == F.lit(service_date).cast("date"))
             .select(*PATH_COLUMNS))
@@ -161,6 +172,27 @@ def path_stats(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS) ->
     return P.summarize_paths(P.keyed_points_detailed(_pings(spark, tables_dir), gap))
 
 
+def path_speed_profile(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS) -> DataFrame:
+    """Distance and speed between consecutive points of every keyed path, to find fixes that jump."""
+    return P.path_steps(_pings(spark, tables_dir), gap)
+
+
+def corridor_speeds(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS, cell_degrees: float = 0.01,
+                    tz: str = SERVICE_TZ, accuracy: int = 10000) -> DataFrame:
+    """Median speed of vehicles per local hour of day and grid cell, to find slow corridors.
+
+    A step between two points counts for the place and hour of its first point. The median comes from a
+    sketch of bounded size, which partial aggregation merges, so a busy cell is no burden to one task.
+    """
+    per = round(1 / cell_degrees)
+    steps = P.path_steps(_pings(spark, tables_dir), gap)
+    return (steps.groupBy("agency_id", local_hour(F.timestamp_seconds("from_ts"), tz).alias("local_hour"),
+                          F.floor(F.col("from_lng") * per).cast("int").alias("cell_x"),
+                          F.floor(F.col("from_lat") * per).cast("int").alias("cell_y"))
+            .agg(F.count(F.lit(1)).alias("steps"),
+                 F.percentile_approx("speed_mps", 0.5, accuracy).alias("median_mps")))
+
+
 def midnight_spanning_paths(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS,
                             tz: str = SERVICE_TZ) -> DataFrame:
     """Keyed paths whose first and last points fall on different local dates."""

@@ -13,7 +13,7 @@ from pingpaths.operators import paths as P
 from pingpaths.operators import pings as G
 from pingpaths.operators import stored as S
 from pingpaths.operators.pings import PATH_KEY
-from pingpaths.schemas import BUILT_PATHS, PATH_COLUMNS
+from pingpaths.schemas import BUILT_PATHS, PATH_COLUMNS, STORED_PATHS
 from pingpaths.sources import store
 from pingpaths.sources.tables import landed_pings, open_paths, route_responses, stored_paths
 
@@ -165,12 +165,14 @@ def geojson_export(spark: SparkSession, tables_dir: str, min_points: int = MIN_P
                    output_dir: str | None = None) -> DataFrame:
     """Writes one GeoJSON file per export name, replacing an earlier export of that name.
 
-    Files are written from ordered lines (`export_lines`), so even the largest
-    day is streamed to its file rather than built as one value. Returns the
+    Files are named `<export name>.geojson` and written from ordered lines
+    (`export_lines`), so even the largest day is streamed to its file rather
+    than built as one value. Returns the
     collections, one row per export name.
     """
     out = output_dir or job_dir(spark, "geojson_export", tables_dir)
-    store.write_text_lines(export_lines(spark, tables_dir, min_points), out, "export_name", "seq", "line")
+    lines = export_lines(spark, tables_dir, min_points).withColumn("file", F.concat("export_name", F.lit(".geojson")))
+    store.publish_files(lines, out, "file", "seq", "line")
     return geojson_collections(spark, tables_dir, min_points)
 
 
@@ -226,6 +228,19 @@ def newest_open_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return newest_state(open_paths(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- JSON lines
+
+def stored_paths_json(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the path store as JSON lines in folders by agency and date, and returns its lines read back."""
+    out = output_dir or job_dir(spark, "stored_paths_json", tables_dir)
+    folders = ["agency_id", "local_date"]
+    store.replace_table(stored_paths(spark, tables_dir), out, folders, file_format="json")
+    rows = store.read_current(spark, out, STORED_PATHS, file_format="json")
+    return rows.select(
+        F.concat(F.lit("agency_id="), "agency_id", F.lit("/local_date="), "local_date").alias("directory"),
+        F.to_json(F.struct(*[c for c in STORED_PATHS.names if c not in folders])).alias("line"))
+
+
 # ---------------------------------------------------------------- upkeep
 
 def stored_path_compaction(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS,

@@ -16,11 +16,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replaces the partitions present in `df` and keeps all others.
 
@@ -31,6 +34,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .partitionBy(*partition_cols).parquet(path))
 
 
+def partition_files(spark: SparkSession, path: str, pattern: str) -> set[str]:
+    """Paths of the stored files in the partitions whose folders match `pattern`."""
+    fs, hpath = _fs(spark, f"{path.rstrip('/')}/{pattern}/part-*")
+    return {str(f.getPath()) for f in fs.globStatus(hpath) or []}
+
+
+def overwrite_slice(df: DataFrame, path: str, partition_cols: Sequence[str], pattern: str) -> None:
+    """Replaces all partitions whose folders match `pattern`, also those for which `df` has no rows.
+
+    Dynamic overwrite leaves a partition without new rows as it was. Such partitions still hold files
+    from before; they are overwritten with no rows.
+    """
+    spark = df.sparkSession
+    before = partition_files(spark, path, pattern)
+    overwrite_partitions(df, path, partition_cols)
+    stale = before & partition_files(spark, path, pattern)
+    nothing = df.drop(*partition_cols).limit(0)
+    for folder in sorted({f.rpartition("/")[0] for f in stale}):
+        nothing.write.mode("overwrite").parquet(folder)
+
+
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a partitioned store with a fixed schema; partition values keep their types."""
     return spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -72,7 +96,7 @@ def _read_text_file(spark: SparkSession, path: str) -> str | None:
 
 
 def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
-                  version: str | None = None) -> str:
+                  version: str | None = None, file_format: str = "parquet") -> str:
     """Writes `df` as a new version below `path` and commits it last.
 
     Readers follow the `_CURRENT` pointer, so they see either the previous
@@ -83,10 +107,11 @@ def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
     spark = df.sparkSession
     version = version or uuid.uuid4().hex
     target = f"{path.rstrip('/')}/v={version}"
-    writer = df.write.mode("overwrite")
     if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(target)
+        writer = df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols)
+    else:
+        writer = df.write
+    writer.mode("overwrite").format(file_format).save(target)
     _write_text_file(spark, f"{path.rstrip('/')}/_CURRENT", json.dumps({"version": version}))
     return target
 
@@ -96,13 +121,14 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return json.loads(text)["version"] if text else None
 
 
-def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_current(spark: SparkSession, path: str, schema: T.StructType,
+                 file_format: str = "parquet") -> DataFrame | None:
     """The committed version of a table written by `replace_table`, or None."""
     version = current_version(spark, path)
     if version is None:
         return None
     target = f"{path.rstrip('/')}/v={version}"
-    return spark.read.schema(schema).option("basePath", target).parquet(target)
+    return spark.read.schema(schema).option("basePath", target).format(file_format).load(target)
 
 
 def append_new(df: DataFrame, path: str, identity: Sequence[str], schema: T.StructType,
@@ -140,11 +166,30 @@ def append_new(df: DataFrame, path: str, identity: Sequence[str], schema: T.Stru
     writer.parquet(path)
 
 
-def write_text_lines(df: DataFrame, path: str, name_col: str, order_col: str, line_col: str) -> None:
-    """Writes one text file per name from numbered lines, replacing an earlier file of that name.
+def publish_files(df: DataFrame, path: str, name_col: str, order_col: str, line_col: str) -> None:
+    """Writes one text file per name from ordered lines, under that very name below `path`.
 
-    All lines of a name go to one task and are written in `order_col` order.
+    A name may hold folders. An earlier file of the same name is replaced in one step; other files stay
+    as they are. Spark writes the files to a folder of their own first, each from one task; then they
+    are moved to their places, which only touches names, not contents.
     """
+    spark = df.sparkSession
+    staged = f"{path.rstrip('/')}/_staged-{uuid.uuid4().hex}"
     (df.repartition(name_col).sortWithinPartitions(name_col, order_col).select(name_col, line_col)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
-     .partitionBy(name_col).text(path))
+     .write.option("lineSep", "\n").partitionBy(name_col).text(staged))
+    fs, root = _fs(spark, staged)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(root.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename = getattr(hadoop, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+
+    def move(file) -> None:
+        name = unquote(file.getParent().getName().partition("=")[2])
+        target = hadoop.Path(f"{path.rstrip('/')}/{name}")
+        fs.mkdirs(target.getParent())
+        context.rename(file, target, replace)
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(move, [f.getPath() for f in fs.globStatus(hadoop.Path(f"{staged}/*/part-*")) or []]))
+    fs.delete(root, True)

@@ -85,13 +85,19 @@ _MARK = T.StructType([T.StructField("max_event_ts", T.TimestampType())])
 
 def start_late_report(valid: DataFrame, report_dir: str, mark_dir: str, checkpoint: str,
                       lateness_seconds: int = 5, available_now: bool = True, every: str | None = None):
-    """Counts, per micro-batch and agency, the pings behind the event-time watermark."""
+    """Counts, per micro-batch and agency, the pings that Spark drops as late.
+
+    Spark drops a batch's late rows by the watermark of the batch before, which knows the events up to
+    the one before that.
+    """
     def report(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = _read_version(spark, mark_dir, batch_id - 1, _MARK)
         prev_max = prev.first()[0] if prev is not None else None
-        wm = (F.lit(prev_max).cast("timestamp") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-              if prev_max is not None else F.lit(None).cast("timestamp"))
+        before = _read_version(spark, mark_dir, batch_id - 2, _MARK)
+        known = before.first()[0] if before is not None else None
+        wm = (F.lit(known).cast("timestamp") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
+              if known is not None else F.lit(None).cast("timestamp"))
         counts = batch.groupBy("agency_id").agg(
             F.count(F.lit(1)).alias("pings"),
             F.count(F.when(F.col("event_ts") <= wm, 1)).alias("late"))
@@ -200,18 +206,21 @@ def _apply_minutes(state: DataFrame, ready: DataFrame, out: str, gap: int, perio
 
 
 def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int = GAP_SECONDS,
-                  period: int = POLL_SECONDS, redelivery_window: str = "1 day", available_now: bool = True,
-                  every: str | None = "1 minute"):
+                  period: int = POLL_SECONDS, available_now: bool = True, every: str | None = "1 minute"):
     """Advances the open paths with each micro-batch of queued messages.
 
-    Redeliveries are dropped by Spark's stateful deduplication on the message
-    id; its state lasts `redelivery_window` of receipt time, so it stays
-    bounded. The newest minute of a batch may still be incomplete, so it is
+    A message counts in the batch that first delivers it, by its earliest
+    delivery there. A redelivery may come at any time, so the stream's state
+    keeps every message id. The newest minute of a batch may still be incomplete, so it is
     held as pending until a later minute arrives; minutes before it are
     replayed in order.
     """
-    first_deliveries = (messages.withWatermark("received_ts", redelivery_window)
-                        .dropDuplicatesWithinWatermark(["message_id"]))
+    # Within a micro-batch, current_timestamp() is one fixed instant, the same if the batch is repeated.
+    fields = [c for c in messages.columns if c != "message_id"]
+    first_deliveries = (
+        messages.withColumn("_batch", F.current_timestamp()).groupBy("message_id")
+        .agg(F.min("_batch").alias("_first"), F.min_by(F.struct(*fields), F.struct("received_ts", "body")).alias("_m"))
+        .filter(F.col("_first") == F.current_timestamp()).select("message_id", "_m.*"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -232,7 +241,8 @@ def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int =
             held = pool.filter(minute == newest)
         _write_version(held, f"{out}/pending", batch_id)
         _write_version(new_state, f"{out}/state", batch_id)
-    writer = first_deliveries.writeStream.foreachBatch(step).option("checkpointLocation", f"{out}/checkpoint")
+    writer = (first_deliveries.writeStream.outputMode("update").foreachBatch(step)
+              .option("checkpointLocation", f"{out}/checkpoint"))
     return start(writer, available_now, every)
 
 

@@ -74,3 +74,15 @@ def test_job_matches_duckdb_sql(spark, data_dir, duck, scale, name):
     expect = rows(ref.to_dict("records"), columns)
     actual = rows([r.asDict(recursive=True) for r in got.collect()], columns)
     assert actual == expect
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_speeds_match_duckdb_sql(spark, data_dir, duck, scale):
+    """Distances may differ in the last digits, so they are compared by value."""
+    folder = f"{data_dir}/{scale}"
+    key = ["agency_id", "vehicle_id", "route_id", "run_id", "to_ts"]
+    ref = duck(folder).sql(duckdb_sql.PATH_SPEEDS_SQL).df()
+    got = lake.path_speed_profile(spark, folder).toPandas()
+    assert list(got.columns) == list(ref.columns) and len(got) == len(ref)
+    tables = [t.fillna({"run_id": ""}).sort_values(key, ignore_index=True) for t in (got, ref)]
+    pd.testing.assert_frame_equal(*tables, check_dtype=False, rtol=1e-6, atol=1e-6)

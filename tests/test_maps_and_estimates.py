@@ -1,6 +1,7 @@
 """GeoJSON jobs against a plain-Python renderer, and approximate jobs against exact answers."""
 
 import json
+import os
 import math
 
 import duckdb
@@ -145,8 +146,25 @@ def test_export_files_hold_the_collections(spark, data_dir, scratch):
                    for r in stored.geojson_export(spark, folder, output_dir=f"{scratch}/exports").collect()}
     stored.geojson_export(spark, folder, output_dir=f"{scratch}/exports")
     files = {}
-    for d in glob.glob(f"{scratch}/exports/export_name=*"):
-        parts = [p for p in glob.glob(f"{d}/part-*") if not p.endswith(".crc")]
-        assert len(parts) == 1
-        files[d.split("export_name=", 1)[1]] = json.loads(open(parts[0]).read())
+    for path in glob.glob(f"{scratch}/exports/*"):
+        name, extension = os.path.splitext(os.path.basename(path))
+        assert extension == ".geojson"
+        files[name] = json.loads(open(path).read())
     assert files == collections
+
+
+def test_corridor_medians_lie_near_the_exact_ones(spark, data_dir):
+    import datetime as dt
+    import math
+    from zoneinfo import ZoneInfo
+    folder = f"{data_dir}/sf0.01"
+    speeds = {}
+    for r in lake.path_speed_profile(spark, folder).collect():
+        hour = dt.datetime.fromtimestamp(r.from_ts, ZoneInfo("America/Los_Angeles")).hour
+        speeds.setdefault((r.agency_id, hour, math.floor(r.from_lng * 100), math.floor(r.from_lat * 100)), []).append(r.speed_mps)
+    got = {tuple(r[:4]): r for r in lake.corridor_speeds(spark, folder).collect()}
+    assert got.keys() == speeds.keys()
+    for key, values in speeds.items():
+        values.sort()
+        low, high = math.floor(0.49 * (len(values) - 1)), math.ceil(0.51 * (len(values) - 1))
+        assert got[key].steps == len(values) and values[low] <= got[key].median_mps <= values[high]

@@ -175,6 +175,48 @@ def test_watermarked_session_stream_scenario(spark, scratch):
     assert late == {0: 0, 1: 0, 2: 0, 3: 1}
 
 
+def test_late_report_counts_what_spark_drops(spark, scratch):
+    batches = [[0, 100], [2000], [50, 1000], [1500, 3000], [2500, 1994, 1995, 2996]]  # seconds after a base
+    parts = []
+    for i, batch in enumerate(batches):
+        rows = [("bus", "v", "r", None, BASE + t, 1.0, 2.0, BASE + 10 * i) for t in batch]
+        landed(spark, rows).coalesce(1).write.parquet(f"{scratch}/parts/{i}")
+        parts.append(f"{scratch}/parts/{i}")
+    _stage(parts, f"{scratch}/source", len(parts))
+    stream = lambda: G.lake_pings(spark.readStream.schema(LANDED_PINGS).option("maxFilesPerTrigger", 1)
+                                  .parquet(f"{scratch}/source"))
+    query = (stream().withWatermark("event_ts", "5 seconds").dropDuplicates([*G.PATH_KEY, "event_ts"]).writeStream
+             .format("noop").option("checkpointLocation", f"{scratch}/a").trigger(availableNow=True).start())
+    query.awaitTermination()
+    dropped = {p.batchId: p.stateOperators[0].numRowsDroppedByWatermark for p in query.recentProgress if p.numInputRows}
+    B.start_late_report(stream(), f"{scratch}/report", f"{scratch}/mark", f"{scratch}/b")
+    late = {r.batch_id: r.late for r in spark.read.schema(B.LATE_REPORT).parquet(f"{scratch}/report").collect()}
+    assert late == dropped and sum(late.values()) > 0
+
+
+def test_updater_stream_ignores_redeliveries_days_later(spark, scratch):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 9, 8, 0, tzinfo=dt.timezone.utc)
+    attributes = {"agency_id": "a", "vehicle_id": "v", "route_id": "r"}
+
+    def message(name, seconds, at):
+        received = t0 + dt.timedelta(seconds=seconds)
+        return (name, received, "a", "d", f"[1.5, 2.5, {t0.timestamp() + at}]", attributes)
+
+    batches = [[message("m1", 70, 5), message("m1", 5, 5), message("m2", 65, 60)],
+               [message("m1", 2 * 86400, 5), message("m3", 2 * 86400, 2 * 86400)], [message("m4", 2 * 86400 + 60, 2 * 86400 + 60)]]
+    initial = spark.createDataFrame([], "agency_id string, vehicle_id string, route_id string, run_id string, "
+                                        "coordinates array<struct<lng:double,lat:double,ts:double>>")
+    source, out = f"{scratch}/source", f"{scratch}/updater"
+    for batch in batches:
+        spark.createDataFrame(batch, PING_MESSAGES).coalesce(1).write.mode("append").parquet(source)
+        B.start_updater(spark.readStream.schema(PING_MESSAGES).parquet(source), initial, out)
+    B.flush_updater(spark, initial, out)
+    opened = store.read_current(spark, f"{out}/state", B.UPDATER_STATE).collect()
+    closed = store.read_store(spark, f"{out}/completed", S.COMPLETED_STATE).collect()
+    assert [r.n_points for r in opened] == [2] and [r.n_points for r in closed] == [2]
+
+
 def test_trigger_every_interval_runs_until_stopped(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     out = f"{scratch}/ingest"
