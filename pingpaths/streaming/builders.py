@@ -166,7 +166,7 @@ def publish_backfill(spark: SparkSession, out: str, gap: int = GAP_SECONDS) -> D
     else:
         points = spark.createDataFrame([], HELD)
     paths = S.rebuild(S.pooled_points(points, ["file_epoch", "longitude", "latitude"], gap=gap), gap)
-    store.replace_table(paths.select(*PATH_COLUMNS), f"{out}/paths")
+    store.replace_table(paths.select(*PATH_COLUMNS), f"{out}/paths", ["agency_id", "local_date"])
     return store.read_current(spark, f"{out}/paths", BUILT_PATHS)
 
 
