@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pingpaths.config import BUCKET_SECONDS, GAP_SECONDS, SERVICE_TZ
 from pingpaths.functions.columns import epoch_seconds, great_circle_m, local_date, local_date_of_epoch
 from pingpaths.operators.pings import PATH_KEY, VEHICLE_KEY, prepared_pings
-from pingpaths.operators.segments import cell_starts, mark_keyed, mark_segments
+from pingpaths.operators.segments import cell_starts, mark_keyed, mark_segments, partition_columns
 
 
 def keyed_points(pings: DataFrame, gap: int = GAP_SECONDS, prefer: str = "file_epoch") -> DataFrame:
@@ -162,23 +162,33 @@ def path_extents(points: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:
         (F.col("latest_ts") - F.col("path_start")).alias("duration_s"), "n_points")
 
 
-def summarize_paths(points: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:
-    """One row per path with its extent and shape, without gathering its points.
+def summarize_paths(pings: DataFrame, gap: int = GAP_SECONDS, tz: str = SERVICE_TZ) -> DataFrame:
+    """One row per keyed path with its extent and shape, without gathering its points.
 
-    Needs `prev_ts` and `is_start` (see `keyed_points_detailed`).
+    Points are reduced to cells of `gap` seconds where they were deduplicated. Paths break only between
+    cells, so a path's figures come from its cells, and the pings are read and shuffled once.
     """
-    return points.groupBy(*PATH_KEY, "path_start").agg(
-        F.max("ts").alias("latest_ts"),
-        F.count(F.lit(1)).alias("n_points"),
-        F.max(F.when(~F.col("is_start"), F.col("ts") - F.col("prev_ts"))).alias("max_gap_s"),
-        F.min("longitude").alias("min_lng"), F.max("longitude").alias("max_lng"),
-        F.min("latitude").alias("min_lat"), F.max("latitude").alias("max_lat"),
-    ).select(
-        *PATH_KEY, local_date_of_epoch("path_start", tz).alias("local_date"),
-        F.col("path_start").alias("start_ts"), "latest_ts",
-        (F.col("latest_ts") - F.col("path_start")).alias("duration_s"), "n_points",
-        F.coalesce("max_gap_s", F.lit(0)).cast("long").alias("max_gap_s"),
-        "min_lng", "max_lng", "min_lat", "max_lat")
+    cell = partition_columns(PATH_KEY)
+    silence = F.col("ts") - F.lag("ts").over(Window.partitionBy(*cell).orderBy("ts"))
+    box = {"min_lng": F.min("longitude"), "max_lng": F.max("longitude"),
+           "min_lat": F.min("latitude"), "max_lat": F.max("latitude")}
+    cells = (prepared_pings(pings, PATH_KEY, bucket_seconds=gap).withColumn("_silence", silence)
+             .groupBy(*PATH_KEY, *cell)
+             .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n"),
+                  F.max("_silence").alias("_silence"), *[c.alias(name) for name, c in box.items()]))
+    along = Window.partitionBy(*PATH_KEY).orderBy(cell[-1])
+    cells = cells.withColumn("_wait", F.col("_first") - F.lag("_last").over(along))
+    joins = F.coalesce(F.col("_wait") <= gap, F.lit(False))
+    cells = cells.withColumns({
+        "_path": F.sum((~joins).cast("int")).over(along.rowsBetween(Window.unboundedPreceding, 0)),
+        "_silence": F.greatest("_silence", F.when(joins, F.col("_wait")))})
+    paths = cells.groupBy(*PATH_KEY, "_path").agg(
+        F.min("_first").alias("start_ts"), F.max("_last").alias("latest_ts"), F.sum("_n").alias("n_points"),
+        F.coalesce(F.max("_silence"), F.lit(0)).cast("long").alias("max_gap_s"),
+        *[(F.min if name.startswith("min") else F.max)(name).alias(name) for name in box])
+    return paths.select(
+        *PATH_KEY, local_date_of_epoch("start_ts", tz).alias("local_date"), "start_ts", "latest_ts",
+        (F.col("latest_ts") - F.col("start_ts")).alias("duration_s"), "n_points", "max_gap_s", *box)
 
 
 def path_days(points: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:

@@ -37,6 +37,13 @@ def ingest(responses: DataFrame, agencies: Sequence[str] = KNOWN_AGENCIES, stric
     return FD.items_to_pings(items), FD.rejects(classified, items)
 
 
+def ingest_and_land(responses: DataFrame, agencies: Sequence[str], lake_dir: str, quarantine_dir: str) -> None:
+    """Lands a set of responses. Their items are parsed once and kept, as several outputs need them."""
+    classified = FD.classify_responses(responses, agencies)
+    items = checkpointed(FD.explode_items(classified))
+    land(FD.items_to_pings(items), FD.rejects(classified, items), lake_dir, quarantine_dir)
+
+
 def land(pings: DataFrame, rejects: DataFrame, lake_dir: str, quarantine_dir: str) -> None:
     """Appends pings to the lake and refusals to the quarantine, each row once.
 
@@ -54,8 +61,7 @@ def feed_ingest_to_lake(spark: SparkSession, tables_dir: str, agencies: Sequence
                         output_dir: str | None = None) -> DataFrame:
     """Validates raw feed responses, lands their pings by agency and date, quarantines the rest."""
     out = output_dir or job_dir(spark, "feed_ingest", tables_dir)
-    pings, rejected = ingest(feed_responses(spark, tables_dir), agencies)
-    land(pings, rejected, f"{out}/lake", f"{out}/quarantine")
+    ingest_and_land(feed_responses(spark, tables_dir), agencies, f"{out}/lake", f"{out}/quarantine")
     return store.read_store(spark, f"{out}/lake", INGESTED_PINGS).select(*INGESTED)
 
 
@@ -118,10 +124,11 @@ def feed_to_paths(spark: SparkSession, tables_dir: str, agencies: Sequence[str]
     """From raw feed responses to keyed paths in one job.
 
     Twins at one key and second keep the earliest poll, then the smallest
-    position; zero fixes are dropped before deduplication.
+    position; zero fixes are dropped before deduplication. The bodies are
+    parsed once; path building reads the resulting pings twice.
     """
     pings = ingest(feed_responses(spark, tables_dir), agencies)[0]
-    pings = pings.filter((F.col("longitude") != 0) & (F.col("latitude") != 0))
+    pings = checkpointed(pings.filter((F.col("longitude") != 0) & (F.col("latitude") != 0)))
     return P.collect_paths(P.keyed_points(pings, gap, prefer="poll_epoch")).select(*PATH_COLUMNS)
 
 

@@ -169,7 +169,7 @@ def rebuilt_path_points(spark: SparkSession, tables_dir: str, gap: int = GAP_SEC
 
 def path_stats(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS) -> DataFrame:
     """Duration, points, longest inner silence and bounding box of every keyed path."""
-    return P.summarize_paths(P.keyed_points_detailed(_pings(spark, tables_dir), gap))
+    return P.summarize_paths(_pings(spark, tables_dir), gap)
 
 
 def path_speed_profile(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS) -> DataFrame:

@@ -47,8 +47,7 @@ def start_feed_ingest(responses: DataFrame, lake_dir: str, quarantine_dir: str,
                       agencies=FEED.KNOWN_AGENCIES, available_now: bool = True, every: str | None = None):
     """Lands each micro-batch of feed responses; rows are appended by identity."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        pings, rejected = FEED.ingest(batch, agencies)
-        FEED.land(pings, rejected, lake_dir, quarantine_dir)
+        FEED.ingest_and_land(batch, agencies, lake_dir, quarantine_dir)
     writer = responses.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, every)
 

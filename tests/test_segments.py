@@ -110,10 +110,10 @@ def test_layovers_follow_vehicle_paths(spark):
 
 def test_path_stats_max_gap_across_buckets(spark):
     rows = [("a", "1", "r", "x", BASE + t, -117.0, 33.0) for t in (0, 100, 650, 1100)]
-    pts = P.keyed_points_detailed(G.lake_pings(landed(spark, rows)), bucket_seconds=300)
-    s = P.summarize_paths(pts).collect()
+    pings = G.lake_pings(landed(spark, rows))
+    s = P.summarize_paths(pings).collect()
     assert [(r.n_points, r.max_gap_s, r.duration_s) for r in s] == [(4, 550, 1100)]
-    assert P.summarize_paths(pts).filter(F.col("max_gap_s") > 600).count() == 0
+    assert P.summarize_paths(pings).filter(F.col("max_gap_s") > 600).count() == 0
 
 
 def test_live_paths_at_an_instant_inside_the_lake(spark, data_dir):
