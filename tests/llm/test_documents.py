@@ -131,6 +131,17 @@ def test_personal_data_reports_every_row(docs):
     assert all(set(filter(None, r["strict_spans"].split(","))) <= set(r["spans"].split(",")) for r in found)
 
 
+def test_rare_kinds_are_also_found_by_the_trees(spark):
+    """Made-up personal data, written loosely, in a corpus that holds no well-formed example."""
+    text = "write to jane.doe (at) mailhost dot org or call (555) 010-2030 today, card 4111 1111 1111 1112 end"
+    rows = [(1, text), (2, "on 2024-11-12 we sold 250 000 100 pieces of 1234567890123456 for the house")]
+    found = {r["doc_id"]: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    spans = [s.split(":") for s in found[1]["spans"].split(",")]
+    assert [(k, text[int(a):int(b)]) for k, a, b in spans] == [
+        ("email", "jane.doe (at) mailhost dot org"), ("card", "4111 1111 1111 1112"), ("phone", "555) 010-2030")]
+    assert found[1]["strict_spans"] == found[2]["spans"] == ""
+
+
 def test_slopes_equal_differences_of_the_loss():
     from pingpaths.llm.language import _start
     rng = np.random.default_rng(3)
