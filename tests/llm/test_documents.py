@@ -142,6 +142,15 @@ def test_rare_kinds_are_also_found_by_the_trees(spark):
     assert found[1]["strict_spans"] == found[2]["spans"] == ""
 
 
+def test_numbers_in_one_run_are_found_whole(spark):
+    """Made-up card numbers; the strict pattern reads them as one run of 32 digits or more."""
+    cards = ["4111111111111111 4012888888881881", "4111 1111 1111 1111 4012-8888-8888-1881", "4111111111111111 " * 5]
+    docs = spark.createDataFrame([(i, f"so {c.strip()} it is") for i, c in enumerate(cards)], "doc_id long, text string")
+    spans = {r["doc_id"]: r["spans"] for r in personal_data(docs).collect()}
+    assert spans[0] == "card:3:19,card:20:36" and spans[1] == "card:3:22,card:23:42"
+    assert spans[2] == ",".join(f"card:{3 + 17 * i}:{19 + 17 * i}" for i in range(5))
+
+
 def test_slopes_equal_differences_of_the_loss():
     from pingpaths.llm.language import _start
     rng = np.random.default_rng(3)
