@@ -71,8 +71,8 @@ def license_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTI
     """Licences whose notices occur in whole texts.
 
     Returns a row for each text and licence found: the id, `license`, and `contained`, the largest share of a
-    notice's shingles that the text has. A notice that shares words with one that fits better, as those of two
-    versions do, is not reported. Texts without a notice, null texts and empty ones have no row. Rows that
+    notice's shingles that the text has. A notice is not reported if another one explains all that the text has of
+    it and more, as with two versions of a licence. Texts without a notice, null texts and empty ones have no row. Rows that
     repeat an id are scanned each for itself. Notices of fewer than five words are not searched for.
     """
     text = F.col(text_col).cast("string")
@@ -87,7 +87,8 @@ def license_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTI
     scanned = checkpointed(docs.select(F.col(id_col).alias("id"), text.alias("text"))
                            .select("id", F.expr(found).alias("matches")))
     best = F.expr("""filter(matches, m -> NOT exists(matches, o ->
-        size(o.common) * m.n > size(m.common) * o.n AND arrays_overlap(o.common, m.common)))""")
+        (size(o.common) > size(m.common) OR size(o.common) = size(m.common) AND o.n < m.n)
+        AND size(array_except(m.common, o.common)) = 0))""")
     return (scanned.select("id", F.explode(best).alias("match"))
             .groupBy(F.col("id").alias(id_col), F.col("match.license").alias("license"))
             .agg(F.max(F.size("match.common") / F.col("match.n")).alias("contained")))

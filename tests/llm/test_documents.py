@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pingpaths.llm.exact_copies import exact_copies
 from pingpaths.llm.language import UNKNOWN, fit_language_model, language_of, slopes_of_loss
+from pingpaths.llm.license_texts import NOTICES
 from pingpaths.llm.licenses import license_notices
 from pingpaths.llm.mixing import capped_shares, mixed_sources
 from pingpaths.llm.near_copies import near_copies
@@ -187,6 +188,21 @@ def test_licenses_are_found_whole_changed_and_not_elsewhere(spark, odd_docs):
     assert license_notices(odd_docs).count() == 0
 
 
+def test_sister_licenses_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+           "any later version.")
+    bsd = NOTICES["BSD-2-Clause"][-1].replace("Redistributions in", "2. Redistributions in")
+    isc = ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.")
+    texts = {"AGPL-3.0": gnu.format("Affero General"), "LGPL-3.0": gnu.format("Lesser General"), "GPL-3.0": gnu.format("General"),
+             "BSD-2-Clause": bsd, "BSD-3-Clause": NOTICES["BSD-3-Clause"][-1], "MIT ISC": NOTICES["MIT"][-1] + " and then " + isc,
+             "GPL-3.0 AGPL-3.0": gnu.format("General") + " other parts " + gnu.format("Affero General")}
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in license_notices(docs).collect()}
+    assert found == {(i, name) for i, names in enumerate(texts) for name in names.split()}
+
+
 def test_empty_tables_give_empty_results(odd_docs, tokenizer_dir):
     none = odd_docs.where("false")
     for operator in (exact_copies, near_copies, mixed_sources, personal_data, license_notices,
