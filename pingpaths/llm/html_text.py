@@ -24,8 +24,16 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object audio video canvas svg "
-             "math select".split())
+UNSEEN = set("head script style title template noscript iframe noembed noframes datalist object audio video canvas "
+             "select".split())
+#: What may stand in a head; anything else ends it.
+HEAD = set("html head base basefont bgsound link meta title noscript noframes style script template".split())
+DRAWINGS = {"svg", "math"}
+#: Elements of drawings and formulas that hold pages again, that show nothing, and page elements that end a drawing.
+HOLDERS = set("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+UNDRAWN = set("defs desc metadata symbol clippath mask pattern marker annotation annotation-xml mphantom".split())
+ENDS_DRAWING = set("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing "
+                   "menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 BLOCKS = APART | set("address article aside body center dd details dialog div dt fieldset figcaption footer form header "
                      "hgroup hr html legend li main menu nav search section summary tr caption".split())
@@ -89,7 +97,9 @@ class _Page:
         self.items: list[int | None] = []  # the next number of each open list
 
     def text(self, text: str) -> None:
-        if self.hidden:
+        if self.count["head"] and self.open[-1][0] == "head" and text.strip():
+            self._close()
+        if self.hidden or self.count["svg"] and not (self.count["text"] or self.count["foreignobject"]):
             return
         text = html.unescape(text)
         if self.count["pre"]:
@@ -101,7 +111,21 @@ class _Page:
             text = last
         self.flows[-1].words.append(text)
 
+    def _draws(self) -> bool:
+        """Whether the innermost open element belongs to a drawing or formula."""
+        if not (self.count["svg"] or self.count["math"]):
+            return False
+        return next(tag for tag, _ in reversed(self.open) if tag in DRAWINGS or tag in HOLDERS) in DRAWINGS
+
     def start(self, tag: str, attributes: str) -> None:
+        if self.count["head"] and self.open[-1][0] == "head" and tag not in HEAD:
+            self._close()
+        drawn = self._draws()
+        if drawn and tag in ENDS_DRAWING:
+            while self._draws():
+                self._close_within(DRAWINGS, set())
+            drawn = False
+        drawn |= tag in DRAWINGS
         ends, guards = IMPLIED_ENDS.get(tag, (set(), set()))
         if ends and any(self.count[t] for t in ends):
             self._close_within(ends, guards)
@@ -109,8 +133,14 @@ class _Page:
             self._close_within({"p"}, SCOPES)
         if tag in ("td", "th", "tr") and not self.tables:
             tag = "div"  # cells outside a table are plain blocks
-        values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
+        given = list(_ATTRIBUTE.finditer(attributes)) if attributes else []
+        values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in given}
         hides = tag in UNSEEN or "hidden" in values or bool(_HIDING.search(values.get("style", "")))
+        if drawn:
+            if attributes.endswith("/") and not (given and given[-1][4] and given[-1].end() == len(attributes)):
+                return  # closed by itself; a slash that ends a value without quotes belongs to the value
+            hides |= (tag in UNDRAWN or values.get("display") == "none"
+                      or values.get("visibility") in ("hidden", "collapse"))
         if tag in VOID:
             if not self.hidden and tag in ("br", "hr"):
                 self.flows[-1].end_line(tag == "hr")
@@ -144,6 +174,8 @@ class _Page:
             self.flows.append(_Flow())
         elif tag == "q":
             flow.words.append('"')
+        elif tag == "text" and drawn:
+            flow.words.append(" ")
 
     def end(self, tag: str) -> None:
         if self.count[tag]:
@@ -175,6 +207,8 @@ class _Page:
             return
         if tag == "q":
             flow.words.append('"')
+        if tag == "text" and self.count["svg"]:
+            flow.words.append(" ")
         if tag in BLOCKS:
             flow.end_line(tag in APART and not (tag in ("ul", "ol") and len(self.items) > 1))
         if tag in ("ul", "ol", "menu"):
@@ -209,7 +243,7 @@ def visible_text(page: str | None) -> str:
                 out.end(tag)
                 continue
             out.start(tag, match[3])
-            if tag in RAW:
+            if tag in RAW and out.open and out.open[-1][0] == tag:
                 close = re.compile(f"</{re.escape(tag)}(?=[\\s/>])", re.IGNORECASE).search(page, at)
                 until = close.start() if close else len(page)
                 out.text(page[at:until])

@@ -69,3 +69,11 @@ def test_pages_are_laid_out(spark):
     rows = [(1, None), (2, ""), (3, "<p <b> < 3 </i></table><td>cell"), (None, "text"), (4, "<div>" * 5000 + "deep")]
     texts = {r["page_id"]: r["text"] for r in page_texts(spark.createDataFrame(rows, "page_id long, html string")).collect()}
     assert texts[1] == texts[2] == "" and "cell" in texts[3] and texts[None] == "text" and texts[4] == "deep"
+
+
+def test_heads_without_an_end_and_drawings():
+    assert visible_text("<head><title>T</title><h1>Hi</h1><p>text") == "Hi\n\ntext"
+    assert visible_text("<head><meta name=a>\n<title>T</title> bare text") == "bare text"
+    assert visible_text('<p>a <svg width="1" class=\'x\'/> b <svg><title>no</title><path d="M0"/><text>c</text></svg> d') == "a b c d"
+    assert visible_text("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> holds") == "so x=2 holds"
+    assert visible_text("<div><svg><path d='M0'><p>after an open drawing</div>") == "after an open drawing"
