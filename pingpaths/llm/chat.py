@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Template = Callable[[Sequence["Turn"]], str]
-#: A longer conversation is rendered in parts of so many turns, which bounds memory and work.
+#: Where a template treats each turn alone, a longer conversation is rendered in parts of so many turns.
 PART_TURNS = 64
 START, END = "<|im_start|>", "<|im_end|>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -90,8 +90,13 @@ def _conversations(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) ->
 
 
 def formatted_conversations(turns: DataFrame, template: Template = marked_turns, trained_role: str = "assistant",
-                            id_col: str = "conv_id", turn_col: str = "turn") -> DataFrame:
-    """Conversations as training text, in parts of at most 64 turns, with the spans that count for the loss.
+                            id_col: str = "conv_id", turn_col: str = "turn",
+                            turns_alone: bool | None = None) -> DataFrame:
+    """Conversations as training text, with the spans that count for the loss.
+
+    `turns_alone` declares that the template writes each turn without regard to the others, as the default one
+    does. Such conversations come in parts of at most 64 turns, which bounds memory and work. With any other
+    template a conversation is one part, and each turn is rendered with all turns before it.
 
     Returns the id, `part` (from 0), `n_turns`, `formatted`, `loss_spans` (start and end, in code points, of the
     texts of `trained_role`) and `rewritten` (whether the template changed earlier turns). The parts of a
@@ -103,8 +108,9 @@ def formatted_conversations(turns: DataFrame, template: Template = marked_turns,
     """
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opening = len(template([]))
+        alone = template is marked_turns if turns_alone is None else turns_alone
         for conversation, rows in _conversations(batches, ("id", "role", "text")):
-            for part, some in enumerate(itertools.batched(rows, PART_TURNS)):
+            for part, some in enumerate(itertools.batched(rows, PART_TURNS) if alone else [rows]):
                 own = [Turn(role, text) for _, role, text in some]
                 out = render_incrementally(own, template)
                 skip = opening if part else 0

@@ -40,6 +40,22 @@ def test_conversations_keep_nulls_repeats_and_long_ones(spark):
     assert trained == [f"t{i}" for i in range(1, 150, 2)]
 
 
+def test_long_conversations_are_rendered_whole(spark):
+    """Made-up chat turns, and templates that look at the whole conversation."""
+    def with_prompt(turns):
+        return ("" if turns and turns[0].role == "system" else "[be kind]") + "".join(f"<{t.text}>" for t in turns)
+
+    def forgetful(turns):
+        return "".join("<...>" if len(turns) > 100 and i < 9 else f"<{t.text}>" for i, t in enumerate(turns))
+
+    rows = [(1, i, "assistant" if i % 2 else "user", f"t{i}") for i in range(130)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    [whole] = formatted_conversations(turns, with_prompt).collect()
+    assert whole["formatted"] == "[be kind]" + "".join(f"<t{i}>" for i in range(130)) and whole["n_turns"] == 130
+    assert [whole["formatted"][s["start"]:s["end"]] for s in whole["loss_spans"]] == [f"t{i}" for i in range(1, 130, 2)]
+    assert not whole["rewritten"] and any(r["rewritten"] for r in formatted_conversations(turns, forgetful).collect())
+
+
 def test_search_equals_scores_of_all_pairs():
     rng = np.random.default_rng(1)
     for n, spread in ((3, 5), (400, 3), (3000, 300)):
