@@ -49,7 +49,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.concatenate([[0], np.cumsum(sizes)])
             hashes = np.concatenate(sets)
             values = minhashes(hashes, starts, 2 * half)
-            sums = [np.concatenate([[0], np.cumsum(mixed(hashes ^ np.uint64(salt)))]).astype(np.uint64)
+            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes ^ np.uint64(salt)))])
                     for salt in (0x51, 0xA7)]
             totals = np.stack([x[starts[1:]] - x[starts[:-1]] for x in sums], axis=1)
             yield pa.RecordBatch.from_pydict({

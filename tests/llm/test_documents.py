@@ -67,6 +67,13 @@ def test_near_copies_equal_components_of_all_similar_pairs(docs):
     assert {r["doc_id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in rows}
 
 
+def test_equal_shingle_sets_are_one_class_anywhere_in_a_batch(spark):
+    rows = [(i, "one text that comes again and again in the same words" if i % 3 == 0 else f"text {i} " + f"w{i} x{i} y " * i)
+            for i in range(60)]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["class_id"] for r in found if r["doc_id"] % 3 == 0} == {0}
+
+
 def test_packing_keeps_every_token_once_without_gaps(docs, tokenizer_dir):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
