@@ -28,6 +28,8 @@ DOCS_PER_LANGUAGE = 400  # labelled documents from which words are taken
 WORDS_PER_LANGUAGE = 6000  # words that the network learns from
 STEPS, BATCH = 800, 256
 REMEMBERED_WORDS = 400_000
+LEAST_LETTERS = 200  # in a shorter text, a single unusual line can outweigh the rest
+MARGIN = 0.85  # of the lowest score of known documents, as rarer ones may score lower still
 _ONE_HOT = np.eye(256, dtype=np.float32)
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -195,6 +197,16 @@ def train(words: list[str], labels: list[str], counts: list[int], seed: int = 0,
     return LanguageModel(languages, weights)
 
 
+def _labelled_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str, docs_per_language: int, seed: int) -> DataFrame:
+    """Text and language of about `docs_per_language` labelled documents of each language."""
+    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    chances = F.broadcast(known.groupBy("lang").count().select(
+        "lang", (docs_per_language / F.col("count") * 2.0 ** 32).alias("below")))
+    order = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 32))
+    return known.join(chances, "lang").where(order <= F.col("below"))
+
+
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                        docs_per_language: int = DOCS_PER_LANGUAGE, words_per_language: int = WORDS_PER_LANGUAGE,
                        seed: int = 0) -> LanguageModel:
@@ -202,12 +214,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Rows with a null language or text teach nothing. Without any labelled row the model knows no language.
     """
-    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    chances = F.broadcast(known.groupBy("lang").count().select(
-        "lang", (docs_per_language / F.col("count") * 2.0 ** 32).alias("below")))
-    order = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 32))
-    words = (known.join(chances, "lang").where(order <= F.col("below"))
+    words = (_labelled_sample(docs, id_col, text_col, lang_col, docs_per_language, seed)
              .select("lang", F.explode(F.split(F.lower("text"), r"[\s,.]+")).alias("word")).where(F.col("word") != "")
              .groupBy("lang", "word").count())
     first = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"))
@@ -227,3 +234,28 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         return pd.DataFrame({"lang": names, "score": scores})
 
     return predict(text)
+
+
+def least_score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
+                lang_col: str = "lang", docs_per_language: int = DOCS_PER_LANGUAGE, seed: int = 0) -> float:
+    """A score that texts in the model's languages reach, from labelled documents that it has not learned from.
+
+    It lies somewhat below the lowest score among rightly recognised documents of a bounded sample. Without such
+    documents it is 0.
+    """
+    found = (_labelled_sample(docs, id_col, text_col, lang_col, docs_per_language, seed).where(has_letters(F.col("text")))
+             .select("lang", language_of(F.col("text"), model).alias("found")))
+    lowest = found.select(F.min(F.when(F.col("found.lang") == F.col("lang"), F.col("found.score")))).first()[0]
+    return MARGIN * (lowest or 0.0)
+
+
+def has_letters(text: Column) -> Column:
+    """Whether a text has enough letters for its score to count."""
+    return text.rlike(rf"^\P{{L}}*+(?:\p{{L}}\P{{L}}*+){{{LEAST_LETTERS}}}")
+
+
+def in_known_language(text: Column, model: LanguageModel, least: float) -> Column:
+    """Whether a text is in a language of the model: it has letters and, unless they are few, at least this score."""
+    found = language_of(text, model)
+    return F.when(found["score"] >= least, found["lang"] != UNKNOWN).otherwise(
+        (found["lang"] != UNKNOWN) & ~has_letters(text))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import in_a_language
 from pingpaths.llm.exact_copies import exact_copies
 from pingpaths.llm.language import UNKNOWN, fit_language_model, language_of, slopes_of_loss
 from pingpaths.llm.license_texts import NOTICES
@@ -186,6 +187,16 @@ def test_languages_of_held_out_documents(spark, data_dir, odd_docs):
         assert (r["p"]["lang"] != UNKNOWN) == letters and 0 <= r["p"]["score"] <= 1
 
 
+def test_documents_in_unknown_languages_go(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    foreign = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw",
+               "Все люди рождаются свободными и равными в своем достоинстве и правах", "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心"]
+    added = spark.createDataFrame([(-1 - i, f"{text}. " * 9, None) for i, text in enumerate(foreign)] + [(-9, "A.", None), (-10, "12", None)],
+                                  docs.schema)
+    kept = {r["doc_id"] for r in in_a_language(spark, docs.union(added), "").select("doc_id").collect()}
+    assert kept == {r["doc_id"] for r in docs.where(F.col("text").rlike(r"\p{L}")).collect()} | {-9}
+
+
 def test_licenses_are_found_whole_changed_and_not_elsewhere(spark, odd_docs):
     filler = "some other words that say nothing of the kind " * 9
     rows = [(1, filler + "Released under the MIT License. " + filler), (2, "licensed UNDER the apache license version 2.0"),
