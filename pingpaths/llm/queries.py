@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingpaths.llm.bpe import decoded_texts, encoded_texts
 from pingpaths.llm.exact_copies import exact_copies
 from pingpaths.llm.html_text import page_texts
 from pingpaths.llm.language import fit_language_model, language_of
@@ -80,3 +81,12 @@ def visible_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of half as much again takes, at most two epochs of a source."""
     return mixed_sources(_table(spark, tables_dir, "documents"))
+
+
+def text_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids and the text they decode to, both as digests."""
+    tokenizer = os.path.join(tokenizer_dir(), "byte_bpe_50k.json")
+    tokens = decoded_texts(encoded_texts(_table(spark, tables_dir, "documents"), tokenizer), tokenizer)
+    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
+                         F.sha2("text", 256).alias("decoded_sha256"))
