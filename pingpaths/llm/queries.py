@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingpaths.llm.bpe import decoded_texts, encoded_texts
+from pingpaths.llm.divergence import source_divergence
 from pingpaths.llm.exact_copies import exact_copies
 from pingpaths.llm.html_text import page_texts
 from pingpaths.llm.language import fit_language_model, language_of
@@ -90,3 +91,8 @@ def text_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                          F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def compared_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence(_table(spark, tables_dir, "documents"))
