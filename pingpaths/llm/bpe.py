@@ -13,6 +13,8 @@ import itertools
 import json
 import math
 import os
+import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -73,8 +75,9 @@ class Vocabulary:
         self._prefixes = {token[:n] for token in self._ids for n in range(len(token) + 1)}
         self._follows: dict[tuple[int, int], bool] = {}
         self._longer: dict[tuple[bytes, int], bytes] = {}
-        self._endings: dict[bytes, list[tuple[int, int]]] = {}
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._endings: dict[bytes, list[tuple[int, int]]] = {}  # length and id of the tokens at an end, longest first
+        self._packed = {i: i.to_bytes(4, sys.byteorder) for i in (*ids.values(), *self.special.values())}
+        self._known: dict[str, bytes] = {}
 
     # ------------------------------------------------------------ which tokens can stand side by side
 
@@ -89,57 +92,50 @@ class Vocabulary:
                 if rank is not None and rank < a_ended and rank <= b_ended:
                     yield a, b
 
-    def _can_follow(self, left: int, right: int) -> bool:
-        pair = left, right
-        if pair not in self._follows:
-            self._follows[pair] = next(self._crossed(left, right), None) is None
-        return self._follows[pair]
-
     # ------------------------------------------------------------ tokens that end at a node
 
     def _step(self, suffix: bytes, byte: int) -> bytes:
-        """The longest end of `suffix` and `byte` with which some token starts."""
-        key = suffix, byte
-        if key not in self._longer:
-            longer = suffix + bytes([byte])
-            while longer not in self._prefixes:
-                longer = longer[1:]
-            self._longer[key] = longer
-        return self._longer[key]
-
-    def _ending(self, suffix: bytes) -> list[tuple[int, int]]:
-        """Length and id of the tokens that end `suffix`, longest first."""
-        if suffix not in self._endings:
-            ends = (suffix[i:] for i in range(len(suffix)))
-            self._endings[suffix] = [(len(end), self._ids[end]) for end in ends if end in self._ids]
-        return self._endings[suffix]
+        """The longest end of `suffix` and `byte` with which some token starts; its tokens are listed, too."""
+        found = suffix + bytes([byte])
+        while found not in self._prefixes:
+            found = found[1:]
+        self._longer[suffix, byte] = found
+        if found not in self._endings:
+            ends = (found[i:] for i in range(len(found)))
+            self._endings[found] = [(len(end), self._ids[end]) for end in ends if end in self._ids]
+        return found
 
     # ------------------------------------------------------------ words and texts
 
-    def _encoded_words(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
-        """Token ids of distinct words, by one walk over their trie.
+    def _encoded_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Token ids of distinct words, each as four bytes, by one walk over their trie.
 
         Sorted words are the trie's leaves in depth-first order: from one to the next, the walk goes back to the end of
         their common prefix. Only the path to the current node is held, so very long words need little memory.
         """
-        path = b""
+        path, longer, endings, follows = b"", self._longer, self._endings, self._follows
         last, suffixes = [-1], [b""]  # of every node on the path: its last token, and the longest end that starts a token
         for leaf, word in sorted((word.encode(), word) for word in words):
             depth = len(os.path.commonprefix([path, leaf]))
             del last[depth + 1:], suffixes[depth + 1:]
-            for depth in range(depth + 1, len(leaf) + 1):
-                suffix = self._step(suffixes[-1], leaf[depth - 1])
-                for length, token in self._ending(suffix):
-                    before = last[depth - length]
-                    if before < 0 or self._can_follow(before, token):
+            suffix = suffixes[depth]
+            for depth, byte in enumerate(leaf[depth:], depth + 1):
+                step = suffix, byte
+                suffix = longer[step] if step in longer else self._step(suffix, byte)
+                for length, token in endings[suffix]:
+                    pair = last[depth - length], token
+                    if pair not in follows:
+                        follows[pair] = pair[0] < 0 or next(self._crossed(*pair), None) is None
+                    if follows[pair]:
                         break
                 last.append(token)
                 suffixes.append(suffix)
             ids, at = [], len(leaf)
             while at:
-                ids.append(last[at])
+                ids.append(self._packed[last[at]])
                 at -= len(self.bytes_of[last[at]])
-            yield word, tuple(reversed(ids))
+            ids.reverse()
+            yield word, b"".join(ids)
             path = leaf
 
     def _words(self, text: str) -> list[str]:
@@ -160,24 +156,23 @@ class Vocabulary:
             self._known.clear()
             new = words
         self._known.update(self._encoded_words(new))
-        specials = {name: (i,) for name, i in self.special.items()}
+        specials = {name: self._packed[i] for name, i in self.special.items()}
         out = []
         for text in pieces:
-            ids = (map((specials if i % 2 else self._known).__getitem__, words) for i, words in enumerate(text))
-            flat = itertools.chain.from_iterable(itertools.chain.from_iterable(ids))
-            out.append(np.fromiter(flat, np.int32))
+            ids = (b"".join(map((specials if i % 2 else self._known).__getitem__, words)) for i, words in enumerate(text))
+            out.append(np.frombuffer(b"".join(ids), np.int32))
         for word in new:
             if len(word) > KEPT_CHARS:
                 del self._known[word]
         return out
 
     @functools.cached_property
-    def _pieces(self) -> dict[int, bytes]:
-        return self.bytes_of | {i: name.encode() for name, i in self.special.items()}
+    def _pieces(self) -> defaultdict[int, bytes]:
+        return defaultdict(bytes, self.bytes_of | {i: name.encode() for name, i in self.special.items()})
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids. Ids outside the vocabulary give nothing, broken characters U+FFFD."""
-        return b"".join([self._pieces.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        return b"".join(map(self._pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
 @functools.cache
