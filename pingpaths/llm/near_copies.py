@@ -6,7 +6,7 @@
    values. Two texts of similarity 0.75 meet in no table with a probability of 0.0006.
 3. In each bucket, all classes are checked against the one with the smallest id. Links give components.
 4. Buckets that still hold several components are searched again without any cap, in blocks of
-   bounded size, for links between classes of different components.
+   bounded size. A block returns one pair of components for each merge, not every similar pair.
 
 A component is a set of documents joined by links; only one document of it needs to stay.
 """
@@ -75,10 +75,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
             .where(100 * common >= min_percent * union).select("a", "b"))
 
 
-def _similar_in_block(block: pd.DataFrame, min_percent: int) -> pd.DataFrame:
-    """Pairs of a block's home classes and strays, of different components, that are similar enough.
+def _merges(linked: np.ndarray, home: np.ndarray, stray: np.ndarray) -> set[tuple[int, int]]:
+    """One pair for each merge of two components, given which rows of either side are linked and their components."""
+    waiting, pairs = set(home.tolist()) | set(stray.tolist()), set()
+    while waiting:
+        reached = [waiting.pop()]
+        while reached:
+            component = reached.pop()
+            for links, own, others in ((linked, home, stray), (linked.T, stray, home)):
+                new = set(others[links[own == component].any(axis=0)].tolist()) & waiting
+                pairs |= {(component, other) for other in new}
+                waiting -= new
+                reached += new
+    return pairs
 
-    Shared shingles are counted by multiplying 0/1 matrices of the shingles that occur in several sets.
+
+def _merges_in_block(block: pd.DataFrame, min_percent: int) -> pd.DataFrame:
+    """Pairs of components that similar texts link, of a block's home classes and its strays.
+
+    Shared shingles are counted by multiplying 0/1 matrices of the shingles that occur in several sets. However many
+    texts are alike, there are fewer pairs than components.
     """
     sizes = np.array([len(x) for x in block["shingles"]])
     values = np.concatenate(block["shingles"].tolist())
@@ -98,17 +114,15 @@ def _similar_in_block(block: pd.DataFrame, min_percent: int) -> pd.DataFrame:
         present = np.zeros((len(block), width), np.float32)
         present[owners[a:b], column[a:b] - begin] = 1
         common += present[home] @ present[stray].T
-    union = sizes[home][:, None] + sizes[stray][None, :] - common
+    common = common.astype(np.int64)
+    linked = 100 * common >= min_percent * (sizes[home][:, None] + sizes[stray][None, :] - common)
     component = block["component"].to_numpy()
-    found = (100 * common >= min_percent * union) & (component[home][:, None] != component[stray][None, :])
-    i, j = np.nonzero(found)
-    ids = block["id"].to_numpy()
-    return pd.DataFrame({"a": ids[home[i]], "b": ids[stray[j]]})
+    return pd.DataFrame(sorted(_merges(linked, component[home], component[stray])), columns=["a", "b"], dtype="int64")
 
 
-def _links_between_components(shared: DataFrame, components: DataFrame, classes: DataFrame, sets: DataFrame,
+def _merged_components(shared: DataFrame, components: DataFrame, classes: DataFrame, sets: DataFrame,
                               min_percent: int) -> DataFrame:
-    """Links that the buckets still hide: between classes of different components that met in some table.
+    """Pairs of components that the buckets still hold apart: similar classes of both met in some table.
 
     Such classes also share an entry of the first collection, so they are gathered by those. In each
     such group, the largest component is only compared with the strays outside it, and both sides
@@ -133,15 +147,12 @@ def _links_between_components(shared: DataFrame, components: DataFrame, classes:
     cells = F.expr("""array_distinct(concat(
         transform(sequence(0L, stray_blocks - 1), k -> struct(home AS h, k AS k)),
         if(is_stray, transform(sequence(0L, homes - 1), h -> struct(h AS h, own AS k)), array())))""")
-    short = F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int"))
     blocks = (dealt.withColumn("cell", F.explode(cells))
               .select("id", "component", "place", "entry", "cell", (F.col("cell.h") == F.col("home")).alias("home"),
                       (F.col("is_stray") & (F.col("cell.k") == F.col("own"))).alias("stray"))
-              .join(sets.select("id", short.alias("shingles")), "id"))
-    found = blocks.groupBy("place", "entry", "cell").applyInPandas(
-        lambda block: _similar_in_block(block, min_percent - 1), "a long, b long")
-    return _confirmed(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                      sets, min_percent)
+              .join(sets, "id"))
+    return blocks.groupBy("place", "entry", "cell").applyInPandas(
+        lambda block: _merges_in_block(block, min_percent), "a long, b long").distinct()
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -171,11 +182,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sets = checkpointed(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
     links = checkpointed(_confirmed(pairs, sets, min_percent))
     components = connected_components(links)
-    more = checkpointed(_links_between_components(shared, components, classes, sets, min_percent))
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
-    found = classes.join(components.withColumnRenamed("node", "id"), "id", "left").select(
-        "n_shingles", "set_hash", F.col("id").alias("class_id"), F.coalesce("component", "id").alias("component_id"))
+    merged = connected_components(_merged_components(shared, components, classes, sets, min_percent))
+    own = F.coalesce("component", "id")
+    found = (classes.join(components.withColumnRenamed("node", "id"), "id", "left")
+             .select("n_shingles", "set_hash", F.col("id").alias("class_id"), own.alias("node"))
+             .join(merged, "node", "left")
+             .select("n_shingles", "set_hash", "class_id", F.coalesce("component", "node").alias("component_id")))
     return (sketches.join(found, ["n_shingles", "set_hash"], "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("class_id", "id").alias("class_id"),
                     F.coalesce("component_id", "id").alias("component_id"))

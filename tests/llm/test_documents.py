@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from pingpaths.llm.language import UNKNOWN, fit_language_model, language_of, slo
 from pingpaths.llm.license_texts import NOTICES
 from pingpaths.llm.licenses import license_notices
 from pingpaths.llm.mixing import capped_shares, mixed_sources
-from pingpaths.llm.near_copies import near_copies
+from pingpaths.llm.near_copies import _merges_in_block, near_copies
 from pingpaths.llm.packing import packed_sequences, packing_plan
 from pingpaths.llm.personal_data import joined, personal_data, strict_spans
 
@@ -226,3 +227,14 @@ def test_empty_tables_give_empty_results(odd_docs, tokenizer_dir):
     for operator in (exact_copies, near_copies, mixed_sources, personal_data, license_notices,
                      lambda d: packed_sequences(d, tokenizer_dir)):
         assert operator(none).collect() == []
+
+
+def test_a_block_of_similar_texts_returns_fewer_pairs_than_texts():
+    draw = np.random.default_rng(4)
+    common = draw.integers(0, 1 << 62, 90)
+    sets = [np.concatenate([common, draw.integers(0, 1 << 62, 10)]) for _ in range(2000)]
+    sets += [draw.integers(0, 1 << 62, 100) for _ in range(5)]  # like nothing else
+    block = pd.DataFrame({"component": range(2005), "home": True, "stray": True, "shingles": sets})
+    merges = _merges_in_block(block, 75)
+    assert len(merges) == 1999 and set(merges["a"]) | set(merges["b"]) == set(range(2000))
+    assert _merges_in_block(block[2000:], 75).empty
