@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 
@@ -23,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pingpaths.config import checkpointed
+from pingpaths.llm.bpe import RARE, SPLIT
 from pingpaths.llm.shingles import slices
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
+LONG_SPACE = re.compile(r"\s{5000}")
 SPECIAL = {"<|endoftext|>": 50256}
-#: Words with an optional space before them, runs of digits, of signs and of white space.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 _TYPES = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
 
@@ -40,14 +41,26 @@ def _encoding(folder: str):
     import tiktoken
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens=SPECIAL)
+
+
+@functools.cache
+def _library(folder: str):
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
 
 def token_ids(text: str, folder: str) -> np.ndarray:
-    """Token ids of a text, followed by the end token."""
-    ids = _encoding(folder).encode(text, allowed_special="all")
-    ids.append(END_ID)
-    return np.array(ids, "<u4")
+    """Token ids of a text, followed by the end token.
+
+    The rank file's encoder is several times as fast as the tokenizer's own library and gives the same ids. It can't
+    read long runs of white space, and may know other letters among rare characters; such texts go to the library.
+    """
+    if LONG_SPACE.search(text) or not text.isascii() and RARE.search(text):
+        ids = _library(folder).encode(text, add_special_tokens=False).ids
+    else:
+        ids = _encoding(folder).encode(text, allowed_special="all")
+    return np.array([*ids, END_ID], "<u4")
 
 
 def _cut(length: int, most: int) -> list[tuple[int, int]]:

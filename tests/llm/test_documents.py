@@ -17,7 +17,7 @@ from pingpaths.llm.license_texts import NOTICES
 from pingpaths.llm.licenses import license_notices
 from pingpaths.llm.mixing import capped_shares, mixed_sources
 from pingpaths.llm.near_copies import _merges_in_block, near_copies
-from pingpaths.llm.packing import packed_sequences, packing_plan
+from pingpaths.llm.packing import packed_sequences, packing_plan, token_ids
 from pingpaths.llm.personal_data import joined, personal_data, strict_spans
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -238,3 +238,10 @@ def test_a_block_of_similar_texts_returns_fewer_pairs_than_texts():
     merges = _merges_in_block(block, 75)
     assert len(merges) == 1999 and set(merges["a"]) | set(merges["b"]) == set(range(2000))
     assert _merges_in_block(block[2000:], 75).empty
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 1_000_000 + "b", "\u0558 \U00011de3 word", "x" * 100_000, "plain text"])
+def test_any_text_gets_the_ids_of_the_tokenizer(tokenizer_dir, text):
+    from tokenizers import Tokenizer
+    expected = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert token_ids(text, tokenizer_dir).tolist() == [*expected, 0]
