@@ -106,11 +106,12 @@ def batch_paths_rebuild(spark: SparkSession, tables_dir: str, gap: int = GAP_SEC
                         output_dir: str | None = None) -> DataFrame:
     """Rebuilds every keyed path from the whole lake and stores it by agency and date.
 
-    Only the partitions produced are replaced, so a rerun rewrites its own
-    output and never adds it twice. Returns the stored paths, read back.
+    A rerun replaces its own output and never adds it twice. A late ping can move
+    a path to another day; days that lose their last path that way are emptied.
+    Returns the stored paths, read back.
     """
     out = output_dir or path_store(spark, tables_dir)
-    store.overwrite_partitions(build_paths(spark, tables_dir, gap), out, ["agency_id", "local_date"])
+    store.overwrite_all(build_paths(spark, tables_dir, gap), out, ["agency_id", "local_date"])
     return store.read_store(spark, out, BUILT_PATHS).select(*PATH_COLUMNS)
 
 

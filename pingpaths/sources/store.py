@@ -5,6 +5,8 @@ instead of adding it again:
 
 * `overwrite_partitions` replaces only the partitions present in the data
   (dynamic partition overwrite) and leaves the others untouched.
+* `overwrite_all` does the same and also empties partitions that the store's
+  jobs filled before and no longer fill; a manifest in the store lists them.
 * `replace_table` writes a complete new version of a small table, including an
   empty one, and then points readers at it; dynamic overwrite cannot empty a
   partition, so whole-state tables use this instead.
@@ -23,6 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Lists the partitions that the jobs of a store have filled.
+MANIFEST = "_FILLED"
+
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replaces the partitions present in `df` and keeps all others.
@@ -40,19 +45,46 @@ def partition_files(spark: SparkSession, path: str, pattern: str) -> set[str]:
     return {str(f.getPath()) for f in fs.globStatus(hpath) or []}
 
 
-def overwrite_slice(df: DataFrame, path: str, partition_cols: Sequence[str], pattern: str) -> None:
-    """Replaces all partitions whose folders match `pattern`, also those for which `df` has no rows.
+def _filled(spark: SparkSession, path: str) -> set[str]:
+    """The partitions that the manifest of a store lists: those that its jobs have filled."""
+    text = _read_text_file(spark, f"{path.rstrip('/')}/{MANIFEST}")
+    return set(json.loads(text)) if text else set()
 
-    Dynamic overwrite leaves a partition without new rows as it was. Such partitions still hold files
-    from before; they are overwritten with no rows.
+
+def _overwrite_and_clear(df: DataFrame, path: str, partition_cols: Sequence[str], pattern: str, clear) -> None:
+    """Replaces the partitions in `df`, empties those of `clear(folder, filled)` that it left, and notes what is filled.
+
+    The manifest is written last. After a failure, it still lists all that a new attempt may have to empty.
     """
     spark = df.sparkSession
+    folders = lambda files: {"/".join(f.split("/")[-1 - len(partition_cols):-1]) for f in files}
+    filled = _filled(spark, path)
     before = partition_files(spark, path, pattern)
     overwrite_partitions(df, path, partition_cols)
-    stale = before & partition_files(spark, path, pattern)
+    after = partition_files(spark, path, pattern)
+    stale = {folder for folder in folders(before & after) if clear(folder, filled)}
     nothing = df.drop(*partition_cols).limit(0)
-    for folder in sorted({f.rpartition("/")[0] for f in stale}):
-        nothing.write.mode("overwrite").parquet(folder)
+    for folder in sorted(stale):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+    _write_text_file(spark, f"{path.rstrip('/')}/{MANIFEST}", json.dumps(sorted((filled | folders(after - before)) - stale)))
+
+
+def overwrite_slice(df: DataFrame, path: str, partition_cols: Sequence[str], pattern: str) -> None:
+    """Replaces all partitions whose folders match `pattern`, also those for which `df` has no rows.
+
+    Dynamic overwrite leaves a partition without new rows as it was. Such partitions still hold files
+    from before; they are overwritten with no rows.
+    """
+    _overwrite_and_clear(df, path, partition_cols, pattern, lambda folder, filled: True)
+
+
+def overwrite_all(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Replaces all that the store's jobs have filled: partitions that `df` no longer fills become empty.
+
+    Partitions that came from elsewhere are not in the manifest. They stay, unless `df` has rows for them.
+    """
+    _overwrite_and_clear(df, path, partition_cols, "/".join(["*"] * len(partition_cols)),
+                         lambda folder, filled: folder in filled)
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -116,6 +148,12 @@ def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
     return target
 
 
+def remove_version(spark: SparkSession, path: str, version: str) -> None:
+    """Removes a version that the calling job wrote itself and that no reader needs any more."""
+    fs, target = _fs(spark, f"{path.rstrip('/')}/v={version}")
+    fs.delete(target, True)
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     text = _read_text_file(spark, f"{path.rstrip('/')}/_CURRENT")
     return json.loads(text)["version"] if text else None
@@ -137,26 +175,20 @@ def append_new(df: DataFrame, path: str, identity: Sequence[str], schema: T.Stru
 
     Identity columns may hold nulls; they compare equal. Re-running with the
     same rows appends nothing. With `partition_cols`, which must be part of the
-    identity, only the partitions the new rows touch are read.
+    identity, only partitions between the least and the greatest new value of each are read.
     """
     spark = df.sparkSession
     if store_exists(spark, path):
         stored = read_store(spark, path, schema)
         if partition_cols:
-            # Compare only with the partitions the new rows fall in: the filter on
-            # partition columns prunes the listing, so the cost follows the batch,
-            # not the size of the store.
-            touched = df.select(*partition_cols).distinct().collect()
-            if not touched:
+            # One row of bounds prunes the partitions, however many of them the new rows touch.
+            bounds = df.agg(F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{name}_{c}") for c in partition_cols
+                                                               for name, f in (("min", F.min), ("max", F.max))]).first()
+            if not bounds["rows"]:
                 return
-            keep = None
-            for row in touched:
-                cond = None
-                for c in partition_cols:
-                    term = F.col(c).isNull() if row[c] is None else F.col(c) == F.lit(row[c])
-                    cond = term if cond is None else cond & term
-                keep = cond if keep is None else keep | cond
-            stored = stored.filter(keep)
+            for c in partition_cols:
+                low, high = bounds[f"min_{c}"], bounds[f"max_{c}"]
+                stored = stored.filter(F.col(c).isNull() | F.col(c).between(F.lit(low), F.lit(high)))
         stored = stored.select(*identity)
         cond = [df[c].eqNullSafe(stored[c]) for c in identity]
         df = df.join(stored, on=cond, how="left_anti")

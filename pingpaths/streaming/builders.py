@@ -10,6 +10,8 @@ the same input state and writes the same output.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,7 @@ from pingpaths.operators import pings as G
 from pingpaths.operators import state as U
 from pingpaths.operators import stored as S
 from pingpaths.operators.pings import PATH_KEY
-from pingpaths.plans.state import SAVED_STATE, STATE_CHANGES, append_closed, with_day
+from pingpaths.plans.state import COMPLETED_STATE, SAVED_STATE, STATE_CHANGES, append_closed, with_day
 from pingpaths.schemas import BUILT_PATHS, OPEN_COORD, PATH_COLUMNS
 from pingpaths.sources import store
 
@@ -173,6 +175,8 @@ def publish_backfill(spark: SparkSession, out: str, gap: int = GAP_SECONDS) -> D
 # ---------------------------------------------------------------- path updater
 
 UPDATER_STATE = SAVED_STATE
+# Commits of a run of the updater that stay on disk.
+KEPT_COMMITS = 8
 PENDING = T.StructType([
     T.StructField("message_id", T.StringType()), T.StructField("agency_id", T.StringType()),
     T.StructField("vehicle_id", T.StringType()), T.StructField("route_id", T.StringType()),
@@ -194,15 +198,20 @@ def _initial_state(initial: DataFrame) -> DataFrame:
                           F.col("coordinates").cast(T.ArrayType(OPEN_COORD)).alias("coordinates"))
 
 
-def _apply_minutes(state: DataFrame, ready: DataFrame, out: str, gap: int, period: int) -> DataFrame:
+class UpdaterTables(NamedTuple):
+    """The tables of the updater stream: open and closed paths, and the changes of every minute."""
+    open: DataFrame
+    closed: DataFrame
+    changes: DataFrame
+
+
+def _after_minutes(state: DataFrame, ready: DataFrame, gap: int, period: int) -> UpdaterTables:
+    """What the minutes of `ready` make of the open paths in `state`."""
     pings, steps = U.minute_pings(ready, period)
     changes = U.state_changes(state, pings, U.processed_steps(ready, period), gap, period)
-    store.append_new(with_day(changes, period), f"{out}/state_changes",
-                     ["agency_id", "day", "vehicle_id", "step", "kind"], STATE_CHANGES, ["agency_id", "day"])
     result = U.advance(state, pings, steps, gap).checkpoint(eager=True)
-    closed = result.filter(F.col("status") == "closed").drop("status")
-    append_closed(_as_state(closed), f"{out}/completed")
-    return _as_state(result.filter(F.col("status") == "open"))
+    by_status = lambda status: _as_state(result.filter(F.col("status") == status))
+    return UpdaterTables(by_status("open"), by_status("closed"), with_day(changes, period))
 
 
 def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int = GAP_SECONDS,
@@ -213,8 +222,12 @@ def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int =
     delivery there. A redelivery may come at any time, so the stream's state
     keeps every message id. The newest minute of a batch may still be incomplete, so it is
     held as pending until a later minute arrives; minutes before it are
-    replayed in order.
+    replayed in order. `read_updater` reads the results.
+
+    The state after a micro-batch is its commit. Only the last few commits of a run are kept, as a
+    repeated batch starts from the one before it.
     """
+    commits: list[int] = []
     # Within a micro-batch, current_timestamp() is one fixed instant, the same if the batch is repeated.
     fields = [c for c in messages.columns if c != "message_id"]
     first_deliveries = (
@@ -237,10 +250,18 @@ def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int =
         if newest is None:
             new_state, held = state, pool
         else:
-            new_state = _apply_minutes(state, pool.filter(minute < newest), out, gap, period)
-            held = pool.filter(minute == newest)
+            done = _after_minutes(state, pool.filter(minute < newest), gap, period)
+            store.append_new(done.changes, f"{out}/state_changes",
+                             ["agency_id", "day", "vehicle_id", "step", "kind"], STATE_CHANGES, ["agency_id", "day"])
+            append_closed(done.closed, f"{out}/completed")
+            new_state, held = done.open, pool.filter(minute == newest)
         _write_version(held, f"{out}/pending", batch_id)
         _write_version(new_state, f"{out}/state", batch_id)
+        commits.append(batch_id)
+        if len(commits) > KEPT_COMMITS:
+            old = commits.pop(0)
+            for table in ("state", "pending"):
+                store.remove_version(spark, f"{out}/{table}", f"batch={old}")
     writer = (first_deliveries.writeStream.outputMode("update").foreachBatch(step)
               .option("checkpointLocation", f"{out}/checkpoint"))
     return start(writer, available_now, every)
@@ -248,15 +269,37 @@ def start_updater(messages: DataFrame, initial: DataFrame, out: str, gap: int =
 
 def flush_updater(spark: SparkSession, initial: DataFrame, out: str, gap: int = GAP_SECONDS,
                   period: int = POLL_SECONDS) -> None:
-    """Replays the held last minute once the input has ended, and publishes the final state."""
+    """Replays the held last minute, for readers who want it before the next one has begun.
+
+    The minute may be incomplete, so its results are provisional. They are stored under the name of the commit they
+    follow, apart from the final ones. Once the stream goes on, there is a newer commit, and they no longer count.
+    """
     shared_dir(spark)
     pending = store.read_current(spark, f"{out}/pending", PENDING)
-    state = store.read_current(spark, f"{out}/state", UPDATER_STATE)
-    if state is None:
-        state = _initial_state(initial)
-        store.replace_table(state, f"{out}/state", version="initial")
+    if store.current_version(spark, f"{out}/state") is None:
+        store.replace_table(_initial_state(initial), f"{out}/state", version="initial")
     if pending is None or pending.isEmpty():
         return
-    new_state = _apply_minutes(state, pending, out, gap, period)
-    store.replace_table(new_state, f"{out}/state", version="flushed")
-    store.replace_table(pending.limit(0), f"{out}/pending", version="flushed")
+    commit = store.current_version(spark, f"{out}/state")
+    state = store.read_current(spark, f"{out}/state", UPDATER_STATE)
+    for name, table in _after_minutes(state, pending, gap, period)._asdict().items():
+        store.replace_table(table, f"{out}/provisional/{name}", version=commit)
+    store.replace_table(pending.limit(0), f"{out}/provisional/complete", version=commit)
+
+
+def read_updater(spark: SparkSession, out: str) -> UpdaterTables:
+    """The updater's results up to its newest commit, with the provisional ones that follow it, if any."""
+    commit = store.current_version(spark, f"{out}/state")
+
+    def stored(path: str, schema: T.StructType) -> DataFrame:
+        exists = store.store_exists(spark, path)
+        return store.read_store(spark, path, schema) if exists else spark.createDataFrame([], schema)
+
+    opened = store.read_current(spark, f"{out}/state", UPDATER_STATE)
+    closed = stored(f"{out}/completed", COMPLETED_STATE).select(*UPDATER_STATE.names)
+    changes = stored(f"{out}/state_changes", STATE_CHANGES)
+    if not store.store_exists(spark, f"{out}/provisional/complete/v={commit}/_SUCCESS"):
+        return UpdaterTables(opened, closed, changes)
+    ahead = lambda name, schema: stored(f"{out}/provisional/{name}/v={commit}", schema)
+    return UpdaterTables(ahead("open", UPDATER_STATE), closed.unionByName(ahead("closed", UPDATER_STATE)),
+                         changes.unionByName(ahead("changes", STATE_CHANGES)))

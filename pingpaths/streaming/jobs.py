@@ -21,7 +21,6 @@ from pingpaths.functions.columns import valid_fix
 from pingpaths.operators import pings as G
 from pingpaths.operators import state as U
 from pingpaths.plans import feed as FEED
-from pingpaths.plans.state import COMPLETED_STATE
 from pingpaths.schemas import BUILT_PATHS, INGESTED_PINGS, PATH_COLUMNS, TABLES
 from pingpaths.sources import store
 from pingpaths.sources.tables import open_paths
@@ -153,18 +152,17 @@ def stream_path_update(spark: SparkSession, tables_dir: str, gap: int = GAP_SECO
     """The per-minute path updater as a streaming job over queued pings.
 
     Starts from the newest saved open paths, publishes the open-path state
-    after each micro-batch as a new version, appends closed paths once, and
-    holds the newest, possibly incomplete minute until a later one arrives or
-    the input ends.
+    after each micro-batch as a new version, and appends closed paths once. The
+    newest minute may still be incomplete; its results are provisional and are
+    withdrawn when a later call brings more messages.
     """
     out = job_dir(spark, "stream_path_update", tables_dir)
     initial = U.newest_state(open_paths(spark, tables_dir)).select(
         "agency_id", "vehicle_id", "route_id", "run_id", "coordinates")
     B.start_updater(table_stream(spark, tables_dir, "ping_messages"), initial, out, gap)
     B.flush_updater(spark, initial, out, gap)
-    state = store.read_current(spark, f"{out}/state", B.UPDATER_STATE)
-    closed = store.read_store(spark, f"{out}/completed", COMPLETED_STATE)
+    found = B.read_updater(spark, out)
     cols = ["agency_id", "vehicle_id", "route_id", "run_id", "start_ts", "last_ts", "n_points"]
-    return (state.select(*cols, F.lit("open").alias("status"))
-            .unionByName(closed.select(*cols, F.lit("closed").alias("status")))
+    return (found.open.select(*cols, F.lit("open").alias("status"))
+            .unionByName(found.closed.select(*cols, F.lit("closed").alias("status")))
             .select("agency_id", "vehicle_id", "route_id", "run_id", "status", "start_ts", "last_ts", "n_points"))

@@ -3,6 +3,7 @@
 import pytest
 
 from pingpaths.plans import feed, lake, state, stored
+from pingpaths.schemas import LANDED_PINGS
 
 JOBS = [
     lake.drop_zero_pings, lake.ping_dedup, lake.poll_dedup_pings, lake.conflicting_reports, lake.vehicle_last_seen,
@@ -60,3 +61,20 @@ def test_stored_partitions_are_pruned(spark, data_dir):
     text = formatted(lake.service_date_backfill(spark, f"{data_dir}/sf0.001"))
     assert any("local_date" in line and "2026-03-07" in line
                for line in text.splitlines() if line.startswith("PartitionFilters"))
+
+
+def test_a_rebuild_leaves_no_path_on_a_day_it_has_left(spark, scratch):
+    """Made-up pings: a late one before midnight joins the only path of the next day."""
+    import datetime as dt
+    midnight = dt.datetime(2026, 3, 8, 8, 0, tzinfo=dt.timezone.utc)  # in Pacific time
+
+    def ping(seconds):
+        return ("cvt-bus", "2026-03-08", 1, "7", "020", None, -119.0, 46.0, 5.0, None, None,
+                midnight + dt.timedelta(seconds=seconds))
+
+    out = f"{scratch}/paths"
+    for pings in ([ping(60), ping(120)], [ping(-60)]):
+        spark.createDataFrame(pings, LANDED_PINGS).write.mode("append").parquet(f"{scratch}/landed_pings.parquet")
+        rebuilt = lake.batch_paths_rebuild(spark, scratch, output_dir=out)
+        assert sorted(map(str, rebuilt.collect())) == sorted(map(str, lake.build_paths(spark, scratch).collect()))
+    assert [(str(r.local_date), r.n_points) for r in rebuilt.collect()] == [("2026-03-07", 3)]

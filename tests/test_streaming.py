@@ -93,6 +93,11 @@ def test_feed_stream_equals_batch_and_restarts(spark, data_dir, scratch):
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
 
 
+def _counts(*paths):
+    """How many paths there are, and how many points they have."""
+    return tuple(map(sum, zip(*(p.agg(F.count("n_points"), F.coalesce(F.sum("n_points"), F.lit(0))).first() for p in paths))))
+
+
 def test_updater_stream_equals_minute_replay(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.01"
     messages = ping_messages(spark, tables)
@@ -104,13 +109,17 @@ def test_updater_stream_equals_minute_replay(spark, data_dir, scratch):
     initial = U.newest_state(open_paths(spark, tables)).select(
         "agency_id", "vehicle_id", "route_id", "run_id", "coordinates")
     stream = lambda: spark.readStream.schema(PING_MESSAGES).option("maxFilesPerTrigger", 2).parquet(source)
-    _stage(parts, source, 3)
-    B.start_updater(stream(), initial, out)
+    for some in (2, 5):  # results between calls are provisional: a later part may belong to the same minute
+        _stage(parts, source, some)
+        B.start_updater(stream(), initial, out)
+        B.flush_updater(spark, initial, out)
+        so_far = S.replay_minutes(U.newest_state(open_paths(spark, tables)),
+                                  U.decode_messages(spark.read.schema(PING_MESSAGES).parquet(source)))
+        assert _counts(so_far) == _counts(*B.read_updater(spark, out)[:2])
     _stage(parts, source, 7)
     B.start_updater(stream(), initial, out)
     B.flush_updater(spark, initial, out)
-    state = store.read_current(spark, f"{out}/state", B.UPDATER_STATE)
-    closed = store.read_store(spark, f"{out}/completed", S.COMPLETED_STATE)
+    state, closed, stream_changes = B.read_updater(spark, out)
     cols = ["agency_id", "vehicle_id", "route_id", "run_id", "start_ts", "last_ts", "n_points"]
     got = sorted(tuple(r) for r in state.select(*cols, F.lit("open")).unionByName(
         closed.select(*cols, F.lit("closed").alias("open"))).collect())
@@ -122,7 +131,6 @@ def test_updater_stream_equals_minute_replay(spark, data_dir, scratch):
     pings, _ = U.minute_pings(decoded)
     batch_changes = U.state_changes(U.newest_state(open_paths(spark, tables)), pings, U.processed_steps(decoded))
     change_cols = ["agency_id", "vehicle_id", "step", "kind", "route_id", "run_id", "start_ts", "last_ts", "n_points"]
-    stream_changes = store.read_store(spark, f"{out}/state_changes", S.STATE_CHANGES)
     assert (sorted(tuple(r) for r in stream_changes.select(*change_cols).collect())
             == sorted(tuple(r) for r in batch_changes.select(*change_cols).collect()))
 
@@ -212,8 +220,7 @@ def test_updater_stream_ignores_redeliveries_days_later(spark, scratch):
         spark.createDataFrame(batch, PING_MESSAGES).coalesce(1).write.mode("append").parquet(source)
         B.start_updater(spark.readStream.schema(PING_MESSAGES).parquet(source), initial, out)
     B.flush_updater(spark, initial, out)
-    opened = store.read_current(spark, f"{out}/state", B.UPDATER_STATE).collect()
-    closed = store.read_store(spark, f"{out}/completed", S.COMPLETED_STATE).collect()
+    opened, closed, _ = (table.collect() for table in B.read_updater(spark, out))
     assert [r.n_points for r in opened] == [2] and [r.n_points for r in closed] == [2]
 
 
