@@ -76,31 +76,53 @@ JSON_PINGS = T.StructType([
 ])
 
 
-def read_json_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """A lake of JSON lines as landed pings; ids stay text, and a file's name is its poll time."""
-    rows = spark.read.schema(JSON_PINGS).json(lake_dir)
+# Lines of the JSON lake with the item each came from.
+LANDED_LINES = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("item_pos", T.IntegerType()),
+    T.StructField("file", T.StringType()), T.StructField("line", T.StringType()),
+    T.StructField("agency_id", T.StringType()), T.StructField("local_date", T.StringType()),
+])
+
+
+def json_pings(rows: DataFrame) -> DataFrame:
+    """Rows of a lake of JSON lines, read as a table or as a stream, as landed pings. A file's name is its poll time."""
     return rows.withColumns({
         "file_epoch": F.regexp_extract("_metadata.file_name", r"^(-?\d+)", 1).try_cast("long"),
         "event_ts": F.timestamp_seconds("event_ts")})
 
 
+def read_json_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """A lake of JSON lines as landed pings; ids stay text."""
+    return json_pings(spark.read.schema(JSON_PINGS).json(lake_dir))
+
+
 def feed_to_json_lake(spark: SparkSession, tables_dir: str, agencies: Sequence[str] = KNOWN_AGENCIES,
                       output_dir: str | None = None) -> DataFrame:
     """Lands feed items as JSON lines with all their fields, one file per agency and poll.
 
-    Files are replaced as a whole, so landing the same responses again adds nothing. Refused responses
-    and items go to a quarantine table. Read the lake with `read_json_lake`.
+    Responses of one poll may arrive in several runs. The lines are kept with their response and place, each once, and
+    the files of this run's polls are written anew from all of their lines; other files aren't touched. Landing the same
+    responses again adds nothing, also after a run that failed half-way. Refused responses and items go to a
+    quarantine table. Read the lake with `read_json_lake`.
     """
     out = output_dir or job_dir(spark, "feed_to_json_lake", tables_dir)
     classified = FD.classify_responses(feed_responses(spark, tables_dir), agencies)
     items = checkpointed(FD.json_lines(classified))
-    landed = items.filter(F.col("line").isNotNull())
-    store.publish_files(landed.select("file", F.struct("response_id", "item_pos").alias("seq"), "line"),
-                        f"{out}/lake", "file", "seq", "line")
+    days = ["agency_id", "local_date"]
+    landed = items.filter(F.col("line").isNotNull()).withColumn(
+        "local_date", F.regexp_extract("file", "local_date=([^/]*)", 1))
+    store.append_new(landed.select(*LANDED_LINES.names), f"{out}/lines", [*days, "response_id", "item_pos"], LANDED_LINES, days)
+    if not landed.isEmpty():
+        lines = store.partitions_around(store.read_store(spark, f"{out}/lines", LANDED_LINES), landed, days)
+        polls = landed.select(*days, "file").distinct()
+        store.publish_files(lines.join(polls, [*days, "file"], "left_semi")
+                            .select("file", F.struct("response_id", "item_pos").alias("seq"), "line"),
+                            f"{out}/lake", "file", "seq", "line")
     refused = classified.filter(F.col("reason").isNotNull()).select(
         "response_id", F.lit(None).cast("int").alias("item_pos"), "agency_id", "reason")
-    store.replace_table(refused.unionByName(items.filter(F.col("line").isNull()).select(
-        "response_id", "item_pos", "agency_id", F.lit("bad_item").alias("reason"))), f"{out}/quarantine")
+    store.append_new(refused.unionByName(items.filter(F.col("line").isNull()).select(
+        "response_id", "item_pos", "agency_id", F.lit("bad_item").alias("reason"))), f"{out}/quarantine",
+        ["response_id", "item_pos"], REJECTS)
     return landed.select("response_id", "item_pos", "file", "line")
 
 

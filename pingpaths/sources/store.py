@@ -169,6 +169,19 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).option("basePath", target).format(file_format).load(target)
 
 
+def partitions_around(stored: DataFrame, df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """The partitions of `stored` between the least and the greatest value that `df` has in each column.
+
+    One row of bounds prunes the partitions, however many of them `df` touches.
+    """
+    if not partition_cols:
+        return stored
+    bounds = df.agg(*[f(c).alias(f"{name}_{c}") for c in partition_cols for name, f in (("min", F.min), ("max", F.max))]).first()
+    for c in partition_cols:
+        stored = stored.filter(F.col(c).isNull() | F.col(c).between(F.lit(bounds[f"min_{c}"]), F.lit(bounds[f"max_{c}"])))
+    return stored
+
+
 def append_new(df: DataFrame, path: str, identity: Sequence[str], schema: T.StructType,
                partition_cols: Sequence[str] = ()) -> None:
     """Appends the rows of `df` whose identity is not in the store yet.
@@ -180,15 +193,7 @@ def append_new(df: DataFrame, path: str, identity: Sequence[str], schema: T.Stru
     spark = df.sparkSession
     if store_exists(spark, path):
         stored = read_store(spark, path, schema)
-        if partition_cols:
-            # One row of bounds prunes the partitions, however many of them the new rows touch.
-            bounds = df.agg(F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{name}_{c}") for c in partition_cols
-                                                               for name, f in (("min", F.min), ("max", F.max))]).first()
-            if not bounds["rows"]:
-                return
-            for c in partition_cols:
-                low, high = bounds[f"min_{c}"], bounds[f"max_{c}"]
-                stored = stored.filter(F.col(c).isNull() | F.col(c).between(F.lit(low), F.lit(high)))
+        stored = partitions_around(stored, df, partition_cols)
         stored = stored.select(*identity)
         cond = [df[c].eqNullSafe(stored[c]) for c in identity]
         df = df.join(stored, on=cond, how="left_anti")

@@ -36,6 +36,14 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
             .parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]"))
 
 
+def json_lake_stream(spark: SparkSession, lake_dir: str, max_files: int = 10) -> DataFrame:
+    """A lake of JSON lines, as `feed_to_json_lake` lands it, as a stream of landed pings.
+
+    A poll's file that gained lines is read again as a whole; path building drops the pings it knows.
+    """
+    return FEED.json_pings(spark.readStream.schema(FEED.JSON_PINGS).option("maxFilesPerTrigger", max_files).json(lake_dir))
+
+
 def _run(writer, available_now: bool = True, every: str | None = None):
     return B.start(writer, available_now, every)
 
@@ -90,19 +98,25 @@ def stream_ping_dedup(spark: SparkSession, tables_dir: str, lateness: str = STRE
 
 
 def stream_paths_build(spark: SparkSession, tables_dir: str, lateness: str = STREAM_LATENESS,
-                       gap: int = GAP_SECONDS) -> DataFrame:
+                       gap: int = GAP_SECONDS, pings: DataFrame | None = None, output_dir: str | None = None,
+                       file_format: str = "parquet") -> DataFrame:
     """Streams the lake into keyed paths and appends each path once its gap has passed.
 
     Watermark, dedup on path key and second, zero fixes dropped, then a
     session window of `gap` seconds per path key: a session closes when the
     watermark passes its last ping plus the gap, and is then appended to the
     path store, partitioned by agency and local date.
+
+    `pings` takes another stream of landed pings than the lake's table, such as `json_lake_stream`; give it an
+    `output_dir` of its own. With `file_format` "json", paths are stored as JSON lines.
     """
-    out = job_dir(spark, "stream_paths_build", tables_dir)
-    paths = B.session_paths(_valid_stream(spark, tables_dir), lateness, gap)
-    _run(paths.writeStream.format("parquet").partitionBy("agency_id", "local_date")
+    out = output_dir or job_dir(spark, f"stream_paths_build-{file_format}", tables_dir)
+    valid = _valid_stream(spark, tables_dir) if pings is None else G.lake_pings(pings)
+    paths = B.session_paths(valid, lateness, gap)
+    _run(paths.writeStream.format(file_format).partitionBy("agency_id", "local_date")
          .option("path", f"{out}/paths").option("checkpointLocation", f"{out}/checkpoint"))
-    return store.read_store(spark, f"{out}/paths", BUILT_PATHS).select(*PATH_COLUMNS)
+    stored = spark.read.schema(BUILT_PATHS).option("basePath", f"{out}/paths").format(file_format).load(f"{out}/paths")
+    return stored.select(*PATH_COLUMNS)
 
 
 def stream_late_ping_report(spark: SparkSession, tables_dir: str, lateness_seconds: int = 5) -> DataFrame:

@@ -9,10 +9,13 @@ from helpers import BASE, keyed_paths, landed
 from pyspark.sql import functions as F
 
 from pingpaths.operators import feed as FD
+from pingpaths.operators.paths import collect_paths, completed, keyed_points
+from pingpaths.operators.pings import lake_pings
 from pingpaths.plans import feed, lake, maps, stored
-from pingpaths.schemas import BUILT_PATHS, FEED_RESPONSES
+from pingpaths.schemas import BUILT_PATHS, FEED_RESPONSES, PATH_COLUMNS
 from pingpaths.sources import store
 from pingpaths.sources.tables import feed_responses, stored_paths
+from pingpaths.streaming.jobs import json_lake_stream, stream_paths_build
 
 
 def response(spark, *bodies, agency="cvt-bus", header="Mon, 09 Mar 2026 10:00:12 GMT"):
@@ -52,6 +55,39 @@ def test_json_lake_holds_the_lines_once(spark, data_dir, scratch):
     assert {(r.response_id, r.item_pos) for r in accepted.filter("item_ok").collect()} <= {(r[0], r[1]) for r in rows}
 
 
+def _lines(lake):
+    """The lines of each file of a lake."""
+    return {os.path.relpath(path, lake): sorted(open(path, encoding="utf-8").read().splitlines())
+            for path in glob.glob(f"{lake}/*/*/*.json")}
+
+
+def test_responses_of_one_poll_may_land_in_several_runs(spark, data_dir, scratch):
+    """The feed's responses are dealt to two tables, so that many polls are split between them."""
+    responses = feed_responses(spark, f"{data_dir}/sf0.001")
+    for part in range(2):
+        responses.filter(F.col("response_id") % 2 == part).write.parquet(f"{scratch}/{part}/feed_responses.parquet")
+    feed.feed_to_json_lake(spark, f"{data_dir}/sf0.001", output_dir=f"{scratch}/whole")
+    for part in (0, 1, 0):
+        feed.feed_to_json_lake(spark, f"{scratch}/{part}", output_dir=f"{scratch}/parts")
+    assert _lines(f"{scratch}/parts/lake") == _lines(f"{scratch}/whole/lake") != {}
+    quarantine = [spark.read.schema(feed.REJECTS).parquet(f"{scratch}/{run}/quarantine") for run in ("parts", "whole")]
+    assert sorted(map(str, quarantine[0].collect())) == sorted(map(str, quarantine[1].collect()))
+
+
+def test_paths_are_streamed_from_a_json_lake_to_json(spark, data_dir, scratch):
+    feed.feed_to_json_lake(spark, f"{data_dir}/sf0.001", output_dir=scratch)
+    pings = json_lake_stream(spark, f"{scratch}/lake", max_files=100_000)  # one batch, so nothing is late
+    found = [stream_paths_build(spark, "", pings=pings, output_dir=f"{scratch}/{form}", file_format=form,
+                                gap=30).collect()
+             for form in ("json", "parquet")]
+    landed = lake_pings(feed.read_json_lake(spark, f"{scratch}/lake"))
+    end = landed.agg(F.max(F.unix_seconds("event_ts"))).first()[0] - 5
+    expect = completed(collect_paths(keyed_points(landed, 30)), end, 30).select(*PATH_COLUMNS).collect()
+    for rows in found:
+        assert sorted(map(str, rows)) == sorted(map(str, expect)) and expect
+    assert glob.glob(f"{scratch}/json/paths/agency_id=*/local_date=*/*.json")
+
+
 def test_stored_paths_survive_json(spark, data_dir, scratch):
     folder = f"{data_dir}/odd"
     expect = []
