@@ -73,24 +73,26 @@ def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         starts = lists.offsets.to_numpy()
         group, share, unseen = (lists.values.field(i).to_numpy() for i in range(3))
         sizes = np.diff(starts)
-        totals: dict[tuple[int, int], int] = {}
+        names, group = np.unique(group, return_inverse=True)
+        totals: dict[int, int] = {}
         for size in np.unique(sizes[sizes > 1]):
             rows = starts[:-1][sizes == size][:, None] + np.arange(size)
             step, width = max(1, _PAIRS // int(size) ** 2), max(1, _PAIRS // int(size))
             for i in range(0, len(rows), step):
                 for j in range(0, size, width):
-                    a, b = np.broadcast_arrays(rows[i:i + step, j:j + width, None], rows[i:i + step, None, :])
-                    a, b = a[a != b], b[a != b]
+                    a, b = rows[i:i + step, j:j + width, None], rows[i:i + step, None, :]
                     p, q, p0, q0 = share[a], share[b], unseen[a], unseen[b]
                     more = distance(p, q) - distance(p, q0) - distance(p0, q) + distance(p0, q0)
-                    pairs, at = np.unique(np.stack([group[a], group[b]]), axis=1, return_inverse=True)
-                    sums = np.zeros(pairs.shape[1], np.int64)
-                    np.add.at(sums, at.ravel(), more)
-                    for pair, value in zip(pairs.T.tolist(), sums.tolist(), strict=True):
-                        totals[tuple(pair)] = totals.get(tuple(pair), 0) + value
+                    pairs, at = np.unique(group[a] * len(names) + group[b], return_inverse=True)
+                    sums = np.zeros(len(pairs), np.int64)
+                    np.add.at(sums, at.ravel(), more.ravel())
+                    for pair, value in zip(pairs.tolist(), sums.tolist(), strict=True):
+                        totals[pair] = totals.get(pair, 0) + value
+        a, b = np.divmod(np.array(list(totals), np.int64), max(len(names), 1))
+        other = a != b
         yield pa.RecordBatch.from_arrays(
-            [pa.array([a for a, _ in totals], pa.int64()), pa.array([b for _, b in totals], pa.int64()),
-             pa.array(totals.values(), pa.int64())], ["a", "b", "value"])
+            [pa.array(names[a[other]], pa.int64()), pa.array(names[b[other]], pa.int64()),
+             pa.array(np.array(list(totals.values()), np.int64)[other])], ["a", "b", "value"])
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, lang_col: str = "lang",
