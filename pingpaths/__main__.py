@@ -15,10 +15,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from pingpaths.plans import feed, lake, state, stored
+from pingpaths.plans import feed, lake, maps, movement, state, stored
 from pingpaths.streaming import jobs as streams
 
-MODULES = [lake, stored, state, feed, streams]
+MODULES = [lake, stored, state, feed, maps, movement, streams]
 
 
 def find_job(name: str):

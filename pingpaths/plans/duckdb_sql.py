@@ -580,9 +580,66 @@ PATH_SPEEDS_SQL = f"""
     SELECT *, distance_m / (to_ts - from_ts) AS speed_mps FROM d
 """
 
+# Every minute from a ping up to, but not including, the vehicle's next one within 600 s.
+ANIMATION_FRAMES_SQL = """
+    WITH v AS (
+      SELECT agency_id, id AS vehicle_id, route_id, run_id, longitude, latitude, CAST(epoch(event_ts) AS BIGINT) AS ts
+      FROM landed_pings WHERE longitude <> 0 AND latitude <> 0
+      QUALIFY row_number() OVER (PARTITION BY agency_id, id, event_ts
+                                 ORDER BY file_epoch, longitude, latitude, route_id, run_id NULLS FIRST) = 1),
+    n AS (
+      SELECT *, lead(ts) OVER w AS to_ts, lead(longitude) OVER w AS to_lng, lead(latitude) OVER w AS to_lat
+      FROM v WINDOW w AS (PARTITION BY agency_id, vehicle_id ORDER BY ts)),
+    f AS (
+      SELECT *, 60 * unnest(range(CAST(ceil(ts / 60) AS BIGINT),
+                                  CAST(ceil(CASE WHEN to_ts - ts <= 600 THEN to_ts ELSE ts + 1 END / 60) AS BIGINT))) AS frame
+      FROM n)
+    SELECT agency_id, vehicle_id, to_timestamp(frame) AS frame_ts, route_id, run_id,
+           CASE WHEN frame = ts THEN longitude ELSE longitude + (frame - ts) / (to_ts - ts) * (to_lng - longitude) END AS longitude,
+           CASE WHEN frame = ts THEN latitude ELSE latitude + (frame - ts) / (to_ts - ts) * (to_lat - latitude) END AS latitude
+    FROM f
+"""
+
+# Points of every keyed path with their cells of 0.01 degrees.
+_CELLS = f"""
+    SELECT *, CAST(floor(longitude * 100) AS INT) AS x, CAST(floor(latitude * 100) AS INT) AS y FROM ({_KEYED})
+"""
+
+ROUTE_HEADWAYS_SQL = f"""
+    WITH s AS (
+      SELECT agency_id, route_id, vehicle_id, ts, lag(x) OVER w AS from_x, lag(y) OVER w AS from_y, x AS to_x, y AS to_y
+      FROM ({_CELLS}) WINDOW w AS (PARTITION BY agency_id, vehicle_id, route_id, run_id, seg ORDER BY ts)),
+    p AS (
+      SELECT *, lag(vehicle_id) OVER w AS before FROM s WHERE from_x <> to_x OR from_y <> to_y
+      WINDOW w AS (PARTITION BY agency_id, route_id, from_x, from_y, to_x, to_y ORDER BY ts, vehicle_id)),
+    c AS (
+      SELECT *, lag(vehicle_id) OVER w AS previous_vehicle_id, lag(ts) OVER w AS previous_ts
+      FROM p WHERE before IS DISTINCT FROM vehicle_id
+      WINDOW w AS (PARTITION BY agency_id, route_id, from_x, from_y, to_x, to_y ORDER BY ts, vehicle_id))
+    SELECT agency_id, route_id, from_x, from_y, to_x, to_y, ts AS passed_ts, vehicle_id, previous_vehicle_id,
+           ts - previous_ts AS headway_s
+    FROM c WHERE previous_ts IS NOT NULL
+"""
+
+ROUTE_TRAVEL_TIMES_SQL = f"""
+    WITH p AS (
+      SELECT *, lead(ts) OVER w AS next_ts, lag(ts) OVER w AS last_ts FROM ({_CELLS})
+      WINDOW w AS (PARTITION BY agency_id, vehicle_id, route_id, run_id, seg, x, y ORDER BY ts))
+    SELECT a.agency_id, a.route_id,
+           CAST(hour(timezone('America/Los_Angeles', to_timestamp(a.ts))) AS INT) AS local_hour,
+           a.x AS from_x, a.y AS from_y, b.x AS to_x, b.y AS to_y, count(*) AS rides, median(b.ts - a.ts) AS median_s
+    FROM p a JOIN p b ON a.agency_id = b.agency_id AND a.vehicle_id = b.vehicle_id AND a.route_id = b.route_id
+      AND a.run_id IS NOT DISTINCT FROM b.run_id AND a.seg = b.seg AND a.ts < b.ts
+    WHERE b.ts < coalesce(a.next_ts, b.ts + 1) AND a.ts > coalesce(b.last_ts, a.ts - 1)
+    GROUP BY ALL
+"""
+
 PING_LAKE_COMPACTION_SQL = "SELECT DISTINCT * FROM landed_pings"
 
 BY_QUERY = {
+    "fleet_animation_frames": ANIMATION_FRAMES_SQL,
+    "route_headways": ROUTE_HEADWAYS_SQL,
+    "route_travel_times": ROUTE_TRAVEL_TIMES_SQL,
     "ping_lake_compaction": PING_LAKE_COMPACTION_SQL,
     "batch_paths_rebuild": KEYED_PATHS_SQL,
     "build_paths_by_vehicle": VEHICLE_PATHS_SQL,

@@ -1,4 +1,4 @@
-"""Map files kept up to date: one GeoJSON file per agency, service date and route."""
+"""Map files: one for every selection of stored paths, and those per route kept up to date with the lake."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pingpaths.functions import geojson as J
 from pingpaths.functions.columns import run_label
 from pingpaths.operators import paths as P
 from pingpaths.operators import pings as G
+from pingpaths.operators.stored import distinct_paths
 from pingpaths.sources import store
-from pingpaths.sources.tables import landed_pings
+from pingpaths.sources.tables import landed_pings, stored_paths
 
 FILE = ["agency_id", "local_date", "route_id"]
 
@@ -58,3 +59,30 @@ def map_files_refresh(spark: SparkSession, tables_dir: str, since: int = 1773000
     store.publish_files(files.select("file_name", F.lit(0).alias("seq"), F.col("geojson").alias("line")),
                         out, "file_name", "seq", "line")
     return files
+
+
+def selection_map_files(spark: SparkSession, tables_dir: str, min_points: int = MIN_POINTS,
+                        output_dir: str | None = None) -> DataFrame:
+    """Publishes the map file of every selection: one vehicle or all, on one route or all, per agency and date.
+
+    Each path is rendered once and then grouped by all four kinds of selection. A selection whose paths are all
+    too short to draw has a file without features. Returns one row per file; null means all vehicles or routes.
+    """
+    paths = distinct_paths(stored_paths(spark, tables_dir)).withColumn(
+        "clean", F.filter(J.clean_coordinates("coordinates"), lambda p: p["ts"].isNotNull()))
+    drawn = F.struct("vehicle_id", F.col("clean")[0]["ts"].alias("ts"), "route_id", "run_id",
+                     J.feature("clean", "vehicle_id", "agency_id", "local_date", "route_id", run_label()).alias("feature"))
+    rendered = paths.select("agency_id", "local_date", "vehicle_id", "route_id",
+                            F.when(F.size("clean") >= min_points, drawn).alias("item"))
+    day = ["agency_id", "local_date"]
+    selections = [[*day, "vehicle_id", "route_id"], [*day, "vehicle_id"], [*day, "route_id"], day]
+    files = checkpointed(
+        rendered.groupingSets(selections, *selections[0]).agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select(F.concat(F.concat_ws("_", *day, F.coalesce("vehicle_id", F.lit("ALL")), F.coalesce("route_id", F.lit("ALL"))),
+                         F.lit(".geojson")).alias("file_name"), *selections[0],
+                F.size("items").cast("long").alias("feature_count"),
+                J.feature_collection(F.transform("items", lambda p: p["feature"])).alias("geojson")))
+    out = output_dir or job_dir(spark, "selection_map_files", tables_dir)
+    store.publish_files(files.select("file_name", F.lit(0).alias("seq"), F.col("geojson").alias("line")),
+                        out, "file_name", "seq", "line")
+    return files

@@ -7,10 +7,10 @@ import duckdb
 import pandas as pd
 import pytest
 
-from pingpaths.plans import feed, lake, duckdb_sql, state, stored
+from pingpaths.plans import duckdb_sql, feed, lake, movement, state, stored
 
 TABLES = ["feed_responses", "route_responses", "landed_pings", "stored_paths", "open_paths", "ping_messages"]
-MODULES = [lake, stored, state, feed]
+MODULES = [lake, stored, state, feed, movement]
 
 
 def job(name):
