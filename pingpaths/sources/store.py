@@ -7,6 +7,7 @@ instead of adding it again:
   (dynamic partition overwrite) and leaves the others untouched.
 * `overwrite_all` does the same and also empties partitions that the store's
   jobs filled before and no longer fill; a manifest in the store lists them.
+* `overwrite_touched` replaces listed partitions, also by nothing.
 * `replace_table` writes a complete new version of a small table, including an
   empty one, and then points readers at it; dynamic overwrite cannot empty a
   partition, so whole-state tables use this instead.
@@ -87,6 +88,26 @@ def overwrite_all(df: DataFrame, path: str, partition_cols: Sequence[str]) -> No
                          lambda folder, filled: folder in filled)
 
 
+def overwrite_touched(df: DataFrame, path: str, partition_cols: Sequence[str], touched: DataFrame) -> None:
+    """Replaces the partitions that `touched` lists by the rows of `df`; those without rows become empty.
+
+    `touched` has the partition columns. Its rows are collected: they name folders, such as the days of a batch.
+    """
+    names = {"/".join(f"{c}={row[c]}" for c in partition_cols) for row in touched.select(*partition_cols).distinct().collect()}
+    _overwrite_and_clear(df, path, partition_cols, "/".join(["*"] * len(partition_cols)),
+                         lambda folder, filled: unquote(folder) in names)
+
+
+def write_mark(spark: SparkSession, path: str, value: int) -> None:
+    """Notes how far a job has come."""
+    _write_text_file(spark, path, json.dumps(value))
+
+
+def read_mark(spark: SparkSession, path: str, default: int) -> int:
+    text = _read_text_file(spark, path)
+    return json.loads(text) if text else default
+
+
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a partitioned store with a fixed schema; partition values keep their types."""
     return spark.read.schema(schema).option("basePath", path).parquet(path)

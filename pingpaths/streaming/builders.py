@@ -148,6 +148,9 @@ HELD = T.StructType([
     T.StructField("longitude", T.DoubleType()), T.StructField("latitude", T.DoubleType()),
 ])
 
+# Paths with the poll that each of their points came from.
+KEPT_PATHS = T.StructType([*BUILT_PATHS.fields, T.StructField("polls", T.ArrayType(T.LongType()))])
+
 
 def start_backfill(landed: DataFrame, out: str, available_now: bool = True, every: str | None = None):
     """Keeps the points of a lake stream, however late they are; a repeated batch replaces what it kept."""
@@ -158,18 +161,60 @@ def start_backfill(landed: DataFrame, out: str, available_now: bool = True, ever
     return start(writer, available_now, every)
 
 
+def paths_near(paths: DataFrame, points: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """The keyed paths that have a point of their key at most `gap` seconds before, after or within them.
+
+    Only these can change through `points`: any other path stays more than `gap` seconds away from its neighbours.
+    Paths and points meet by key and day, so a vehicle's whole history is never gathered.
+    """
+    day = lambda ts: F.floor(ts / 86400)
+    key = F.struct("agency_id", "vehicle_id", "route_id", run_key().alias("run")).alias("_key")
+    seconds = points.select(key, "ts", day(F.col("ts")).alias("_day")).distinct()
+    first, last = F.col("start_ts") - gap, F.col("latest_ts") + gap
+    spans = paths.select(key, *PATH_KEY, "start_ts", first.alias("_first"), last.alias("_last"),
+                         F.explode(F.sequence(day(first), day(last))).alias("_day"))
+    near = (spans["_key"] == seconds["_key"]) & (spans["_day"] == seconds["_day"]) & seconds["ts"].between(
+        spans["_first"], spans["_last"])
+    return spans.join(seconds, near, "left_semi").select(*PATH_KEY, "start_ts").distinct()
+
+
 def publish_backfill(spark: SparkSession, out: str, gap: int = GAP_SECONDS) -> DataFrame:
-    """Builds the paths of all points kept so far, publishes them as a new version and returns them.
+    """Works the points that came since the last call into the stored paths, and returns all paths.
 
-    Points that came after an earlier call, late ones included, thereby change the paths they belong to.
+    Stored paths near new points are taken apart and built anew together with them; of the others, only those that
+    share a day with a changed path are written again. Each point keeps the poll it came from, so that the same point
+    wins a second as if all paths were built at once. After a failure, the next call takes the same points again,
+    which changes nothing more.
     """
-    if store.store_exists(spark, f"{out}/points"):
-        points = spark.read.schema(HELD).parquet(f"{out}/points").select(*HELD.names)
-    else:
-        points = spark.createDataFrame([], HELD)
-    paths = S.rebuild(S.pooled_points(points, ["file_epoch", "longitude", "latitude"], gap=gap), gap)
-    store.replace_table(paths.select(*PATH_COLUMNS), f"{out}/paths", ["agency_id", "local_date"])
-    return store.read_current(spark, f"{out}/paths", BUILT_PATHS)
+    shared_dir(spark)
+    stored_dir, mark, folders = f"{out}/paths_{gap}", f"{out}/absorbed_{gap}", ["agency_id", "local_date"]
+    is_stored = store.store_exists(spark, stored_dir)
+    stored = store.read_store(spark, stored_dir, KEPT_PATHS) if is_stored else spark.createDataFrame([], KEPT_PATHS)
+    if not store.store_exists(spark, f"{out}/points"):
+        return stored
+    points = (spark.read.schema(T.StructType([*HELD.fields, T.StructField("batch_id", T.LongType())]))
+              .option("basePath", f"{out}/points").parquet(f"{out}/points")
+              .filter(F.col("batch_id") > store.read_mark(spark, mark, -1)))
+    newest, first, last = points.agg(F.max("batch_id"), F.min("ts"), F.max("ts")).first()
+    if newest is None:
+        return stored
+    points = points.select(*HELD.names)
+    reachable = stored.filter((F.col("latest_ts") >= first - gap) & (F.col("start_ts") <= last + gap))
+    near = paths_near(reachable, points, gap)
+    same = lambda a, b: [a[c].eqNullSafe(b[c]) for c in [*PATH_KEY, "start_ts"]]
+    opened = reachable.join(near, same(reachable, near), "left_semi").checkpoint()
+    known = opened.select(*PATH_KEY, F.explode(F.arrays_zip("coordinates", "polls")).alias("p")).select(
+        *PATH_KEY, F.col("p.coordinates.ts").alias("ts"), F.col("p.polls").alias("file_epoch"),
+        F.col("p.coordinates.lng").alias("longitude"), F.col("p.coordinates.lat").alias("latitude"))
+    pooled = S.pooled_points(known.unionByName(points), ["file_epoch", "longitude", "latitude"], gap=gap)
+    polls = F.transform(F.sort_array(F.collect_list(F.struct("ts", "file_epoch"))), lambda p: p["file_epoch"])
+    built = S.rebuild(pooled, gap, extra_aggs=[polls.alias("polls")]).select(*KEPT_PATHS.names).checkpoint()
+    touched = built.select(*folders).union(opened.select(*folders)).distinct()
+    beside = store.partitions_around(stored, touched, folders).join(touched, folders, "left_semi")
+    beside = beside.join(opened, same(beside, opened), "left_anti")
+    store.overwrite_touched(built.unionByName(beside).checkpoint(), stored_dir, folders, touched)
+    store.write_mark(spark, mark, newest)
+    return store.read_store(spark, stored_dir, KEPT_PATHS)
 
 
 # ---------------------------------------------------------------- path updater

@@ -151,9 +151,10 @@ def stream_vehicle_counts_by_minute(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def stream_paths_backfill(spark: SparkSession, tables_dir: str, gap: int = GAP_SECONDS) -> DataFrame:
-    """Streams the lake without dropping late pings, then builds its paths once.
+    """Streams the lake without dropping late pings, then works the new ones into the stored paths.
 
-    The result equals the batch rebuild of the same lake, also when the lake has grown since an earlier run.
+    The result equals the batch rebuild of the same lake. A later run rebuilds only paths near pings that have
+    arrived since.
     """
     out = job_dir(spark, "stream_paths_backfill", tables_dir)
     B.start_backfill(table_stream(spark, tables_dir, "landed_pings"), out)

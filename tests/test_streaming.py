@@ -8,7 +8,7 @@ from pingpaths.operators import pings as G
 from pingpaths.operators import state as U
 from pingpaths.plans import feed as FEED
 from pingpaths.plans import state as S
-from pingpaths.schemas import BUILT_PATHS, FEED_RESPONSES, INGESTED_PINGS, LANDED_PINGS, PING_MESSAGES
+from pingpaths.schemas import BUILT_PATHS, FEED_RESPONSES, INGESTED_PINGS, LANDED_PINGS, PATH_COLUMNS, PING_MESSAGES
 from pingpaths.sources import store
 from pingpaths.sources.tables import feed_responses, landed_pings, open_paths, ping_messages
 from pingpaths.streaming import builders as B
@@ -75,6 +75,34 @@ def test_backfill_takes_pings_that_are_days_late(spark, scratch):
     assert counts == [[1, 2], [1, 3]]
 
 
+def test_backfill_rebuilds_only_paths_near_new_points(spark, scratch):
+    """Late pings bridge two paths, move one to the day before and win seconds; other days keep their files."""
+    day = 86400
+    night = 3 * day - 3600  # midnight of 10 March, in daylight time
+    at = lambda v, t, lng=1.0, poll=None: ("a", v, "r", None, BASE + t, lng, 2.0, poll or BASE + 9 * day)
+    calls = [
+        [at("v", 0), at("v", 60), at("v", 900), at("v", 5 * day), at("w", night), at("w", night + 600)],
+        [at("v", 480), at("v", 0, 3.0, BASE), at("v", 60, 4.0, BASE + 10 * day), at("w", night - 30),
+         at("x", 7 * day)],
+        [at("w", night + 1201)],
+        [],
+    ]
+    source, out = f"{scratch}/source", f"{scratch}/backfill"
+    rows, files = [], []
+    for new in calls:
+        rows += new
+        if new:
+            landed(spark, new).coalesce(1).write.mode("append").parquet(source)
+        B.start_backfill(spark.readStream.schema(LANDED_PINGS).parquet(source), out)
+        got = B.publish_backfill(spark, out).select(*PATH_COLUMNS)
+        expect = P.collect_paths(P.keyed_points(G.lake_pings(landed(spark, rows)))).select(*PATH_COLUMNS)
+        assert sorted(map(str, got.collect())) == sorted(map(str, expect.collect()))
+        files.append({day: store.partition_files(spark, f"{out}/paths_600", f"*/local_date={day}")
+                      for day in ("2026-03-07", "2026-03-09", "2026-03-10", "2026-03-12")})
+    assert files[0]["2026-03-12"] == files[3]["2026-03-12"] != set()
+    assert files[0]["2026-03-07"] != files[1]["2026-03-07"] == files[3]["2026-03-07"]
+
+
 def test_feed_stream_equals_batch_and_restarts(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.01"
     responses = feed_responses(spark, tables)
