@@ -28,7 +28,7 @@ BUCKET_SECONDS = 3600
 NO_RUN = "NONE"
 # Version of the on-disk layout of stores and stream checkpoints. Raising it
 # starts new folders instead of resuming state written in an older layout.
-STORE_LAYOUT = 5
+STORE_LAYOUT = 6
 
 
 def shared_dir(spark: SparkSession) -> str:

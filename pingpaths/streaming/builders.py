@@ -56,14 +56,32 @@ def start(writer, available_now: bool = True, every: str | None = None):
 
 # ---------------------------------------------------------------- session paths
 
+def single_pings(valid: DataFrame, lateness: str) -> DataFrame:
+    """One ping per path key and second of a stream: the earliest poll's, then the smallest position, as in batch jobs.
+
+    The choice is made when the watermark passes the second, so it depends neither on the order of rows nor on how
+    they fall into micro-batches. Pings behind the watermark are dropped; the newest seconds wait for later pings.
+    """
+    return (valid.withWatermark("event_ts", lateness).groupBy(*PATH_KEY, "event_ts")
+            .agg(F.min(F.struct("file_epoch", "longitude", "latitude")).alias("_w"))
+            .select(*PATH_KEY, "event_ts", "_w.longitude", "_w.latitude", "_w.file_epoch"))
+
+
+def waiting_pings(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The winners so far of the seconds that a stream of `single_pings` still holds open, read from its state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    best = F.col("value")[state.schema["value"].dataType.names[0]]
+    return state.select(*[F.col("key")[c].alias(c) for c in [*PATH_KEY, "event_ts"]],
+                        *[best[c].alias(c) for c in ("longitude", "latitude", "file_epoch")])
+
+
 def session_paths(valid: DataFrame, lateness: str, gap: int = GAP_SECONDS, tz: str = SERVICE_TZ) -> DataFrame:
     """Keyed paths of a ping stream as session windows, emitted once closed.
 
     A gap of exactly `gap` seconds continues a session and one second more
     splits it, as the batch rule does.
     """
-    deduped = valid.withWatermark("event_ts", lateness).dropDuplicates([*PATH_KEY, "event_ts"])
-    sessions = deduped.groupBy(*PATH_KEY, F.session_window("event_ts", f"{gap} seconds")).agg(
+    sessions = single_pings(valid, lateness).groupBy(*PATH_KEY, F.session_window("event_ts", f"{gap} seconds")).agg(
         F.min("event_ts").alias("_start"), F.max("event_ts").alias("_end"), F.count(F.lit(1)).alias("n_points"),
         F.sort_array(F.collect_list(F.struct(epoch_seconds("event_ts").alias("ts"), "longitude",
                                              "latitude"))).alias("_pts"))

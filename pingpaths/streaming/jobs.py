@@ -85,16 +85,16 @@ def stream_ping_dedup(spark: SparkSession, tables_dir: str, lateness: str = STRE
     """Valid lake pings deduplicated on path key and second under an event-time watermark.
 
     The watermark bounds the dedup state; a ping behind it is dropped, as in
-    the streaming path builder. Zero fixes are dropped before deduplication.
+    the streaming path builder. Of several pings in one second the same one stays
+    as in `ping_dedup`. The newest seconds may still get an earlier poll's ping, so
+    they are not in the store yet; the result shows their winners so far. Zero fixes
+    are dropped before deduplication.
     """
     out = job_dir(spark, "stream_ping_dedup", tables_dir)
-    deduped = (_valid_stream(spark, tables_dir).withWatermark("event_ts", lateness)
-               .dropDuplicates([*G.PATH_KEY, "event_ts"])
-               .select("agency_id", "vehicle_id", "route_id", "run_id", "event_ts", "longitude", "latitude",
-                       "file_epoch"))
+    deduped = B.single_pings(_valid_stream(spark, tables_dir), lateness)
     _run(deduped.writeStream.format("parquet").option("path", f"{out}/pings")
          .option("checkpointLocation", f"{out}/checkpoint"))
-    return spark.read.schema(DEDUPED).parquet(f"{out}/pings")
+    return spark.read.schema(DEDUPED).parquet(f"{out}/pings").unionByName(B.waiting_pings(spark, f"{out}/checkpoint"))
 
 
 def stream_paths_build(spark: SparkSession, tables_dir: str, lateness: str = STREAM_LATENESS,

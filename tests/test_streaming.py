@@ -103,6 +103,31 @@ def test_backfill_rebuilds_only_paths_near_new_points(spark, scratch):
     assert files[0]["2026-03-07"] != files[1]["2026-03-07"] == files[3]["2026-03-07"]
 
 
+def test_twins_lose_in_any_order_and_batch(spark, data_dir, scratch):
+    """Arrival batches of the lake are streamed forwards and backwards within each batch."""
+    arrivals = spark.read.parquet(f"{data_dir}/sf0.01/ping_arrivals.parquet")
+    batches = [r[0] for r in arrivals.select("batch_ts").distinct().orderBy("batch_ts").collect()][:6]
+    found = []
+    for order in (F.asc, F.desc):
+        name = order.__name__
+        for i, batch in enumerate(batches):
+            part = f"{scratch}/{name}{i}"
+            (arrivals.filter(F.col("batch_ts") == batch).select(*LANDED_PINGS.names).coalesce(1)
+             .sortWithinPartitions(order("file_epoch"), order("longitude"), order("id")).write.parquet(part))
+        _stage([f"{scratch}/{name}{i}" for i in range(len(batches))], f"{scratch}/{name}", len(batches))
+        stream = spark.readStream.schema(LANDED_PINGS).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/{name}")
+        writer = B.single_pings(G.lake_pings(stream), "5 seconds").writeStream.format("parquet")
+        B.start(writer.option("path", f"{scratch}/{name}-out").option("checkpointLocation", f"{scratch}/{name}-checkpoint"))
+        found.append(sorted(map(str, spark.read.parquet(f"{scratch}/{name}-out").collect())))
+    assert found[0] == found[1] and found[0]
+
+
+def test_single_pings_are_those_of_the_batch_rule(spark, data_dir):
+    got = J.stream_ping_dedup(spark, f"{data_dir}/odd")
+    expect = G.dedup_pings(G.lake_pings(landed_pings(spark, f"{data_dir}/odd"))).select(*got.columns)
+    assert got.exceptAll(expect).isEmpty() and expect.exceptAll(got).isEmpty() and not got.isEmpty()
+
+
 def test_feed_stream_equals_batch_and_restarts(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.01"
     responses = feed_responses(spark, tables)
