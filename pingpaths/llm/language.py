@@ -31,7 +31,12 @@ REMEMBERED_WORDS = 400_000
 LEAST_LETTERS = 200  # in a shorter text, a single unusual line can outweigh the rest
 MARGIN = 0.85  # of the lowest score of known documents, as rarer ones may score lower still
 _ONE_HOT = np.eye(256, dtype=np.float32)
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMERAL = re.compile(r"[^\W\d_]")
+
+
+def _has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; numerals such as ½ and ² are none."""
+    return bool(text) and any(found[0].isalpha() for found in _LETTER_OR_NUMERAL.finditer(text))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -150,7 +155,7 @@ class LanguageModel:
         """The most probable language of each text and its pooled probability."""
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         for part in slices(texts, 1 << 22):
-            counts = [Counter(_words(text)) if text and _LETTER.search(text) else None for text in texts[part]]
+            counts = [Counter(_words(text)) if self.languages and _has_letter(text) else None for text in texts[part]]
             words = set().union(*filter(None, counts))
             new = [word for word in words if word not in self._rows]
             if len(self._rows) + len(new) > REMEMBERED_WORDS:
@@ -158,7 +163,7 @@ class LanguageModel:
             if new:
                 self._learn(new)
             for i, count in enumerate(counts, part.start):
-                if count and self.languages:
+                if count:
                     rows = np.fromiter(map(self._rows.__getitem__, count), np.int64, len(count))
                     sums = np.fromiter(count.values(), np.float32, len(count)) @ self._sums[rows]
                     pooled = np.exp(sums[:-1] / sums[-1])
@@ -226,7 +231,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of `lang` and `score` (0 to 1) for a column of whole texts.
 
-    Null texts and texts without a letter are `und` with score 0.
+    Null texts and texts without a letter are `und` with score 0, and so is every text if the model knows no language.
     """
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:

@@ -188,6 +188,17 @@ def test_languages_of_held_out_documents(spark, data_dir, odd_docs):
         assert (r["p"]["lang"] != UNKNOWN) == letters and 0 <= r["p"]["score"] <= 1
 
 
+def test_numerals_are_no_letters_and_no_labels_no_language(spark):
+    # Texts made up for the test.
+    known = [(i, f"{word} word", lang) for i, (word, lang) in enumerate([("the", "en"), ("der", "de")] * 5)]
+    schema = "doc_id long, text string, lang string"
+    texts = ["5² = 25", "½", "١٢", "①", "", None, "the ½"]
+    odd = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], schema)
+    for docs, last in ((spark.createDataFrame(known, schema), {"en", "de"}), (odd, {UNKNOWN})):
+        found = odd.select("doc_id", language_of(F.col("text"), fit_language_model(docs)).alias("p")).orderBy("doc_id").collect()
+        assert [(r.p.lang, r.p.score) for r in found[:-1]] == [(UNKNOWN, 0.0)] * 6 and found[-1].p.lang in last
+
+
 def test_documents_in_unknown_languages_go(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     foreign = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw",
