@@ -17,12 +17,15 @@ instead of adding it again:
 from __future__ import annotations
 
 import json
+import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -224,18 +227,54 @@ def append_new(df: DataFrame, path: str, identity: Sequence[str], schema: T.Stru
     writer.parquet(path)
 
 
+def _local_writer(folder: str, staged: str) -> Callable[[Iterator[Row]], Iterator[tuple[str]]]:
+    """A function that writes files below a mounted folder from rows of name and line, ordered by name.
+
+    Each file is written aside and then takes its name in one step. Files that have a checksum of Hadoop's beside
+    them stay as they are, as it would no longer match; their names are returned.
+    """
+    def write(rows: Iterator[Row]) -> Iterator[tuple[str]]:
+        for name, lines in groupby(rows, lambda row: row[0]):
+            target, aside = f"{folder}/{name}", f"{staged}/{TaskContext.get().taskAttemptId()}"
+            parent, own = os.path.split(target)
+            if os.path.exists(f"{parent}/.{own}.crc"):
+                yield (name,)
+                continue
+            os.makedirs(parent, exist_ok=True)
+            os.makedirs(staged, exist_ok=True)
+            with open(aside, "wb") as file:
+                file.writelines((line or "").encode("utf-8", "surrogatepass") + b"\n" for _, line in lines)
+            os.replace(aside, target)
+
+    return write
+
+
 def publish_files(df: DataFrame, path: str, name_col: str, order_col: str, line_col: str) -> None:
     """Writes one text file per name from ordered lines, under that very name below `path`.
 
     A name may hold folders. An earlier file of the same name is replaced in one step; other files stay
-    as they are. Spark writes the files to a folder of their own first, each from one task; then they
-    are moved to their places, which only touches names, not contents.
+    as they are. Each file is written by one task to a folder of its own first and then moved to its place,
+    which only touches names, not contents.
+
+    In mounted folders, the tasks do both: Hadoop starts a process for each file that it creates there. In other
+    stores, and where files with checksums are replaced, Spark writes the files, and they are moved from here.
     """
     spark = df.sparkSession
     staged = f"{path.rstrip('/')}/_staged-{uuid.uuid4().hex}"
-    (df.repartition(name_col).sortWithinPartitions(name_col, order_col).select(name_col, line_col)
-     .write.option("lineSep", "\n").partitionBy(name_col).text(staged))
+    lines = df.repartition(name_col).sortWithinPartitions(name_col, order_col).select(name_col, line_col)
     fs, root = _fs(spark, staged)
+    if fs.getUri().getScheme() == "file":
+        aside = root.toUri().getPath()
+        try:
+            left = lines.rdd.mapPartitions(_local_writer(os.path.dirname(aside), aside)).collect()
+        finally:
+            fs.delete(root, True)
+        if not left:
+            return
+        names = spark.createDataFrame(left, T.StructType([T.StructField(name_col, T.StringType())]))
+        lines = (df.join(F.broadcast(names), name_col, "left_semi").repartition(name_col)
+                 .sortWithinPartitions(name_col, order_col).select(name_col, line_col))
+    lines.write.option("lineSep", "\n").partitionBy(name_col).text(staged)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     context = hadoop.FileContext.getFileContext(root.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     rename = getattr(hadoop, "Options$Rename")

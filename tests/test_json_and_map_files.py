@@ -4,6 +4,7 @@ import glob
 import json
 import math
 import os
+import time
 
 from helpers import BASE, keyed_paths, landed
 from pyspark.sql import functions as F
@@ -166,3 +167,23 @@ def test_distances(spark):
     quarter = spark.range(1).select(great_circle_m(F.lit(0.0), F.lit(0.0), F.lit(90.0), F.lit(0.0)),
                                     great_circle_m(F.lit(5.0), F.lit(60.0), F.lit(5.0), F.lit(60.0))).first()
     assert math.isclose(quarter[0], 6371000 * math.pi / 2) and quarter[1] == 0
+
+
+def test_many_small_files_are_published_in_a_short_time(spark, scratch):
+    lines = spark.range(3000).selectExpr("concat('d', id % 3, '/', id DIV 2, '.txt') AS file", "id", "concat('line ', id) AS line")
+    begin = time.monotonic()
+    store.publish_files(lines, scratch, "file", "id", "line")
+    assert time.monotonic() - begin < 12
+    text = {os.path.relpath(p, scratch): open(p, encoding="utf-8").read() for p in glob.glob(f"{scratch}/**/*.txt", recursive=True)}
+    expect = {}
+    for i in range(3000):
+        expect[f"d{i % 3}/{i // 2}.txt"] = expect.get(f"d{i % 3}/{i // 2}.txt", "") + f"line {i}\n"
+    assert text == expect and not glob.glob(f"{scratch}/_staged*")
+
+
+def test_a_replaced_file_has_no_old_checksum(spark, scratch):
+    spark.range(1).selectExpr("'old'").coalesce(1).write.mode("overwrite").text(f"{scratch}/files")
+    name = os.path.basename(glob.glob(f"{scratch}/files/part-*")[0])
+    new = spark.range(1).selectExpr(f"'{name}' AS file", "id", "'new' AS line")
+    store.publish_files(new, f"{scratch}/files", "file", "id", "line")
+    assert [r.value for r in spark.read.text(f"{scratch}/files/{name}").collect()] == ["new"]
