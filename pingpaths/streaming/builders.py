@@ -139,22 +139,56 @@ MINUTE_COUNTS = T.StructType([
 ])
 
 
-def minute_counts(valid_landed: DataFrame) -> DataFrame:
-    """Exact distinct vehicles and reports per agency and minute, as a streaming aggregate.
+REPORTS = T.StructType([
+    T.StructField("agency_id", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("route_id", T.StringType()), T.StructField("run_id", T.StringType()),
+    T.StructField("event_ts", T.TimestampType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("day", T.IntegerType()),
+])
+
+
+def minute_counts(reports: DataFrame, keep=()) -> DataFrame:
+    """Exact distinct vehicles and reports per agency and minute; `keep` names columns that a minute determines.
+
+    Rows are dealt by vehicle and minute once, which serves both counts.
+    """
+    minute = ["agency_id", "minute_start", *keep]
+    distinct = (reports.select("agency_id", minute_start("event_ts").alias("minute_start"), *keep, "id", "route_id",
+                               "run_id", "event_ts")
+                .repartition("agency_id", "minute_start", "id").distinct())
+    vehicles = distinct.groupBy(*minute, "id").agg(F.count(F.lit(1)).alias("_n"))
+    return vehicles.groupBy(*minute).agg(F.count(F.lit(1)).alias("vehicles"), F.sum("_n").alias("reports"))
+
+
+def start_reports(valid_landed: DataFrame, out: str, available_now: bool = True, every: str | None = None):
+    """Keeps the reports of a lake stream by day, however late they are; a repeated batch replaces what it kept."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        (batch.select("agency_id", "id", "route_id", "run_id", "event_ts",
+                      F.floor(epoch_seconds("event_ts") / 86400).cast("int").alias("day"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{out}/reports/batch_id={batch_id}"))
+    writer = valid_landed.writeStream.foreachBatch(step).option("checkpointLocation", f"{out}/reports_checkpoint")
+    return start(writer, available_now, every)
+
+
+def publish_minute_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Revises the counts of the days that have new reports since the last call, and returns all counts.
 
-    Vehicle keys and report keys share one stateful deduplication, each row
-    tagged with its kind, and a streaming count follows it.
+    After a failure, the next call takes the same days again, which changes nothing more.
     """
-    report = F.to_json(F.struct("id", "route_id", run_key("run_id").alias("run"), "event_ts"))
-    keyed = valid_landed.select(
-        "agency_id", minute_start("event_ts").alias("minute_start"),
-        F.explode(F.array(F.struct(F.lit("v").alias("kind"), F.col("id").alias("key")),
-                          F.struct(F.lit("r").alias("kind"), report.alias("key")))).alias("k"))
-    distinct = keyed.select("agency_id", "minute_start", "k.kind", "k.key").dropDuplicates(
-        ["agency_id", "minute_start", "kind", "key"])
-    return distinct.groupBy("agency_id", "minute_start").agg(
-        F.count(F.when(F.col("kind") == "v", 1)).alias("vehicles"),
-        F.count(F.when(F.col("kind") == "r", 1)).alias("reports"))
+    counts_dir, mark = f"{out}/counts_by_day", f"{out}/counted"
+    schema = T.StructType([*MINUTE_COUNTS.fields, T.StructField("day", T.IntegerType())])
+    if store.store_exists(spark, f"{out}/reports"):
+        reports = store.read_store(spark, f"{out}/reports", REPORTS)
+        fresh = reports.filter(F.col("batch_id") > store.read_mark(spark, mark, -1))
+        newest = fresh.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            touched = fresh.select("day").distinct()
+            days = [row["day"] for row in touched.collect()]
+            store.overwrite_touched(minute_counts(reports.filter(F.col("day").isin(days)), ["day"]), counts_dir, ["day"], touched)
+            store.write_mark(spark, mark, newest)
+    if not store.store_exists(spark, counts_dir):
+        return spark.createDataFrame([], MINUTE_COUNTS)
+    return store.read_store(spark, counts_dir, schema).select(*MINUTE_COUNTS.names)
 
 
 # ---------------------------------------------------------------- backfill

@@ -1,8 +1,10 @@
+import glob
 import os
 
 from helpers import BASE, landed
 from pyspark.sql import functions as F
 
+from pingpaths.config import job_dir
 from pingpaths.operators import paths as P
 from pingpaths.operators import pings as G
 from pingpaths.operators import state as U
@@ -200,6 +202,20 @@ def test_minute_counts_stream_equals_batch(spark, data_dir, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expect.collect()))
 
 
+def test_minute_counts_are_revised_without_keys_in_memory(spark, scratch):
+    rows = [("a", "v1", "r", None, BASE, 1.0, 1.0), ("a", "v1", "r", None, BASE, 1.5, 1.0), ("a", "v1", "r", "x", BASE, 1.0, 1.0),
+            ("a", "v2", "r", None, BASE + 59, 1.0, 1.0), ("a", "v1", "r", None, BASE + 90000, 1.0, 1.0)]
+    found = []
+    for new in (rows, [("a", "v3", "r", None, BASE + 1, 1.0, 1.0), ("a", "v2", "r", None, BASE + 59, 1.0, 1.0)], []):
+        landed(spark, new).write.mode("append").parquet(f"{scratch}/landed_pings.parquet")
+        counts = J.stream_vehicle_counts_by_minute(spark, scratch)
+        found.append(sorted((int(r.minute_start.timestamp()) % 86400, r.vehicles, r.reports) for r in counts.collect()))
+    first, later = BASE % 86400, (BASE + 90000) % 86400
+    assert found == [sorted([(first, *n), (later, 1, 1)]) for n in ((2, 3), (3, 4), (3, 4))]
+    out = job_dir(spark, "stream_vehicle_counts_by_minute", scratch)
+    assert not glob.glob(f"{out}/*checkpoint/state")
+
+
 def test_session_paths_and_dedup_streams_run(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     built = J.stream_paths_build(spark, tables)
