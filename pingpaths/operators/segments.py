@@ -39,12 +39,32 @@ from pyspark.sql import functions as F
 from pingpaths.config import BUCKET_SECONDS
 
 _BUCKET = "_bucket"
+# Bytes of input files for each task, and up to which Spark chooses the number of tasks.
+TASK_INPUT_BYTES = 8 << 20
+SMALL_INPUT_BYTES = 64 << 20
+# Spark gives inputs of unknown size about this many bytes or more.
+UNKNOWN_SIZE = 1 << 60
 
 
 def _key_col(i: int) -> str:
     return f"_sk{i}"
 
 
+def partitions_for_input(df: DataFrame) -> int | None:
+    """How many partitions keep a task's share of a large input bounded, or None where Spark may choose.
+
+    Left to itself, Spark joins partitions by their compressed size. Pings compress well, so a task would get millions.
+    """
+    sizes = []
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    for i in range(leaves.size()):
+        sizes.append(int(str(leaves.apply(i).stats().sizeInBytes())))
+    known = sum(size for size in sizes if size < UNKNOWN_SIZE)
+    if known <= SMALL_INPUT_BYTES:
+        return None
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-known // TASK_INPUT_BYTES))
+
+
 def partition_for_segments(df: DataFrame, keys: Sequence[str], ts: str,
                            bucket_seconds: int = BUCKET_SECONDS,
                            num_partitions: int | None = None) -> DataFrame:
@@ -56,6 +76,7 @@ def partition_for_segments(df: DataFrame, keys: Sequence[str], ts: str,
         df = df.withColumn(_key_col(i), F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("-")))
     df = df.withColumn(_BUCKET, F.floor(F.col(ts) / F.lit(bucket_seconds)))
     parts = [_key_col(i) for i in range(len(keys))] + [_BUCKET]
+    num_partitions = num_partitions or partitions_for_input(df)
     if num_partitions:
         return df.repartition(num_partitions, *parts)
     return df.repartition(*parts)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from helpers import BASE, keyed_paths, landed, sort_key, vehicle_paths
 from pingpaths.operators import paths as P
 from pingpaths.operators import pings as G
+from pingpaths.operators import segments as SG
 
 
 def _keyed(spark, rows, bucket_seconds=3600, gap=600):
@@ -235,3 +236,15 @@ def test_input_order_and_repeats_do_not_change_paths(spark, data_dir):
         times = [c.ts for c in row.coordinates]
         assert times == sorted(set(times))
     assert a.agg(F.sum("n_points")).first()[0] == G.dedup_pings(G.lake_pings(lake)).count()
+
+
+def test_large_inputs_are_split_into_bounded_tasks(spark, scratch, monkeypatch):
+    landed(spark, [("a", f"v{i}", "r", None, BASE + i, 1.0, 1.0) for i in range(500)]).write.parquet(f"{scratch}/pings")
+    pings = spark.read.parquet(f"{scratch}/pings")
+    parts = lambda df: SG.partition_for_segments(df.withColumn("ts", F.unix_seconds("event_ts")), ["id"], "ts").rdd.getNumPartitions()
+    monkeypatch.setattr(SG, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(SG, "TASK_INPUT_BYTES", 100)
+    once = parts(pings)
+    assert once > 50 and parts(pings.union(pings)) >= 2 * once - 1
+    monkeypatch.setattr(SG, "SMALL_INPUT_BYTES", 1 << 40)
+    assert SG.partitions_for_input(pings) is None
