@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pingpaths.config import BUCKET_SECONDS, GAP_SECONDS, SERVICE_TZ
 from pingpaths.functions.columns import epoch_seconds, great_circle_m, local_date, local_date_of_epoch
 from pingpaths.operators.pings import PATH_KEY, VEHICLE_KEY, prepared_pings
-from pingpaths.operators.segments import cell_starts, mark_keyed, mark_segments, partition_columns
+from pingpaths.operators.segments import cell_starts, mark_keyed, mark_segments, partition_by, partition_columns
 
 
 def keyed_points(pings: DataFrame, gap: int = GAP_SECONDS, prefer: str = "file_epoch") -> DataFrame:
@@ -101,15 +101,19 @@ def collect_paths(points: DataFrame, tz: str = SERVICE_TZ) -> DataFrame:
 
 
 def second_cells(pings: DataFrame, width: int, keys=PATH_KEY) -> DataFrame:
-    """Distinct ping seconds per key reduced to cells of `width` seconds: first, last, count."""
-    seconds = pings.select(*keys, epoch_seconds("event_ts").alias("ts")).distinct()
-    return seconds.groupBy(*keys, F.floor(F.col("ts") / width).alias("_cell")).agg(
+    """Distinct ping seconds per key reduced to cells of `width` seconds: first, last, count.
+
+    Rows are partitioned by key and cell, which serves both steps and splits a busy route or vehicle.
+    """
+    seconds = pings.select(*keys, epoch_seconds("event_ts").alias("ts")).withColumn("_cell", F.floor(F.col("ts") / width))
+    return partition_by(seconds, [*keys, "_cell"]).distinct().groupBy(*keys, "_cell").agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n"))
 
 
 def cells_to_extents(cells: DataFrame, gap, keys=PATH_KEY, tz: str = SERVICE_TZ) -> DataFrame:
     """Keyed paths from cells at most `gap` seconds wide (see `keyed_extents`)."""
     width = F.col(gap) if isinstance(gap, str) else F.lit(gap)
+    cells = partition_by(cells, keys)
     w = Window.partitionBy(*keys).orderBy("_cell")
     prev_last = F.lag("_last").over(w)
     breaks = (prev_last.isNull() | (F.col("_first") - prev_last > width)).cast("int")

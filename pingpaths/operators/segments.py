@@ -65,6 +65,12 @@ def partitions_for_input(df: DataFrame) -> int | None:
     return max(df.sparkSession.sparkContext.defaultParallelism, -(-known // TASK_INPUT_BYTES))
 
 
+def partition_by(df: DataFrame, cols: Sequence[str], num_partitions: int | None = None) -> DataFrame:
+    """Hash-partitions rows on `cols`, a large input into so many partitions that a task's share stays bounded."""
+    num_partitions = num_partitions or partitions_for_input(df)
+    return df.repartition(num_partitions, *cols) if num_partitions else df.repartition(*cols)
+
+
 def partition_for_segments(df: DataFrame, keys: Sequence[str], ts: str,
                            bucket_seconds: int = BUCKET_SECONDS,
                            num_partitions: int | None = None) -> DataFrame:
@@ -76,10 +82,7 @@ def partition_for_segments(df: DataFrame, keys: Sequence[str], ts: str,
         df = df.withColumn(_key_col(i), F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("-")))
     df = df.withColumn(_BUCKET, F.floor(F.col(ts) / F.lit(bucket_seconds)))
     parts = [_key_col(i) for i in range(len(keys))] + [_BUCKET]
-    num_partitions = num_partitions or partitions_for_input(df)
-    if num_partitions:
-        return df.repartition(num_partitions, *parts)
-    return df.repartition(*parts)
+    return partition_by(df, parts, num_partitions)
 
 
 def partition_columns(keys: Sequence[str]) -> list[str]:
