@@ -17,6 +17,7 @@ from pingpaths.functions.columns import epoch_seconds, hour_start, local_date, l
 from pingpaths.operators import catalog as cat
 from pingpaths.operators import paths as P
 from pingpaths.operators import pings as G
+from pingpaths.operators.segments import partition_by
 from pingpaths.schemas import BUILT_PATHS, LANDED_PINGS, PATH_COLUMNS
 from pingpaths.sources import store
 from pingpaths.sources.tables import landed_pings, route_responses
@@ -414,7 +415,7 @@ def feed_quality_report(spark: SparkSession, tables_dir: str, stale_seconds: int
     landed = landed_pings(spark, tables_dir).withColumn(
         "hour", hour_start(F.timestamp_seconds("file_epoch")))
     report = ["agency_id", "hour", "id", "route_id", "run_id", "event_ts"]
-    parted = landed.repartition("agency_id", "hour", "id", "route_id", "event_ts")
+    parted = partition_by(landed, ["agency_id", "hour", "id", "route_id", "event_ts"])
     cols = [c for c in landed.columns]
     distinct_rows = parted.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     good = valid_fix()
