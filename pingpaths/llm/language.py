@@ -241,15 +241,15 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
-def least_score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
-                lang_col: str = "lang", docs_per_language: int = DOCS_PER_LANGUAGE, seed: int = 0) -> float:
+def least_score(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> float:
     """A score that texts in the model's languages reach, from labelled documents that it has not learned from.
 
-    It lies somewhat below the lowest score among rightly recognised documents of a bounded sample. Without such
-    documents it is 0.
+    It lies somewhat below the lowest score among all of them that are rightly recognised. Without such documents
+    it is 0.
     """
-    found = (_labelled_sample(docs, id_col, text_col, lang_col, docs_per_language, seed).where(has_letters(F.col("text")))
-             .select("lang", language_of(F.col("text"), model).alias("found")))
+    text = F.col(text_col)
+    found = (docs.where(F.col(lang_col).isNotNull() & has_letters(text))
+             .select(F.col(lang_col).alias("lang"), language_of(text, model).alias("found")))
     lowest = found.select(F.min(F.when(F.col("found.lang") == F.col("lang"), F.col("found.score")))).first()[0]
     return MARGIN * (lowest or 0.0)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import in_a_language
 from pingpaths.llm.exact_copies import exact_copies
-from pingpaths.llm.language import UNKNOWN, fit_language_model, language_of, slopes_of_loss
+from pingpaths.llm.language import MARGIN, UNKNOWN, fit_language_model, language_of, least_score, slopes_of_loss
 from pingpaths.llm.license_texts import NOTICES
 from pingpaths.llm.licenses import license_notices
 from pingpaths.llm.mixing import capped_shares, mixed_sources
@@ -199,6 +199,17 @@ def test_numerals_are_no_letters_and_no_labels_no_language(spark):
         assert [(r.p.lang, r.p.score) for r in found[:-1]] == [(UNKNOWN, 0.0)] * 6 and found[-1].p.lang in last
 
 
+def test_least_score_counts_every_document(spark):
+    """A single document with a low score among 3000 sets the threshold. The texts are made up."""
+    class Scores:
+        def predict(self, texts):
+            return ["en"] * len(texts), [0.5 if text.startswith("rare") else 0.9 for text in texts]
+
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id", "concat(if(id = 1234, 'rare ', ''), repeat('word ', 60)) AS text", "'en' AS lang")
+    assert least_score(docs, Scores()) == pytest.approx(0.5 * MARGIN)
+
+
 def test_documents_in_unknown_languages_go(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     foreign = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw",
