@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pingpaths.config import BUCKET_SECONDS, GAP_SECONDS, SERVICE_TZ, checkpointed
 from pingpaths.functions.columns import epoch_seconds, local_hour
 from pingpaths.operators.pings import PATH_KEY, VEHICLE_KEY, prepared_pings
-from pingpaths.operators.segments import mark_segments, partition_columns, partition_for_segments
+from pingpaths.operators.segments import (
+    mark_segments, partition_by, partition_columns, partition_for_segments, partitions_for_input)
 
 CELL_DEGREES = 0.01
 DAY_SECONDS = 86400
@@ -86,13 +87,14 @@ def rides(pings: DataFrame, gap: int = GAP_SECONDS, cell_degrees: float = CELL_D
     listed under the time buckets they cover and meet the arrivals of each bucket. The spans of one cell never
     overlap, so an arrival meets at most one for each cell of the path, and those that began in its bucket.
     """
+    tasks = partitions_for_input(pings)
     marked = mark_segments(prepared_pings(pings, PATH_KEY), PATH_KEY, "ts", gap)
     points = checkpointed(marked.select(
         F.struct(*PATH_KEY, "path_start").alias("path"), "ts", F.when(~F.col("is_start"), F.col("prev_ts")).alias("prev_ts"),
         grid("longitude", cell_degrees).alias("x"), grid("latitude", cell_degrees).alias("y")))
     ends = points.groupBy("path").agg(F.max("ts").alias("end_ts"))
     in_cell = Window.partitionBy("path", "x", "y").orderBy("ts")
-    points = points.withColumns({
+    points = partition_by(points, ["path", "x", "y"], tasks).withColumns({
         "back_ts": F.lead("ts").over(in_cell), "before_back_ts": F.lead("prev_ts").over(in_cell),
         "since_ts": F.lag("ts").over(in_cell)})
     bucket = lambda ts: F.floor(ts / bucket_seconds)
@@ -103,7 +105,8 @@ def rides(pings: DataFrame, gap: int = GAP_SECONDS, cell_degrees: float = CELL_D
     arriving = (points.filter("since_ts IS NULL OR prev_ts <> since_ts")
                 .select("path", F.col("x").alias("to_x"), F.col("y").alias("to_y"), F.col("ts").alias("came_ts"), "since_ts",
                         bucket(F.col("ts")).alias("bucket")))
-    met = leaving.join(arriving, ["path", "bucket"]).filter(
+    place = ["path", "bucket"]
+    met = partition_by(leaving, place, tasks).join(partition_by(arriving, place, tasks), place).filter(
         "came_ts > left_ts AND came_ts < until_ts AND (since_ts IS NULL OR since_ts < left_ts)")
     return met.select("path.*", *PASSAGE[2:], "left_ts", "came_ts")
 

@@ -248,3 +248,17 @@ def test_large_inputs_are_split_into_bounded_tasks(spark, scratch, monkeypatch):
     assert once > 50 and parts(pings.union(pings)) >= 2 * once - 1
     monkeypatch.setattr(SG, "SMALL_INPUT_BYTES", 1 << 40)
     assert SG.partitions_for_input(pings) is None
+
+
+def test_reports_split_large_inputs_into_bounded_tasks(spark, scratch, monkeypatch):
+    from pingpaths.operators import movement as M
+    from pingpaths.plans import lake
+    landed(spark, [("a", f"v{i}", "r", None, BASE + i, 1.0, 1.0) for i in range(500)]).write.parquet(f"{scratch}/landed_pings.parquet")
+    pings = G.lake_pings(spark.read.parquet(f"{scratch}/landed_pings.parquet"))
+    monkeypatch.setattr(SG, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(SG, "TASK_INPUT_BYTES", 100)
+    on_one_route = pings.join(pings.select("agency_id", "route_id").distinct(), ["agency_id", "route_id"], "left_semi")
+    assert P.keyed_extents(on_one_route).rdd.getNumPartitions() > 50
+    monkeypatch.setattr(SG, "TASK_INPUT_BYTES", 1000)
+    for report in (lake.feed_quality_report(spark, scratch), M.rides(pings)):
+        assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
