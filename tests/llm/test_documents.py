@@ -18,7 +18,7 @@ from pingpaths.llm.licenses import license_notices
 from pingpaths.llm.mixing import capped_shares, mixed_sources
 from pingpaths.llm.near_copies import _merges_in_block, near_copies
 from pingpaths.llm.packing import packed_sequences, packing_plan, token_ids
-from pingpaths.llm.personal_data import joined, personal_data, strict_spans
+from pingpaths.llm.personal_data import fit_span_model, joined, personal_data, span_profiles, strict_spans
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -161,6 +161,20 @@ def test_numbers_in_one_run_are_found_whole(spark):
     assert spans[2] == ",".join(f"card:{3 + 17 * i}:{19 + 17 * i}" for i in range(5))
 
 
+def test_trees_learn_from_every_span(spark):
+    """Made-up phone numbers: all are counted, however few examples they weigh and however few profiles are allowed."""
+    texts = [f"{'call ' * (i % 3)}+{i % 90 + 10} {10 ** (6 + i % 4) + i} now" for i in range(6000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    exact, step = span_profiles(docs)
+    assert step == 1 and exact.where("kind = 'phone'").agg(F.sum("times")).first()[0] == 6000
+    some, step = span_profiles(docs, most=exact.count() // 2)
+    assert step > 1 and some.count() <= exact.count() // 2
+    assert some.agg(F.sum("times")).first() == exact.agg(F.sum("times")).first()
+    # Only shares count, so the model is the same if each text comes twice.
+    once, twice = fit_span_model(docs, kind_examples=100), fit_span_model(docs.union(docs), kind_examples=100)
+    assert once.thresholds == pytest.approx(twice.thresholds) and once.usual == pytest.approx(twice.usual)
+
+
 def test_slopes_equal_differences_of_the_loss():
     from pingpaths.llm.language import _start
     rng = np.random.default_rng(3)
