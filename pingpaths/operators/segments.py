@@ -40,7 +40,7 @@ from pingpaths.config import BUCKET_SECONDS
 
 _BUCKET = "_bucket"
 # Bytes of input files for each task, and up to which Spark chooses the number of tasks.
-TASK_INPUT_BYTES = 8 << 20
+TASK_INPUT_BYTES = 2 << 20
 SMALL_INPUT_BYTES = 64 << 20
 # Spark gives inputs of unknown size about this many bytes or more.
 UNKNOWN_SIZE = 1 << 60

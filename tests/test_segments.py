@@ -262,3 +262,9 @@ def test_reports_split_large_inputs_into_bounded_tasks(spark, scratch, monkeypat
     monkeypatch.setattr(SG, "TASK_INPUT_BYTES", 1000)
     for report in (lake.feed_quality_report(spark, scratch), M.rides(pings)):
         assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
+
+
+def test_a_task_gets_a_small_share_of_a_large_input(spark):
+    """Pings compress to a few bytes each, so even some megabytes hold very many."""
+    numbers = 10_000_000
+    assert 8 * numbers / SG.partitions_for_input(spark.range(numbers)) <= 2 << 20
