@@ -223,7 +223,7 @@ def decoded_texts(encoded: DataFrame, tokenizer_file: str, ids_col: str = "token
         for batch in batches:
             for row in range(0, max(batch.num_rows, 1), 256):
                 part = batch.slice(row, 256)
-                texts = [None if ids.as_py() is None else vocab.decode(ids.values.to_numpy(zero_copy_only=False).tolist())
+                texts = [None if not ids.is_valid else vocab.decode(ids.values.to_numpy(zero_copy_only=False).tolist())
                          for ids in part[ids_col]]
                 yield part.append_column(text_col, pa.array(texts, pa.string()))
 
