@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pingpaths.config import bound_python_batches
 from pingpaths.llm.shingles import slices
 
 UNKNOWN = "und"
@@ -219,6 +220,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Rows with a null language or text teach nothing. Without any labelled row the model knows no language.
     """
+    bound_python_batches(docs.sparkSession)
     words = (_labelled_sample(docs, id_col, text_col, lang_col, docs_per_language, seed)
              .select("lang", F.explode(F.split(F.lower("text"), r"[\s,.]+")).alias("word")).where(F.col("word") != "")
              .groupBy("lang", "word").count())

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingpaths.config import checkpointed
+from pingpaths.config import bound_python_batches, checkpointed
 from pingpaths.llm.components import connected_components
 from pingpaths.llm.rows import sized
 from pingpaths.llm.shingles import minhashes, mixed, shingle_sets, slices
@@ -167,6 +167,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     an id are copies of each other and have the same values. A row without an id gets the component
     of its equals and doesn't stay if they have ids. Other columns of `docs` are not read.
     """
+    bound_python_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = checkpointed(texts.mapInArrow(_sketch, _SKETCH))
     classes = checkpointed(sketches.where("n_shingles > 0").groupBy("n_shingles", "set_hash", "left", "right")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -281,3 +282,15 @@ def test_any_text_gets_the_ids_of_the_tokenizer(tokenizer_dir, text):
     from tokenizers import Tokenizer
     expected = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
     assert token_ids(text, tokenizer_dir).tolist() == [*expected, 0]
+
+
+def test_python_workers_get_long_texts_in_small_batches(spark):
+    docs = spark.range(0, 64, 1, 1).selectExpr("id AS doc_id", "repeat('long text ', 20000) AS text")
+    near_copies(docs.limit(1))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    found = [row["bytes"] for row in docs.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(found) > 12_000_000 > 2 * max(found)
